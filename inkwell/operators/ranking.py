@@ -59,3 +59,27 @@ def with_dimension(fact: DataFrame, dim: DataFrame, fact_key: str, columns: dict
                         *[F.col(src).alias(dst) for src, dst in columns.items()])
     joined = fact.join(F.broadcast(picked), F.col(fact_key) == F.col(f"_{fact_key}_dim"), how)
     return joined.drop(f"_{fact_key}_dim")
+
+
+def number_rows(df: DataFrame, order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
+    """Number every row 1..n in ``order`` (a total order) without a one-partition window.
+
+    The frame is range-partitioned and sorted by ``order``; each row gets its
+    position inside its sorted partition, and each partition the number of
+    rows in the partitions before it (one small row per partition). Both
+    passes see the same deterministic sort, so the numbering is stable.
+    """
+    sorted_df = df.orderBy(*order).withColumns({
+        "_part": F.spark_partition_id(),
+        "_mono": F.monotonically_increasing_id(),
+    })
+    # monotonically_increasing_id puts the partition index in the upper 31 bits.
+    local = sorted_df.withColumn("_pos", F.col("_mono").bitwiseAND(F.lit((1 << 33) - 1)))
+    sizes = local.groupBy("_part").agg(F.count("*").alias("_size"))
+    offsets = sizes.select(
+        "_part",
+        F.coalesce(F.sum("_size").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("_offset"))
+    numbered = local.join(F.broadcast(offsets), "_part").withColumn(
+        rank_col, (F.col("_offset") + F.col("_pos") + 1).cast("int"))
+    return numbered.select(rank_col, *[c for c in df.columns if c != rank_col])
