@@ -23,6 +23,7 @@ CASES = [
     (jobs.source_market_share, reports.SOURCE_MARKET_SHARE_SQL),
     (jobs.category_kpis, reports.CATEGORY_KPIS_SQL),
     (jobs.executive_summary, reports.EXECUTIVE_SUMMARY_SQL),
+    (jobs.dashboard_json, reports.DASHBOARD_JSON_SQL),
     (jobs.table_profile, reports.TABLE_PROFILE_SQL),
     (jobs.partition_balance, reports.PARTITION_BALANCE_SQL),
     (jobs.partition_usage, reports.PARTITION_USAGE_SQL),
