@@ -252,3 +252,11 @@ def load_tables(spark: SparkSession, data_dir: str) -> NewsModel:
 def load_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nested article document collection."""
     return read_table(spark, data_dir, "article_docs")
+
+
+# Reference query: the loaded articles table.
+LOAD_NEWS_TABLES_SQL = """SELECT id, title, content, category_id, source_id, author_id, publish_date, url,
+       coalesce(views_count, 0) AS views_count, coalesce(likes_count, 0) AS likes_count,
+       coalesce(shares_count, 0) AS shares_count, coalesce(is_active, true) AS is_active,
+       created_at, updated_at
+FROM articles"""
