@@ -51,7 +51,7 @@ def incremental_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return result
 
 
-def stored_mark(spark: SparkSession, data_dir: str):
+def stored_mark(spark: SparkSession, data_dir: str, marks: str = "extract_marks"):
     """The mark stored by the last extract, or None."""
-    current = table(spark, data_dir, "extract_marks").read(_MARK_SCHEMA)
+    current = table(spark, data_dir, marks).read(_MARK_SCHEMA)
     return None if current is None else current.first()["mark"]
