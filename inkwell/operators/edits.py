@@ -210,7 +210,8 @@ def applied_changes(changes: DataFrame, docs: DataFrame) -> DataFrame:
     over from earlier slices, so a document with a huge share of the changes
     still spreads over many tasks.
     """
-    ch = (changes.dropDuplicates(["change_id"])
+    # Rows equal in change_id are exact copies: a full-row distinct is a plain hash aggregate.
+    ch = (changes.distinct()
           .withColumns({"_slice": F.floor(F.col("seq") / _SLICE), "_set": _state_after(F.col("op"))}))
     in_slice = Window.partitionBy("doc_id", "_slice").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
     local = ch.withColumn("_local", F.last("_set", ignorenulls=True).over(in_slice))
@@ -248,17 +249,42 @@ def _col_name(leaf: str) -> str:
     return "_f_" + leaf.replace(".", "__")
 
 
-def resolve_changes(changes: DataFrame, docs: DataFrame) -> DataFrame:
+def _set_leaves(updates: DataFrame, schema) -> DataFrame:
+    """``(doc_id, seq, leaf, val)``: every document field an update names, one row each.
+
+    The update body is exploded as a map of its top-level keys, and struct
+    fields once more, so only the fields present are touched, whatever the
+    number of fields in the schema.
+    """
+    from pyspark.sql import types as T
+
+    structs = [f.name for f in schema.fields if isinstance(f.dataType, T.StructType)]
+    scalars = [f.name for f in schema.fields if not isinstance(f.dataType, T.StructType) and f.name != "id"]
+    top = updates.select("doc_id", "seq", F.explode(F.try_variant_get(F.col("_v"), "$", "map<string,variant>"))
+                         .alias("_k", "_val"))
+    flat = top.where(F.col("_k").isin(*scalars)).select("doc_id", "seq", F.col("_k").alias("leaf"),
+                                                          F.col("_val").alias("val"))
+    nested = (top.where(F.col("_k").isin(*structs))
+              .select("doc_id", "seq", "_k", F.explode(F.try_variant_get(F.col("_val"), "$", "map<string,variant>"))
+                      .alias("_k2", "val"))
+              .select("doc_id", "seq", F.concat_ws(".", "_k", "_k2").alias("leaf"), "val"))
+    known = [leaf for leaf, _, _ in _leaves(schema)]
+    return flat.unionByName(nested).where(F.col("leaf").isin(*known))
+
+
+def resolve_changes(changes: DataFrame, docs: DataFrame, flagged: DataFrame | None = None) -> DataFrame:
     """Per document named in the change feed: whether it exists after the feed, every leaf field
     then (``_f_<path>`` columns), and how many distinct changes took effect.
 
     The last applied insert/upsert/replace is the base (else the stored
     document); each leaf then takes the last applied update that sets it
     after the base; views and likes add the increments applied after their
-    last setting. Everything is per-document aggregation.
+    last setting. Everything is per-document aggregation. ``flagged`` is the
+    output of ``applied_changes`` when the caller has it already.
     """
     leaves = _leaves(docs.schema)
-    flagged = applied_changes(changes, docs).withColumn("_v", F.try_parse_json("document"))
+    flagged = applied_changes(changes, docs) if flagged is None else flagged
+    flagged = flagged.withColumn("_v", F.try_parse_json("document"))
     eff = flagged.where("applied")
     is_base = F.col("op").isin(*_BASE_OPS)
     per_doc = eff.groupBy("doc_id").agg(
@@ -272,15 +298,18 @@ def resolve_changes(changes: DataFrame, docs: DataFrame) -> DataFrame:
     state = (flagged.select("doc_id").distinct().join(per_doc, "doc_id", "left").join(ends, "doc_id", "left")
              .join(stored, "doc_id", "left"))
     base_v = F.try_parse_json("_base_doc")
-    later = (eff.join(state.select("doc_id", "_base_seq"), "doc_id")
+    later = (eff.join(per_doc.select("doc_id", "_base_seq"), "doc_id")
              .where((F.col("op") == "update") & (F.col("seq") > F.coalesce("_base_seq", F.lit(-1)))))
-    set_aggs = []
-    for leaf, path, dtype in leaves:
-        sets = F.try_variant_get(F.col("_v"), path, "variant").isNotNull()
-        set_aggs += [F.max(F.when(sets, F.col("seq"))).alias(f"_useq{_col_name(leaf)}"),
-                     F.max_by(F.try_variant_get(F.col("_v"), path, dtype.simpleString()),
-                              F.when(sets, F.col("seq"))).alias(f"_u{_col_name(leaf)}")]
-    state = state.join(later.groupBy("doc_id").agg(*set_aggs), "doc_id", "left")
+    setters = (_set_leaves(later, docs.schema).groupBy("doc_id", "leaf")
+               .agg(F.max_by(F.struct("seq", "val"), "seq").alias("_last"))
+               .withColumn("leaf", F.regexp_replace("leaf", r"\.", "__"))
+               .groupBy("doc_id").pivot("leaf", [_col_name(leaf)[3:] for leaf, _, _ in leaves])
+               .agg(F.first("_last")))
+    setters = setters.select("doc_id", *[
+        c for leaf, _, dtype in leaves for c in (
+            F.col(_col_name(leaf)[3:])["seq"].alias(f"_useq{_col_name(leaf)}"),
+            F.try_variant_get(F.col(_col_name(leaf)[3:])["val"], "$", dtype.simpleString()).alias(f"_u{_col_name(leaf)}"))])
+    state = state.join(setters, "doc_id", "left")
     values = {}
     for leaf, path, dtype in leaves:
         c = _col_name(leaf)

@@ -78,10 +78,10 @@ def apply_doc_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     done = applied_log.read()
     if done is not None:
         changes = changes.join(done, "change_id", "left_anti")
-    resolved = stage(spark, edits.resolve_changes(changes, docs), "resolved_changes")
+    flagged = stage(spark, edits.applied_changes(changes, docs), "flagged_changes")
+    resolved = stage(spark, edits.resolve_changes(changes, docs, flagged), "resolved_changes")
     collection.write(edits.collection_after_changes(changes, docs, resolved))
-    applied_ids = edits.applied_changes(changes, docs).where("applied").select("change_id")
-    applied_log.write(applied_ids)
+    applied_log.write(flagged.where("applied").select("change_id"))
     return edits.apply_doc_changes(changes, docs, resolved)
 
 

@@ -250,3 +250,18 @@ def publish_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
                lambda batch, batch_id: sink.write(batch, batch_id), f"{out}/checkpoint")
     return sink.read().drop("batch")
 
+
+
+def trailing_stream(spark: SparkSession, source: str, out: str, files_per_batch: int | None = None,
+                    watermark: str = WATERMARK) -> BatchFolderSink:
+    """The trailing counts as a stream: one result per message once the watermark passes it."""
+    from inkwell.streaming.trailing import trailing_counts_stream
+
+    sink = BatchFolderSink(spark, f"{out}/trailing")
+    raw = ev.stream_event_log(spark, source, files_per_batch)
+    views = (ev.view_times(ev.topic_objects(raw, ev.VIEWS_TOPIC), keep_kafka_key=True)
+             .withWatermark("event_time", watermark)
+             .dropDuplicates([*ev.MESSAGE_KEY, "event_time"]).drop("topic"))
+    run_stream(trailing_counts_stream(views), lambda batch, batch_id: sink.write(batch, batch_id),
+               f"{out}/checkpoint")
+    return sink

@@ -47,3 +47,67 @@ def trailing_counts(views: DataFrame, span_micros: int = SPAN_MICROS) -> DataFra
     return timed.join(counts, ["category_id", "_t"]).select(
         "kafka_partition", "kafka_offset", "category_id", "event_time",
         F.col("trailing_count").cast("bigint"))
+
+
+# --------------------------------------------------------------------------
+# Streaming form: per category, buffered until the watermark passes.
+STREAM_OUTPUT = "kafka_partition int, kafka_offset bigint, category_id int, event_time timestamp, trailing_count bigint"
+STREAM_STATE = "times array<bigint>, pending array<struct<p:int, o:bigint, t:bigint>>"
+
+
+def _emit_ready(key, batches, state):
+    """Stateful step per category: buffer messages, emit those the watermark has passed.
+
+    A message at ``t`` is emitted once the watermark is past ``t``: every
+    message of its trailing window that is not behind the watermark has
+    arrived by then, so the count can only fall short by late messages. Event
+    times older than the oldest pending window are evicted.
+    """
+    import bisect
+
+    import pandas as pd
+
+    (category,) = key
+    if state.exists:
+        times_state, pending_state = state.get
+        times = list(times_state)
+        pending = [(int(r["p"]), int(r["o"]), int(r["t"])) for r in pending_state]
+    else:
+        times, pending = [], []
+    if not state.hasTimedOut:
+        for pdf in batches:
+            for p, o, t in zip(pdf["kafka_partition"], pdf["kafka_offset"], pdf["_t"]):
+                pending.append((int(p), int(o), int(t)))
+                bisect.insort(times, int(t))
+    watermark_us = state.getCurrentWatermarkMs() * 1000
+    ready = [x for x in pending if x[2] <= watermark_us]
+    waiting = [x for x in pending if x[2] > watermark_us]
+    rows = []
+    for p, o, t in ready:
+        count = bisect.bisect_right(times, t) - bisect.bisect_right(times, t - SPAN_MICROS)
+        rows.append((p, o, category, pd.Timestamp(t, unit="us", tz="UTC"), count))
+    horizon = min([x[2] for x in waiting], default=watermark_us) - SPAN_MICROS
+    times = times[bisect.bisect_right(times, horizon):]
+    if waiting or times:
+        state.update((times, [{"p": p, "o": o, "t": t} for p, o, t in waiting]))
+        if waiting:
+            state.setTimeoutTimestamp(max(min(x[2] for x in waiting) // 1000 + 1, state.getCurrentWatermarkMs() + 1))
+    else:
+        state.remove()
+    if rows:
+        yield pd.DataFrame(rows, columns=["kafka_partition", "kafka_offset", "category_id", "event_time",
+                                          "trailing_count"])
+
+
+def trailing_counts_stream(views: DataFrame) -> DataFrame:
+    """Streaming trailing counts: ``views`` as for ``trailing_counts``, emitted as the watermark passes.
+
+    ``views`` must carry its event-time watermark (``withWatermark`` on
+    ``event_time``). State is one small sorted list of recent event times per
+    category plus the messages still waiting, in the checkpointed state store.
+    """
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    timed = views.withColumn("_t", F.unix_micros("event_time"))
+    return timed.groupBy("category_id").applyInPandasWithState(
+        _emit_ready, STREAM_OUTPUT, STREAM_STATE, "append", GroupStateTimeout.EventTimeTimeout)
