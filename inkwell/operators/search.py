@@ -21,20 +21,26 @@ from inkwell.operators.ranking import top_k
 DEFAULT_WEIGHTS = {"title": 10, "content": 5, "excerpt": 3, "tags": 2}
 
 
+def _with_weight(weight: int):
+    """``term -> struct(term, w)`` for one field (a one-argument function, as ``transform`` expects)."""
+    def pair(term):
+        return F.struct(term.alias("term"), F.lit(weight).cast("bigint").alias("w"))
+    return pair
+
+
 def build_postings(docs: DataFrame, weights: dict[str, int] | None = None) -> DataFrame:
     """One posting per (term, document): sum of field weight x term occurrences."""
     weights = dict(DEFAULT_WEIGHTS if weights is None else weights)
-    parts = []
+    weighted = []
     for field, w in weights.items():
         if field == "tags":
             toks = F.flatten(F.transform(F.coalesce(F.col("metadata.tags"), F.array().cast("array<string>")),
                                          lambda t: tokens(t)))
         else:
             toks = tokens(F.col(field))
-        parts.append(docs.select("id", F.explode(toks).alias("term"), F.lit(w).cast("bigint").alias("w")))
-    uses = parts[0]
-    for p in parts[1:]:
-        uses = uses.unionByName(p)
+        weighted.append(F.transform(toks, _with_weight(w)))
+    # One scan: every field's (term, weight) pairs in one array per document.
+    uses = docs.select("id", F.explode(F.concat(*weighted)).alias("u")).select("id", "u.term", "u.w")
     return uses.groupBy("term", "id").agg(F.sum("w").cast("bigint").alias("weight"))
 
 

@@ -195,19 +195,22 @@ def read_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # search and dedup -------------------------------------------------------------
-def _postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return search.build_postings(_docs(spark, data_dir))
+def build_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(Re)builds and writes the postings table."""
+    overwrite_mart(table(spark, data_dir, "postings"), search.build_postings(_docs(spark, data_dir)))
+    return table(spark, data_dir, "postings").read()
 
 
-def build_postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Writes the postings table."""
-    result = stage(spark, _postings(spark, data_dir), "postings")
-    overwrite_mart(table(spark, data_dir, "postings"), result)
-    return result
+def _postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored postings table, built on first use: searches read the index, not every text."""
+    stored = table(spark, data_dir, "postings")
+    if stored.current_version() is None:
+        return build_postings(spark, data_dir)
+    return stored.read()
 
 
 def text_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    return search.text_search(_docs(spark, data_dir))
+    return search.text_search(_docs(spark, data_dir), postings=_postings(spark, data_dir))
 
 
 def phrase_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -215,19 +218,19 @@ def phrase_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def search_excluding(spark: SparkSession, data_dir: str) -> DataFrame:
-    return search.search_excluding(_docs(spark, data_dir))
+    return search.search_excluding(_docs(spark, data_dir), postings=_postings(spark, data_dir))
 
 
 def search_in_tags(spark: SparkSession, data_dir: str) -> DataFrame:
-    return search.search_in_tags(_docs(spark, data_dir))
+    return search.search_in_tags(_docs(spark, data_dir), postings=_postings(spark, data_dir))
 
 
 def search_page(spark: SparkSession, data_dir: str) -> DataFrame:
-    return search.search_page(_docs(spark, data_dir))
+    return search.search_page(_docs(spark, data_dir), postings=_postings(spark, data_dir))
 
 
 def search_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    return search.search_by_category(_docs(spark, data_dir))
+    return search.search_by_category(_docs(spark, data_dir), postings=_postings(spark, data_dir))
 
 
 def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

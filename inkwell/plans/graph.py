@@ -5,23 +5,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from inkwell.operators import graph
-from inkwell.plans.warehouse import stage, table
+from inkwell.plans.warehouse import table
 from inkwell.sources.store import overwrite_mart
 from inkwell.sources.tables import load_tables
 
 
+def _store_graph(spark: SparkSession, data_dir: str, m) -> graph.PropertyGraph:
+    g = graph.build_graph(m)
+    overwrite_mart(table(spark, data_dir, "graph_vertices"), g.vertices)
+    overwrite_mart(table(spark, data_dir, "graph_edges"), g.edges)
+    return graph.PropertyGraph(table(spark, data_dir, "graph_vertices").read(),
+                               table(spark, data_dir, "graph_edges").read())
+
+
 def _mg(spark: SparkSession, data_dir: str):
+    """The model and its stored graph; the graph is built and stored on first use.
+
+    Traversals then read one compact edge table instead of re-deriving every
+    edge type from the store for each hop.
+    """
     m = load_tables(spark, data_dir)
-    return m, graph.build_graph(m)
+    edges, verts = table(spark, data_dir, "graph_edges"), table(spark, data_dir, "graph_vertices")
+    if edges.current_version() is None or verts.current_version() is None:
+        return m, _store_graph(spark, data_dir, m)
+    return m, graph.PropertyGraph(verts.read(), edges.read())
 
 
 def build_graph(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Writes the vertices and edges tables; returns the edges."""
-    m, g = _mg(spark, data_dir)
-    edges = stage(spark, g.edges, "graph_edges")
-    overwrite_mart(table(spark, data_dir, "graph_vertices"), g.vertices)
-    overwrite_mart(table(spark, data_dir, "graph_edges"), edges)
-    return edges.select("src", "dst", "rel")
+    """(Re)builds the graph and writes the vertices and edges tables; returns the edges."""
+    g = _store_graph(spark, data_dir, load_tables(spark, data_dir))
+    return g.edges.select("src", "dst", "rel")
 
 
 def filter_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
