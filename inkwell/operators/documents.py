@@ -332,3 +332,95 @@ def backfill_comment_metrics(docs: DataFrame) -> DataFrame:
     rate = exact_ratio((F.coalesce(d.likes(), F.lit(0)) + n) * 100, d.views(), 2)
     return docs.select("id", n.alias("comments_count"), rate.alias("engagement_rate"))
 
+
+
+# --------------------------------------------------------------------------
+# Reference queries (DuckDB over the stored collection).
+_ACTIVE = "coalesce(metadata.isActive, false)"
+_RECENT = (f"{_ACTIVE} AND metadata.publishDate >= TIMESTAMPTZ '2024-12-02 00:00:00+00' "
+           "AND metadata.publishDate < TIMESTAMPTZ '2025-01-01 00:00:00+00'")
+_NAME = "coalesce(author.name, author.firstName || ' ' || author.lastName)"
+
+
+def _ratio_sql(num: str, den: str, scale: int, mode: str) -> str:
+    from inkwell.functions.sqltext import ratio
+
+    return ratio(num, den, scale, mode)
+
+
+def _pct_sql(num: str, den: str, scale: int, mode: str) -> str:
+    from inkwell.functions.sqltext import pct
+
+    return pct(num, den, scale, mode)
+
+
+CATEGORY_ENGAGEMENT_SQL = f"""WITH g AS (
+  SELECT category, count(*) AS articles, coalesce(sum(metrics.views), 0) AS total_views,
+         coalesce(sum(metrics.likes), 0) AS total_likes
+  FROM article_docs WHERE {_RECENT} AND category IS NOT NULL GROUP BY category)
+SELECT *, {_ratio_sql('total_views', 'articles', 2, 'half_even')} AS avg_views,
+       {_pct_sql('total_likes', 'total_views', 2, 'half_even')} AS engagement_rate FROM g"""
+
+SOURCE_CATEGORY_STATS_SQL = f"""WITH g AS (
+  SELECT source.name AS source, category, count(*) AS articles, coalesce(sum(metrics.views), 0) AS total_views,
+         coalesce(sum(metrics.likes), 0) AS total_likes
+  FROM article_docs WHERE {_ACTIVE} GROUP BY 1, 2)
+SELECT CAST(row_number() OVER (ORDER BY total_views DESC, source NULLS LAST, category NULLS LAST) AS INTEGER) AS rank,
+       source, category, articles, total_views, total_likes,
+       {_ratio_sql('total_views', 'articles', 2, 'half_even')} AS avg_views,
+       {_pct_sql('total_likes', 'total_views', 3, 'half_even')} AS engagement_rate
+FROM g ORDER BY total_views DESC, source NULLS LAST, category NULLS LAST LIMIT 25"""
+
+EMBEDDED_COMMENT_STATS_SQL = f"""WITH c AS (
+  SELECT category, unnest(comments) AS c FROM article_docs WHERE {_ACTIVE}),
+g AS (SELECT category, count(*) AS comment_count, sum(c.likes) AS l, count(c.likes) AS n,
+             count(DISTINCT c.user_name) AS unique_users FROM c WHERE c.is_approved GROUP BY category)
+SELECT category, comment_count, {_ratio_sql('l', 'n', 2, 'half_even')} AS avg_likes, unique_users FROM g"""
+
+AUTHOR_CATEGORY_MART_SQL = f"""WITH g AS (
+  SELECT author.email AS author_email, {_NAME} AS author_name, category, count(*) AS articles,
+         coalesce(sum(metrics.views), 0) AS total_views, coalesce(sum(metrics.likes), 0) AS total_likes
+  FROM article_docs WHERE {_ACTIVE} GROUP BY 1, 2, 3)
+SELECT *, {_pct_sql('total_likes', 'total_views', 2, 'half_even')} AS engagement_rate FROM g"""
+
+AUTHOR_PROFILES_SQL = f"""WITH g AS (
+  SELECT {_NAME} AS author_name, count(*) AS articles, coalesce(sum(metrics.views), 0) AS total_views,
+         coalesce(sum(metrics.likes), 0) AS total_likes, coalesce(sum(metrics.shares), 0) AS total_shares,
+         list_sort(list_distinct(list(category) FILTER (WHERE category IS NOT NULL))) AS categories
+  FROM article_docs GROUP BY 1)
+SELECT author_name, articles, total_views, total_likes, total_shares,
+       CAST({_ratio_sql('total_views', 'articles', 0, 'half_up')} AS BIGINT) AS avg_views,
+       {_pct_sql('total_likes', 'total_views', 2, 'half_up')} AS engagement_rate, categories,
+       CAST({_ratio_sql('total_views', 'articles', 0, 'half_up')} AS BIGINT) AS performance_score FROM g"""
+
+VIEWS_HISTOGRAM_SQL = f"""SELECT CASE WHEN metrics.views >= 0 AND metrics.views < 5000 THEN '0'
+            WHEN metrics.views >= 5000 AND metrics.views < 10000 THEN '5000'
+            WHEN metrics.views >= 10000 AND metrics.views < 20000 THEN '10000'
+            WHEN metrics.views >= 20000 AND metrics.views < 30000 THEN '20000'
+            WHEN metrics.views >= 30000 AND metrics.views < 50000 THEN '30000'
+            WHEN metrics.views >= 50000 AND metrics.views < 100000 THEN '50000'
+            ELSE '100k+' END AS bucket,
+       count(*) AS articles, coalesce(sum(metrics.views), 0) AS total_views
+FROM article_docs WHERE {_RECENT} GROUP BY 1"""
+
+FILTER_MEMBERSHIP_SQL = """SELECT id, title, category, source.country AS country, metadata.sentiment AS sentiment,
+       ratings.average AS rating_average
+FROM article_docs
+WHERE category IN ('politics', 'business') AND NOT coalesce(source.country IN ('USA', 'UK'), false)
+  AND metadata.sentiment IN ('positive', 'neutral') AND ratings.average >= 4.0"""
+
+TOP_AUTHORS_SQL = f"""WITH g AS (
+  SELECT {_NAME} AS author_name, author.email AS email, count(*) AS articles,
+         coalesce(sum(metrics.views), 0) AS total_views, coalesce(sum(metrics.likes), 0) AS total_likes,
+         count(DISTINCT category) AS categories_covered, max(metadata.publishDate) AS last_article_date
+  FROM article_docs WHERE {_ACTIVE} AND metadata.publishDate >= TIMESTAMPTZ '2024-01-01 00:00:00+00'
+  GROUP BY 1, 2 HAVING count(*) >= 2)
+SELECT CAST(row_number() OVER (ORDER BY total_views DESC, email NULLS LAST, author_name NULLS LAST) AS INTEGER)
+         AS rank, author_name, email, articles, total_views, total_likes,
+       {_ratio_sql('total_views', 'articles', 2, 'half_even')} AS avg_views, categories_covered, last_article_date
+FROM g ORDER BY total_views DESC, email NULLS LAST, author_name NULLS LAST LIMIT 20"""
+
+DOC_TAG_POPULARITY_SQL = f"""WITH t AS (SELECT unnest(metadata.tags) AS tag FROM article_docs WHERE {_ACTIVE}),
+g AS (SELECT tag, count(*) AS count FROM t GROUP BY tag)
+SELECT CAST(row_number() OVER (ORDER BY count DESC, tag NULLS LAST) AS INTEGER) AS rank, tag, count
+FROM g ORDER BY count DESC, tag NULLS LAST LIMIT 5"""

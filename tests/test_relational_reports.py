@@ -2,7 +2,9 @@
 
 import pytest
 
+from inkwell.operators import documents as doc_reports
 from inkwell.operators import joins, reports, windows
+from inkwell.plans import documents as doc_jobs
 from inkwell.plans import relational as jobs
 from tests.compare import assert_same, duck
 
@@ -56,3 +58,22 @@ CASES = [
 def test_report_matches_reference_sql(spark, request, folder, job, sql):
     data_dir = request.getfixturevalue(folder)
     assert_same(job(spark, data_dir), duck(data_dir), sql)
+
+DOC_CASES = [
+    (doc_jobs.category_engagement, doc_reports.CATEGORY_ENGAGEMENT_SQL),
+    (doc_jobs.source_category_stats, doc_reports.SOURCE_CATEGORY_STATS_SQL),
+    (doc_jobs.embedded_comment_stats, doc_reports.EMBEDDED_COMMENT_STATS_SQL),
+    (doc_jobs.author_category_mart, doc_reports.AUTHOR_CATEGORY_MART_SQL),
+    (doc_jobs.author_profiles, doc_reports.AUTHOR_PROFILES_SQL),
+    (doc_jobs.views_histogram, doc_reports.VIEWS_HISTOGRAM_SQL),
+    (doc_jobs.filter_membership, doc_reports.FILTER_MEMBERSHIP_SQL),
+    (doc_jobs.top_authors, doc_reports.TOP_AUTHORS_SQL),
+    (doc_jobs.doc_tag_popularity, doc_reports.DOC_TAG_POPULARITY_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", DOC_CASES, ids=[c[0].__name__ for c in DOC_CASES])
+@pytest.mark.parametrize("folder", ["mid_dir", "odd_dir"])
+def test_document_report_matches_reference_sql(spark, request, folder, job, sql):
+    data_dir = request.getfixturevalue(folder)
+    assert_same(job(spark, data_dir), duck(data_dir), sql)
