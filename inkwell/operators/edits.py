@@ -369,3 +369,36 @@ def apply_doc_changes(changes: DataFrame, docs: DataFrame, resolved: DataFrame |
         F.when(e, F.col(_col_name("metrics.likes"))).cast("bigint").alias("likes"),
         F.when(e, F.col(_col_name("metadata.isActive"))).alias("is_active"),
         "applied")
+
+
+# --------------------------------------------------------------------------
+def replace_where(docs: DataFrame, new: DataFrame, key: str = "id") -> DataFrame:
+    """Replace whole documents that share ``key`` with a row of ``new``; the key stays as stored.
+
+    ``new`` has the collection's columns; a key listed twice in ``new`` keeps
+    one replacement per key (the greatest row), so the result has one row per
+    stored document.
+    """
+    cols = [c for c in docs.columns if c != key]
+    latest = new.groupBy(key).agg(F.max(F.struct(*cols)).alias("_new"))
+    joined = docs.join(latest, key, "left")
+    return joined.select(key, *[F.when(F.col("_new").isNotNull(), F.col("_new")[c]).otherwise(F.col(c)).alias(c)
+                                for c in cols]).select(*docs.columns)
+
+
+def upsert_documents(docs: DataFrame, new: DataFrame, key: str = "id", insert_only: bool = False) -> DataFrame:
+    """``$set`` upsert by ``key``: non-null fields of ``new`` overwrite matches, unmatched rows are inserted.
+
+    With ``insert_only`` (``$setOnInsert``) matched documents are left as they
+    are and only unmatched rows are inserted.
+    """
+    cols = [c for c in docs.columns if c != key]
+    incoming = new.groupBy(key).agg(F.max(F.struct(*cols)).alias("_new"))
+    if insert_only:
+        updated = docs
+    else:
+        joined = docs.join(incoming, key, "left")
+        updated = joined.select(key, *[F.coalesce(F.col("_new")[c], F.col(c)).alias(c) for c in cols]) \
+                        .select(*docs.columns)
+    inserts = incoming.join(docs.select(key), key, "left_anti").select(key, "_new.*").select(*docs.columns)
+    return updated.unionByName(inserts)
