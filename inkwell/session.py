@@ -40,6 +40,12 @@ def build_session(master: str = "local[*]", app_name: str = "inkwell",
     return spark
 
 
+def ensure_utc(spark: SparkSession) -> None:
+    """Pin the session clock to UTC: every period, hour, day and month in inkwell is a UTC one."""
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def _checkpoint_dir(spark: SparkSession) -> str | None:
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if conf_dir:

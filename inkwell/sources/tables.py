@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from inkwell.session import table_path
+from inkwell.session import ensure_utc, table_path
 
 CATEGORIES_SCHEMA = T.StructType([
     T.StructField("id", T.LongType()),
@@ -209,7 +209,8 @@ SCHEMAS = {
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one stored table with its declared schema."""
+    """Read one stored table with its declared schema (and a UTC session clock)."""
+    ensure_utc(spark)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from inkwell.session import ensure_utc
 from inkwell.sources.tables import EVENT_LOG_SCHEMA, SCHEMAS
 
 # The five event types of the declared event schema.
@@ -35,6 +36,7 @@ _INT_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 def read_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed event log as a batch DataFrame."""
+    ensure_utc(spark)
     return spark.read.schema(SCHEMAS["event_log"]).parquet(f"{data_dir}/event_log.parquet")
 
 
@@ -46,6 +48,7 @@ def stream_event_log(spark: SparkSession, source: str, files_per_batch: int | No
     ``fmt='kafka'`` it is the comma-separated topic list and ``options``
     carry the broker settings, the value and key arriving as bytes.
     """
+    ensure_utc(spark)
     if fmt == "kafka":
         raw = (spark.readStream.format("kafka").options(**(options or {}))
                .option("subscribe", source).option("startingOffsets", "earliest").load())
