@@ -66,13 +66,18 @@ def number_rows(df: DataFrame, order: Sequence[Column], rank_col: str = "rank")
 
     The frame is range-partitioned and sorted by ``order``; each row gets its
     position inside its sorted partition, and each partition the number of
-    rows in the partitions before it (one small row per partition). Both
-    passes see the same deterministic sort, so the numbering is stable.
+    rows in the partitions before it (one small row per partition). The
+    sorted, tagged rows are checkpointed (reliably, in the shared checkpoint
+    folder) before both uses: a second sort could sample different range
+    bounds and cut the partitions elsewhere.
     """
+    from inkwell.session import shared_dir
+
+    shared_dir(df.sparkSession)
     sorted_df = df.orderBy(*order).withColumns({
         "_part": F.spark_partition_id(),
         "_mono": F.monotonically_increasing_id(),
-    })
+    }).checkpoint(eager=True)
     # monotonically_increasing_id puts the partition index in the upper 31 bits.
     local = sorted_df.withColumn("_pos", F.col("_mono").bitwiseAND(F.lit((1 << 33) - 1)))
     sizes = local.groupBy("_part").agg(F.count("*").alias("_size"))
