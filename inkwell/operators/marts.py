@@ -162,3 +162,79 @@ def read_daily_stats(mart: DataFrame, date: str | None = None, category: str | N
         rows = rows.where(F.col("category") == category)
     return top_k(rows.select("id", "title", "category", "date", "total_views"),
                  [F.col("date").desc(), F.col("total_views").desc_nulls_last(), F.col("id").asc()], k)
+
+
+# --------------------------------------------------------------------------
+# Reference queries (DuckDB). Scores are exact: rates rounded to thousandths
+# become integers, so a score is one integer ratio rounded once.
+def _sql(kind: str, num: str, den: str, scale: int, mode: str = "half_even") -> str:
+    from inkwell.functions.sqltext import pct, ratio
+
+    return (pct if kind == "pct" else ratio)(num, den, scale, mode)
+
+
+_NAME = "coalesce(author.name, author.firstName || ' ' || author.lastName)"
+_SINCE = ("coalesce(metadata.isActive, false) "
+          "AND metadata.publishDate >= TIMESTAMPTZ '2024-01-01 00:00:00+00'")
+
+AUTHOR_SCORES_SQL = f"""WITH d AS (
+  SELECT author.email AS author_email, {_NAME} AS author_name, * FROM article_docs WHERE {_SINCE}),
+g AS (SELECT author_email, author_name, count(*) AS articles, coalesce(sum(metrics.views), 0) AS total_views,
+             coalesce(sum(metrics.likes), 0) AS total_likes, coalesce(sum(metrics.shares), 0) AS total_shares,
+             coalesce(sum(metrics.comments_count), 0) AS total_comments
+      FROM d GROUP BY 1, 2),
+t AS (SELECT author_email, author_name, count(DISTINCT tag) AS distinct_tags
+      FROM (SELECT author_email, author_name, unnest(metadata.tags) AS tag FROM d) GROUP BY 1, 2),
+r AS (SELECT g.*, coalesce(t.distinct_tags, 0) AS distinct_tags,
+             coalesce({_sql('pct', 'total_likes', 'total_views', 3)}, 0.0) AS engagement_rate,
+             coalesce({_sql('pct', 'total_shares', 'total_views', 3)}, 0.0) AS virality_rate
+      FROM g LEFT JOIN t ON g.author_email IS NOT DISTINCT FROM t.author_email
+                        AND g.author_name IS NOT DISTINCT FROM t.author_name)
+SELECT author_email, author_name, articles, total_views, total_likes, total_shares, total_comments, distinct_tags,
+       engagement_rate, virality_rate,
+       {_sql('ratio', '4 * total_views + 3 * CAST(round(engagement_rate * 1000) AS BIGINT) '
+             '+ 2 * CAST(round(virality_rate * 1000) AS BIGINT) + 100 * distinct_tags', '10000', 2)} AS score
+FROM r"""
+
+AUTHOR_CATEGORY_DAILY_MART_SQL = f"""WITH d AS (
+  SELECT strftime(metadata.publishDate, '%Y-%m-%d') AS date, author.email AS author_email, {_NAME} AS author_name,
+         category, metrics.views AS v, coalesce(metrics.likes, 0) AS l, coalesce(metrics.shares, 0) AS s,
+         coalesce(metrics.comments_count, 0) AS c, coalesce(metrics.reading_time, 0) AS rt,
+         coalesce(metadata.wordCount, 0) AS wc, source.name AS src, metadata.sentiment AS sentiment,
+         metadata.readingLevel AS lvl, metadata.tags AS tags
+  FROM article_docs WHERE {_SINCE} AND metrics.views > 0),
+g AS (SELECT date, author_email, author_name, category, count(*) AS articles, sum(v) AS total_views,
+             sum(l) AS total_likes, sum(s) AS total_shares, sum(c) AS total_comments, sum(rt) AS rt, sum(wc) AS wc,
+             count(DISTINCT src) AS distinct_sources, count(*) FILTER (WHERE sentiment = 'positive') AS pos,
+             count(*) FILTER (WHERE lvl = 'advanced') AS adv
+      FROM d GROUP BY 1, 2, 3, 4),
+t AS (SELECT date, author_email, author_name, category, count(DISTINCT tag) AS distinct_tags
+      FROM (SELECT date, author_email, author_name, category, unnest(tags) AS tag FROM d) GROUP BY 1, 2, 3, 4),
+r AS (SELECT g.*, coalesce(t.distinct_tags, 0) AS distinct_tags,
+             {_sql('pct', 'total_likes', 'total_views', 3)} AS engagement_rate,
+             {_sql('pct', 'total_shares', 'total_views', 3)} AS virality_rate,
+             {_sql('pct', 'total_comments', 'total_views', 3)} AS comment_rate
+      FROM g LEFT JOIN t ON g.date = t.date AND g.author_email IS NOT DISTINCT FROM t.author_email
+                        AND g.author_name IS NOT DISTINCT FROM t.author_name
+                        AND g.category IS NOT DISTINCT FROM t.category)
+SELECT date, author_email, author_name, category, articles, total_views, total_likes, total_shares, total_comments,
+       {_sql('ratio', 'rt', 'articles', 2)} AS avg_reading_time, {_sql('ratio', 'wc', 'articles', 2)} AS avg_words,
+       distinct_tags, distinct_sources, {_sql('pct', 'pos', 'articles', 1)} AS positive_pct,
+       {_sql('pct', 'adv', 'articles', 1)} AS advanced_pct, engagement_rate, virality_rate, comment_rate,
+       {_sql('ratio', '3 * total_views + 4 * CAST(round(engagement_rate * 1000) AS BIGINT) '
+             '+ 2 * CAST(round(virality_rate * 1000) AS BIGINT) + CAST(round(comment_rate * 1000) AS BIGINT)',
+             '10000', 2)} AS score
+FROM r"""
+
+AUTHOR_DAILY_MART_SQL = f"""WITH d AS (
+  SELECT author.email AS author_email, {_NAME} AS author_name,
+         strftime(metadata.publishDate, '%Y-%m-%d') AS date, * FROM article_docs
+  WHERE metadata.publishDate >= TIMESTAMPTZ '2024-12-02 00:00:00+00'
+    AND metadata.publishDate < TIMESTAMPTZ '2025-01-01 00:00:00+00'),
+g AS (SELECT author_email, author_name, date, count(*) AS articles, coalesce(sum(metrics.views), 0) AS total_views,
+             coalesce(sum(metrics.likes), 0) AS total_likes, coalesce(sum(metrics.shares), 0) AS total_shares,
+             list_sort(list_distinct(list(category) FILTER (WHERE category IS NOT NULL))) AS categories
+      FROM d GROUP BY 1, 2, 3)
+SELECT author_email, author_name, date, articles, total_views, total_likes, total_shares, categories,
+       CAST(len(categories) AS INTEGER) AS categories_count,
+       {_sql('ratio', 'total_views', 'articles', 2)} AS avg_views FROM g"""

@@ -4,6 +4,7 @@ import pytest
 
 from inkwell.operators import documents as doc_reports
 from inkwell.operators import joins, reports, windows
+from inkwell.operators import marts as mart_reports
 from inkwell.plans import documents as doc_jobs
 from inkwell.plans import relational as jobs
 from tests.compare import assert_same, duck
@@ -77,3 +78,16 @@ DOC_CASES = [
 def test_document_report_matches_reference_sql(spark, request, folder, job, sql):
     data_dir = request.getfixturevalue(folder)
     assert_same(job(spark, data_dir), duck(data_dir), sql)
+
+MART_CASES = [
+    (doc_jobs.author_scores, mart_reports.AUTHOR_SCORES_SQL),
+    (doc_jobs.author_category_daily_mart, mart_reports.AUTHOR_CATEGORY_DAILY_MART_SQL),
+    (doc_jobs.author_daily_mart, mart_reports.AUTHOR_DAILY_MART_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", MART_CASES, ids=[c[0].__name__ for c in MART_CASES])
+@pytest.mark.parametrize("folder", ["mid_dir", "odd_dir"])
+def test_mart_matches_reference_sql(spark, request, folder, job, sql):
+    data_dir = request.getfixturevalue(folder)
+    assert_same(job(spark, data_dir), duck(data_dir), sql)
