@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inkwell.functions.numeric import HALF_EVEN, percent
+from inkwell.functions.sqltext import pct as pct_sql
 from inkwell.functions.text import title_key
 from inkwell.operators.ranking import top_k
 
@@ -76,3 +77,15 @@ def duplication_rate(docs: DataFrame) -> DataFrame:
     rate = F.coalesce(percent(F.col("total") - F.col("distinct_hashes"), F.col("total"), 2, HALF_EVEN),
                       F.lit(0.0))
     return stats.select("total", "distinct_hashes", rate.alias("duplicate_percent"))
+
+
+# Reference queries (DuckDB); white space here is ASCII, as in the stored titles.
+_KEY_SQL = "regexp_replace(lower(title), '^\\s+|\\s+$', '', 'g')"
+
+FINGERPRINT_DOCUMENTS_SQL = f"""SELECT id, sha256({_KEY_SQL}) AS title_hash, sha256(title || content) AS content_hash
+FROM article_docs"""
+
+DUPLICATION_RATE_SQL = f"""WITH h AS (SELECT sha256({_KEY_SQL}) AS h FROM article_docs WHERE title IS NOT NULL),
+s AS (SELECT count(*) AS total, count(DISTINCT h) AS distinct_hashes FROM h)
+SELECT total, distinct_hashes,
+       coalesce({pct_sql('total - distinct_hashes', 'total', 2, 'half_even')}, 0.0) AS duplicate_percent FROM s"""

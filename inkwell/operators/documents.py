@@ -424,3 +424,98 @@ DOC_TAG_POPULARITY_SQL = f"""WITH t AS (SELECT unnest(metadata.tags) AS tag FROM
 g AS (SELECT tag, count(*) AS count FROM t GROUP BY tag)
 SELECT CAST(row_number() OVER (ORDER BY count DESC, tag NULLS LAST) AS INTEGER) AS rank, tag, count
 FROM g ORDER BY count DESC, tag NULLS LAST LIMIT 5"""
+
+MONTHLY_CATEGORY_TRENDS_SQL = f"""WITH g AS (
+  SELECT strftime(metadata.publishDate, '%Y-%m') AS period, category, count(*) AS articles,
+         coalesce(sum(metrics.views), 0) AS total_views, coalesce(sum(metrics.likes), 0) AS total_likes,
+         coalesce(sum(metrics.shares), 0) AS total_shares
+  FROM article_docs WHERE {_ACTIVE} AND metadata.publishDate IS NOT NULL GROUP BY 1, 2)
+SELECT CAST(row_number() OVER (ORDER BY period DESC, total_views DESC, category NULLS LAST) AS INTEGER) AS rank,
+       period, category, articles, total_views, total_likes, total_shares,
+       {_pct_sql('total_likes', 'greatest(total_views, 1)', 2, 'half_even')} AS engagement_rate
+FROM g ORDER BY period DESC, total_views DESC, category NULLS LAST LIMIT 30"""
+
+CATEGORY_TAG_STATS_SQL = f"""WITH u AS (
+  SELECT category, unnest(metadata.tags) AS tag, metrics.views AS views FROM article_docs WHERE {_ACTIVE}),
+g AS (SELECT category, tag, count(*) AS tag_usage_count, coalesce(sum(views), 0) AS total_views,
+             count(views) AS n FROM u GROUP BY 1, 2)
+SELECT CAST(row_number() OVER (ORDER BY tag_usage_count DESC, category NULLS LAST, tag NULLS LAST) AS INTEGER)
+         AS rank, category, tag, tag_usage_count, total_views,
+       {_ratio_sql('total_views', 'n', 2, 'half_even')} AS avg_views
+FROM g ORDER BY tag_usage_count DESC, category NULLS LAST, tag NULLS LAST LIMIT 20"""
+
+COMMENT_ENGAGEMENT_SQL = f"""WITH l AS (
+  SELECT title, unnest(list_distinct(commentIds)) AS cid FROM article_docs WHERE len(commentIds) > 0),
+g AS (SELECT l.title, count(*) AS total_comments, sum(coalesce(c.likes, 0)) AS total_comment_likes,
+             count(DISTINCT c.user_name) AS unique_commenters
+      FROM l JOIN doc_comments c ON c.id = l.cid GROUP BY l.title)
+SELECT CAST(row_number() OVER (ORDER BY total_comment_likes DESC, title NULLS LAST) AS INTEGER) AS rank,
+       title, total_comments, total_comment_likes, unique_commenters,
+       {_ratio_sql('total_comment_likes', 'total_comments', 2, 'half_even')} AS avg_likes
+FROM g ORDER BY total_comment_likes DESC, title NULLS LAST LIMIT 15"""
+
+AUTHOR_PROFILE_REPORT_SQL = f"""WITH g AS (
+  SELECT {_NAME} AS author_name, author.email AS email, count(*) AS articles,
+         coalesce(sum(metrics.views), 0) AS total_views, coalesce(sum(metrics.likes), 0) AS total_likes,
+         count(metrics.views) AS n, max(metrics.views) AS max_views, count(DISTINCT category) AS categories_covered
+  FROM article_docs WHERE {_ACTIVE} AND metadata.publishDate >= TIMESTAMPTZ '2024-01-01 00:00:00+00'
+  GROUP BY 1, 2)
+SELECT CAST(row_number() OVER (ORDER BY total_views DESC, email NULLS LAST, author_name NULLS LAST) AS INTEGER)
+         AS rank, author_name, email, articles, total_views, total_likes,
+       {_ratio_sql('total_views', 'n', 2, 'half_even')} AS avg_views, max_views, categories_covered,
+       coalesce({_pct_sql('total_likes', 'total_views', 2, 'half_even')}, 0.0) AS engagement_rate
+FROM g ORDER BY total_views DESC, email NULLS LAST, author_name NULLS LAST LIMIT 10"""
+
+CATEGORY_PROFILES_SQL = """SELECT category AS name, count(*) AS article_count,
+       upper(category[1]) || category[2:] || ' news and updates' AS description,
+       category IN ('politics', 'technology', 'sports') AS featured
+FROM article_docs WHERE category IS NOT NULL GROUP BY category"""
+
+LINK_AUTHOR_ARTICLES_SQL = """SELECT author.email AS author_email, list_sort(list(id)) AS news_ids
+FROM article_docs WHERE author.email IS NOT NULL GROUP BY 1"""
+
+LINK_COMMENT_IDS_SQL = """WITH c AS (SELECT article_title, list_sort(list_distinct(list(id))) AS ids FROM doc_comments
+           WHERE article_title IS NOT NULL GROUP BY 1)
+SELECT d.id, coalesce(c.ids, d.commentIds) AS comment_ids FROM article_docs d LEFT JOIN c ON c.article_title = d.title"""
+
+BACKFILL_COMMENT_METRICS_SQL = f"""WITH d AS (SELECT id, CAST(coalesce(len(comments), 0) AS BIGINT) AS n,
+                  coalesce(metrics.likes, 0) AS l, metrics.views AS v FROM article_docs)
+SELECT id, n AS comments_count, {_pct_sql('l + n', 'v', 2, 'half_up')} AS engagement_rate FROM d"""
+
+DAILY_STATS_MART_SQL = f"""SELECT id, title, category, strftime(metadata.publishDate, '%Y-%m-%d') AS date,
+       metrics.views AS total_views
+FROM article_docs WHERE {_ACTIVE} AND metadata.publishDate >= TIMESTAMPTZ '2024-01-01 00:00:00+00'"""
+
+FILTER_PUBLISHED_SQL = """SELECT id, title, category, metadata.publishDate AS publish_date FROM article_docs
+WHERE metadata.publishDate >= TIMESTAMPTZ '2024-01-01 00:00:00+00' AND category IN ('technology', 'science')
+  AND status.is_published AND status.is_approved"""
+
+FILTER_DISCUSSED_SQL = """SELECT id, title, metrics.views AS views, metrics.comments_count AS comments_count
+FROM article_docs WHERE category = 'technology' AND metrics.views > 1000 AND metrics.comments_count > 5
+  AND len(list_filter(comments, lambda c: coalesce(c.is_approved, false))) > 0"""
+
+FILTER_RECENT_SQL = f"""SELECT CAST(row_number() OVER (ORDER BY metrics.views DESC NULLS LAST, id) AS INTEGER) AS rank,
+       id, title, metrics.views AS views, metadata.publishDate AS publish_date
+FROM article_docs WHERE {_ACTIVE} AND category = 'technology'
+  AND metadata.publishDate >= TIMESTAMPTZ '2023-01-01 00:00:00+00'"""
+
+FILTER_BY_TAG_SQL = f"""SELECT CAST(row_number() OVER (ORDER BY metrics.views DESC NULLS LAST, id) AS INTEGER) AS rank,
+       id, title, metrics.views AS views, metadata.publishDate AS publish_date
+FROM article_docs WHERE {_ACTIVE} AND list_contains(metadata.tags, 'ai')"""
+
+FILTER_BY_AUTHOR_SQL = f"""SELECT CAST(row_number() OVER (ORDER BY metadata.publishDate DESC NULLS LAST, id) AS INTEGER)
+         AS rank, id, title, metrics.views AS views, {_NAME} AS author_name
+FROM article_docs WHERE regexp_matches(author.email, '^[a-e]') AND metrics.views > 15000"""
+
+FACET_REPORT_SQL = f"""WITH d AS (SELECT source.name AS source, source.country AS country, category, metrics.views AS v
+           FROM article_docs WHERE {_RECENT}),
+pairs AS (SELECT source, category, count(*) AS articles, coalesce(sum(v), 0) AS total_views
+          FROM d GROUP BY 1, 2 ORDER BY category NULLS LAST, source NULLS LAST LIMIT 30),
+f AS (
+  SELECT 'source' AS facet, source, min(country) AS country, NULL AS category, count(*) AS articles,
+         coalesce(sum(v), 0) AS total_views FROM d GROUP BY source
+  UNION ALL SELECT 'category', NULL, NULL, category, count(*), coalesce(sum(v), 0) FROM d GROUP BY category
+  UNION ALL SELECT 'source_category', source, NULL, category, articles, total_views FROM pairs
+  UNION ALL SELECT 'total', NULL, NULL, NULL, count(*), coalesce(sum(v), 0) FROM d)
+SELECT facet, source, country, category, articles, total_views,
+       CAST({_ratio_sql('total_views', 'greatest(articles, 1)', 0, 'half_even')} AS BIGINT) AS avg_views FROM f"""

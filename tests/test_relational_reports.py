@@ -2,6 +2,7 @@
 
 import pytest
 
+from inkwell.operators import dedup as dedup_reports
 from inkwell.operators import documents as doc_reports
 from inkwell.operators import joins, reports, windows
 from inkwell.operators import marts as mart_reports
@@ -70,6 +71,23 @@ DOC_CASES = [
     (doc_jobs.filter_membership, doc_reports.FILTER_MEMBERSHIP_SQL),
     (doc_jobs.top_authors, doc_reports.TOP_AUTHORS_SQL),
     (doc_jobs.doc_tag_popularity, doc_reports.DOC_TAG_POPULARITY_SQL),
+    (doc_jobs.monthly_category_trends, doc_reports.MONTHLY_CATEGORY_TRENDS_SQL),
+    (doc_jobs.category_tag_stats, doc_reports.CATEGORY_TAG_STATS_SQL),
+    (doc_jobs.comment_engagement, doc_reports.COMMENT_ENGAGEMENT_SQL),
+    (doc_jobs.author_profile_report, doc_reports.AUTHOR_PROFILE_REPORT_SQL),
+    (doc_jobs.category_profiles, doc_reports.CATEGORY_PROFILES_SQL),
+    (doc_jobs.link_author_articles, doc_reports.LINK_AUTHOR_ARTICLES_SQL),
+    (doc_jobs.link_comment_ids, doc_reports.LINK_COMMENT_IDS_SQL),
+    (doc_jobs.backfill_comment_metrics, doc_reports.BACKFILL_COMMENT_METRICS_SQL),
+    (doc_jobs.daily_stats_mart, doc_reports.DAILY_STATS_MART_SQL),
+    (doc_jobs.filter_published, doc_reports.FILTER_PUBLISHED_SQL),
+    (doc_jobs.filter_discussed, doc_reports.FILTER_DISCUSSED_SQL),
+    (doc_jobs.filter_recent, doc_reports.FILTER_RECENT_SQL),
+    (doc_jobs.filter_by_tag, doc_reports.FILTER_BY_TAG_SQL),
+    (doc_jobs.filter_by_author, doc_reports.FILTER_BY_AUTHOR_SQL),
+    (doc_jobs.facet_report, doc_reports.FACET_REPORT_SQL),
+    (doc_jobs.fingerprint_documents, dedup_reports.FINGERPRINT_DOCUMENTS_SQL),
+    (doc_jobs.duplication_rate, dedup_reports.DUPLICATION_RATE_SQL),
 ]
 
 
