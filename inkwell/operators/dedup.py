@@ -89,3 +89,13 @@ DUPLICATION_RATE_SQL = f"""WITH h AS (SELECT sha256({_KEY_SQL}) AS h FROM articl
 s AS (SELECT count(*) AS total, count(DISTINCT h) AS distinct_hashes FROM h)
 SELECT total, distinct_hashes,
        coalesce({pct_sql('total - distinct_hashes', 'total', 2, 'half_even')}, 0.0) AS duplicate_percent FROM s"""
+
+DUPLICATE_CANDIDATES_SQL = """WITH d AS (SELECT id, content, CAST(length(content) AS INTEGER) AS content_length,
+                  metadata.wordCount AS word_count FROM article_docs WHERE length(content) > 100),
+g AS (SELECT content_length, word_count, count(*) AS count,
+             list(struct_pack(id := id, preview := content[1:100]) ORDER BY id) AS m
+      FROM d GROUP BY 1, 2 HAVING count(*) >= 2)
+SELECT CAST(row_number() OVER (ORDER BY count DESC, content_length, word_count NULLS LAST) AS INTEGER) AS rank,
+       content_length, word_count, count, list_transform(m, lambda x: x.id) AS ids,
+       list_transform(m, lambda x: x.preview) AS previews
+FROM g ORDER BY count DESC, content_length, word_count NULLS LAST LIMIT 5"""

@@ -519,3 +519,34 @@ f AS (
   UNION ALL SELECT 'total', NULL, NULL, NULL, count(*), coalesce(sum(v), 0) FROM d)
 SELECT facet, source, country, category, articles, total_views,
        CAST({_ratio_sql('total_views', 'greatest(articles, 1)', 0, 'half_even')} AS BIGINT) AS avg_views FROM f"""
+
+PROJECT_NESTED_SQL = f"""SELECT CAST(row_number() OVER (ORDER BY metrics.views DESC NULLS LAST, id) AS INTEGER) AS rank,
+       title, metrics.views AS views, metrics.comments_count AS comments_count,
+       metadata.publishDate AS publish_date, media.featured_image AS featured_image,
+       ratings.average AS rating_average, list_transform(comments, lambda c: c.content) AS comment_texts
+FROM article_docs WHERE {_ACTIVE} AND category = 'sports'
+ORDER BY metrics.views DESC NULLS LAST, id LIMIT 10"""
+
+PROJECT_FIRST_COMMENT_SQL = """WITH f AS (SELECT id, title,
+         list_filter(comments, lambda c: coalesce(c.user_name = 'reader_1' AND c.is_approved, false))[1] AS c
+       FROM article_docs)
+SELECT id, title, c.comment_id, c.user_name, c.content, c.created_at, c.likes, c.is_approved
+FROM f WHERE c IS NOT NULL"""
+
+AUTHOR_LOOKUP_SQL = f"""WITH p AS (
+  SELECT {_NAME} AS author_name, {_pct_sql('coalesce(sum(metrics.likes), 0)', 'coalesce(sum(metrics.views), 0)', 2, 'half_up')}
+         AS rate FROM article_docs GROUP BY 1),
+g AS (SELECT author.email AS author_email, min({_NAME}) AS author_name, count(*) AS articles,
+             coalesce(sum(metrics.views), 0) AS total_views, count(DISTINCT category) AS categories_count
+      FROM article_docs WHERE {_ACTIVE} GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY total_views DESC, author_email NULLS LAST) AS INTEGER) AS rank,
+       g.author_email, g.author_name, articles, total_views,
+       {_ratio_sql('total_views', 'articles', 2, 'half_even')} AS avg_views, categories_count,
+       coalesce(p.rate, 0.0) AS engagement_rate
+FROM g LEFT JOIN p ON p.author_name = g.author_name
+ORDER BY total_views DESC, author_email NULLS LAST LIMIT 15"""
+
+READ_DAILY_STATS_SQL = f"""WITH m AS ({DAILY_STATS_MART_SQL})
+SELECT CAST(row_number() OVER (ORDER BY date DESC, total_views DESC NULLS LAST, id) AS INTEGER) AS rank,
+       id, title, category, date, total_views
+FROM m ORDER BY date DESC, total_views DESC NULLS LAST, id LIMIT 20"""

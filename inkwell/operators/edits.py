@@ -402,3 +402,36 @@ def upsert_documents(docs: DataFrame, new: DataFrame, key: str = "id", insert_on
                         .select(*docs.columns)
     inserts = incoming.join(docs.select(key), key, "left_anti").select(key, "_new.*").select(*docs.columns)
     return updated.unionByName(inserts)
+
+
+# --------------------------------------------------------------------------
+# Reference queries (DuckDB) for the reports of the edits.
+UPDATE_WHERE_SQL = """WITH d AS (SELECT *, category = 'technology' AND coalesce(metadata.isActive, false) AS hit
+           FROM article_docs)
+SELECT id,
+       CASE WHEN hit THEN coalesce(metrics.views, 0) + 10 ELSE metrics.views END AS views,
+       CASE WHEN hit THEN coalesce(metrics.comments_count, 0) + 1 ELSE metrics.comments_count END AS comments_count,
+       CASE WHEN hit THEN 'advanced' ELSE metadata.readingLevel END AS reading_level,
+       CASE WHEN hit THEN TIMESTAMPTZ '2025-01-01 00:00:00+00' ELSE updatedAt END AS updated_at
+FROM d"""
+
+DELETE_WHERE_SQL = """SELECT id, metrics.views AS views, metadata.isActive AS is_active, status.is_archived AS is_archived
+FROM article_docs
+WHERE NOT coalesce(NOT metadata.isActive OR status.is_archived OR metrics.views < 100, false)"""
+
+APPEND_TO_ARRAY_SQL = """WITH d AS (SELECT *, coalesce(category = 'sports' AND metadata.isBreaking, false) AS hit FROM article_docs)
+SELECT id,
+       CASE WHEN hit THEN list_append(coalesce(metadata.tags, []::VARCHAR[]), 'victory') ELSE metadata.tags END AS tags,
+       CASE WHEN hit THEN list_append(coalesce(media.gallery, []::VARCHAR[]), 'https://media.example/g/victory.jpg')
+            ELSE media.gallery END AS gallery,
+       CASE WHEN NOT hit THEN metadata.topics
+            WHEN list_contains(coalesce(metadata.topics, []::VARCHAR[]), 'victory-celebration')
+              THEN coalesce(metadata.topics, []::VARCHAR[])
+            ELSE list_append(coalesce(metadata.topics, []::VARCHAR[]), 'victory-celebration') END AS topics
+FROM d"""
+
+UPDATE_ARRAY_ELEMENTS_SQL = """SELECT id, list_transform(comments, lambda c: CASE WHEN c.comment_id = 600000101 THEN
+         struct_pack(comment_id := c.comment_id, user_name := c.user_name, content := c.content,
+                     created_at := c.created_at, likes := CAST(25 AS INTEGER), is_approved := true) ELSE c END)
+         AS comments
+FROM article_docs WHERE len(list_filter(comments, lambda c: coalesce(c.comment_id = 600000101, false))) > 0"""

@@ -364,3 +364,50 @@ def article_neighborhood(m: NewsModel, g: PropertyGraph, k: int = 15) -> DataFra
            .join(wrote, "article_id", "left").join(authors, "_author", "left").join(tags, "article_id", "left"))
     return out.select("rank", "article_id", "title", "category", "source", "author", "publish_date",
                       F.coalesce("tags", F.array().cast("array<string>")).alias("tags"))
+
+
+# Reference queries (DuckDB) over the relational store; graph edges are resolving foreign keys.
+BUILD_GRAPH_SQL = """SELECT DISTINCT 'author:' || au.id AS src, 'source:' || s.id AS dst, 'WORKS_FOR' AS rel
+  FROM authors au JOIN sources s ON au.source_id = s.id
+UNION SELECT 'author:' || au.id, 'article:' || a.id, 'WROTE' FROM articles a JOIN authors au ON a.author_id = au.id
+UNION SELECT 'article:' || a.id, 'source:' || s.id, 'PUBLISHED_IN' FROM articles a JOIN sources s ON a.source_id = s.id
+UNION SELECT 'article:' || a.id, 'category:' || c.id, 'IN_CATEGORY'
+  FROM articles a JOIN categories c ON a.category_id = c.id
+UNION SELECT 'article:' || a.id, 'tag:' || t.id, 'HAS_TAG'
+  FROM article_tags nt JOIN articles a ON nt.news_id = a.id JOIN tags t ON nt.tag_id = t.id"""
+
+GRAPH_STATS_SQL = f"""WITH e AS ({BUILD_GRAPH_SQL}),
+n AS (SELECT 'Category' AS label, count(*) AS c FROM categories UNION ALL SELECT 'Source', count(*) FROM sources
+      UNION ALL SELECT 'Tag', count(*) FROM tags UNION ALL SELECT 'Author', count(*) FROM authors
+      UNION ALL SELECT 'Article', count(*) FROM articles),
+r AS (SELECT rel AS label, count(*) AS c FROM e GROUP BY rel)
+SELECT 'node' AS kind, label, c AS count FROM n UNION ALL SELECT 'node', 'all', sum(c) FROM n
+UNION ALL SELECT 'edge', label, c FROM r UNION ALL SELECT 'edge', 'all', sum(c) FROM r"""
+
+TAG_ARTICLES_SQL = """WITH e AS (SELECT DISTINCT a.id AS article_id, a.title, t.id AS tag_id, t.name AS tag
+           FROM article_tags nt JOIN articles a ON nt.news_id = a.id JOIN tags t ON nt.tag_id = t.id),
+g AS (SELECT tag_id, tag, count(*) AS count, list_sort(list(title)) AS titles FROM e GROUP BY 1, 2)
+SELECT CAST(row_number() OVER (ORDER BY count DESC, tag_id) AS INTEGER) AS rank, tag_id, tag, count, titles
+FROM g ORDER BY count DESC, tag_id LIMIT 5"""
+
+TOP_SOURCES_BY_CHAIN_SQL = """WITH c AS (
+  SELECT s.id AS source_id, s.name AS source, coalesce(a.views_count, 0) AS v,
+         au.first_name || ' ' || au.last_name AS author
+  FROM articles a JOIN authors au ON a.author_id = au.id JOIN sources s ON a.source_id = s.id
+  WHERE au.rating > 7.0 AND coalesce(a.views_count, 0) > 15000),
+g AS (SELECT source_id, source, count(*) AS articles, avg(v) AS avg_views,
+             list_sort(list_distinct(list(author) FILTER (WHERE author IS NOT NULL))) AS authors
+      FROM c GROUP BY 1, 2)
+SELECT CAST(row_number() OVER (ORDER BY avg_views DESC, source_id) AS INTEGER) AS rank, *
+FROM g ORDER BY avg_views DESC, source_id LIMIT 5"""
+
+ARTICLE_NEIGHBORHOOD_SQL = """WITH b AS (
+  SELECT a.id AS article_id, a.title, c.name AS category, s.name AS source, a.publish_date, a.author_id
+  FROM articles a JOIN categories c ON a.category_id = c.id JOIN sources s ON a.source_id = s.id
+  ORDER BY a.publish_date DESC, a.id DESC LIMIT 15),
+t AS (SELECT nt.news_id, list_sort(list_distinct(list(tg.name))) AS tags
+      FROM article_tags nt JOIN tags tg ON nt.tag_id = tg.id GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY b.publish_date DESC, b.article_id DESC) AS INTEGER) AS rank,
+       b.article_id, b.title, b.category, b.source, au.first_name || ' ' || au.last_name AS author, b.publish_date,
+       coalesce(t.tags, []::VARCHAR[]) AS tags
+FROM b LEFT JOIN authors au ON au.id = b.author_id LEFT JOIN t ON t.news_id = b.article_id"""

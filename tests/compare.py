@@ -33,6 +33,8 @@ def _norm(v):
         return ("f", round(v, 6))
     if hasattr(v, "__float__") and not isinstance(v, (int, bool)):
         return ("f", round(float(v), 6))
+    if hasattr(v, "asDict"):
+        v = v.asDict()
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):

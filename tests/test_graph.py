@@ -15,6 +15,11 @@ CASES = [
     (jobs.source_author_rating, graph.SOURCE_AUTHOR_RATING_SQL),
     (jobs.popular_categories, graph.POPULAR_CATEGORIES_SQL),
     (jobs.author_output, graph.AUTHOR_OUTPUT_SQL),
+    (jobs.build_graph, graph.BUILD_GRAPH_SQL),
+    (jobs.graph_stats, graph.GRAPH_STATS_SQL),
+    (jobs.tag_articles, graph.TAG_ARTICLES_SQL),
+    (jobs.top_sources_by_chain, graph.TOP_SOURCES_BY_CHAIN_SQL),
+    (jobs.article_neighborhood, graph.ARTICLE_NEIGHBORHOOD_SQL),
 ]
 
 

@@ -3,10 +3,12 @@
 import pytest
 
 from inkwell.operators import dedup as dedup_reports
+from inkwell.operators import edits as edit_ops
 from inkwell.operators import documents as doc_reports
 from inkwell.operators import joins, reports, windows
 from inkwell.operators import marts as mart_reports
 from inkwell.plans import documents as doc_jobs
+from inkwell.plans import edits as edit_jobs
 from inkwell.plans import relational as jobs
 from tests.compare import assert_same, duck
 
@@ -88,6 +90,15 @@ DOC_CASES = [
     (doc_jobs.facet_report, doc_reports.FACET_REPORT_SQL),
     (doc_jobs.fingerprint_documents, dedup_reports.FINGERPRINT_DOCUMENTS_SQL),
     (doc_jobs.duplication_rate, dedup_reports.DUPLICATION_RATE_SQL),
+    (doc_jobs.duplicate_candidates, dedup_reports.DUPLICATE_CANDIDATES_SQL),
+    (doc_jobs.project_nested, doc_reports.PROJECT_NESTED_SQL),
+    (doc_jobs.project_first_comment, doc_reports.PROJECT_FIRST_COMMENT_SQL),
+    (doc_jobs.author_lookup, doc_reports.AUTHOR_LOOKUP_SQL),
+    (doc_jobs.read_daily_stats, doc_reports.READ_DAILY_STATS_SQL),
+    (edit_jobs.update_where, edit_ops.UPDATE_WHERE_SQL),
+    (edit_jobs.delete_where, edit_ops.DELETE_WHERE_SQL),
+    (edit_jobs.append_to_array, edit_ops.APPEND_TO_ARRAY_SQL),
+    (edit_jobs.update_array_elements, edit_ops.UPDATE_ARRAY_ELEMENTS_SQL),
 ]
 
 
