@@ -98,29 +98,32 @@ def author_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # collections written back ---------------------------------------------------
+def _replace(spark: SparkSession, data_dir: str, name: str, rows: DataFrame) -> DataFrame:
+    """Replace the stored table ``name`` with ``rows`` (written once) and read it back."""
+    target = table(spark, data_dir, name)
+    overwrite_mart(target, rows)
+    return target.read()
+
 def author_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the authors statistics collection."""
-    result = stage(spark, documents.author_profiles(_docs(spark, data_dir)), "author_profiles")
-    overwrite_mart(table(spark, data_dir, "authors_stats"), result)
-    return result
+    return _replace(spark, data_dir, "authors_stats", documents.author_profiles(_docs(spark, data_dir)))
 
 
 def category_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the categories collection."""
-    result = stage(spark, documents.category_profiles(_docs(spark, data_dir)), "category_profiles")
-    overwrite_mart(table(spark, data_dir, "categories_collection"), result)
-    return result
+    return _replace(spark, data_dir, "categories_collection", documents.category_profiles(_docs(spark, data_dir)))
 
 
 def link_author_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes ``newsIds`` onto the authors statistics collection (keyed by email)."""
-    result = stage(spark, documents.link_author_articles(_docs(spark, data_dir)), "link_author_articles")
-    overwrite_mart(table(spark, data_dir, "authors_news_ids"), result)
-    return result
+    return _replace(spark, data_dir, "authors_news_ids", documents.link_author_articles(_docs(spark, data_dir)))
 
 
-def _write_docs_version(spark: SparkSession, data_dir: str, edited: DataFrame) -> None:
-    table(spark, data_dir, "article_docs").write(edited)
+def _write_docs_version(spark: SparkSession, data_dir: str, edited: DataFrame) -> DataFrame:
+    """Write ``edited`` once as the next collection version and read that version back."""
+    docs = table(spark, data_dir, "article_docs")
+    docs.write(edited)
+    return docs.read()
 
 
 def link_comment_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,21 +174,15 @@ def author_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def author_category_daily_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    result = stage(spark, marts.author_category_daily_mart(_docs(spark, data_dir)), "author_category_daily")
-    overwrite_mart(table(spark, data_dir, "author_category_daily"), result)
-    return result
+    return _replace(spark, data_dir, "author_category_daily", marts.author_category_daily_mart(_docs(spark, data_dir)))
 
 
 def author_category_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    result = stage(spark, marts.author_category_mart(_docs(spark, data_dir)), "author_category")
-    overwrite_mart(table(spark, data_dir, "author_category"), result)
-    return result
+    return _replace(spark, data_dir, "author_category", marts.author_category_mart(_docs(spark, data_dir)))
 
 
 def daily_stats_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    result = stage(spark, marts.daily_stats_mart(_docs(spark, data_dir)), "daily_stats")
-    overwrite_mart(table(spark, data_dir, "daily_stats"), result)
-    return result
+    return _replace(spark, data_dir, "daily_stats", marts.daily_stats_mart(_docs(spark, data_dir)))
 
 
 def read_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -239,9 +236,7 @@ def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the deduplicated collection."""
-    docs = _docs(spark, data_dir)
-    kept = stage(spark, dedup.deduplicate(docs), "deduplicate")
-    _write_docs_version(spark, data_dir, kept)
+    kept = _write_docs_version(spark, data_dir, dedup.deduplicate(_docs(spark, data_dir)))
     return kept.select("id", "title")
 
 

@@ -26,8 +26,11 @@ def _subs(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "article_submissions")
 
 
-def _new_version(spark: SparkSession, data_dir: str, edited: DataFrame) -> None:
-    table(spark, data_dir, "article_docs").write(edited)
+def _new_version(spark: SparkSession, data_dir: str, edited: DataFrame) -> DataFrame:
+    """Write ``edited`` once as the next collection version and read that version back."""
+    docs = table(spark, data_dir, "article_docs")
+    docs.write(edited)
+    return docs.read()
 
 
 # ingest -----------------------------------------------------------------------
@@ -121,29 +124,25 @@ def refresh_author_scores_on_change(spark: SparkSession, data_dir: str) -> DataF
 
 # edits ------------------------------------------------------------------------------
 def update_where(spark: SparkSession, data_dir: str) -> DataFrame:
-    edited = stage(spark, edits.update_where(_docs(spark, data_dir)), "update_where")
-    _new_version(spark, data_dir, edited)
-    return edits.update_where_report(edited)
+    """Writes the edited collection as a new version; reports from that version."""
+    return edits.update_where_report(_new_version(spark, data_dir, edits.update_where(_docs(spark, data_dir))))
 
 
 def append_to_array(spark: SparkSession, data_dir: str) -> DataFrame:
-    edited = stage(spark, edits.append_to_array(_docs(spark, data_dir)), "append_to_array")
-    _new_version(spark, data_dir, edited)
-    return edits.append_to_array_report(edited)
+    """Writes the edited collection as a new version; reports from that version."""
+    return edits.append_to_array_report(
+        _new_version(spark, data_dir, edits.append_to_array(_docs(spark, data_dir))))
 
 
 def update_array_elements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the edited collection as a new version; reports the edited documents."""
     docs = _docs(spark, data_dir)
-    edited = stage(spark, edits.update_array_elements(docs), "update_array_elements")
-    _new_version(spark, data_dir, edited)
-    return edits.update_array_elements_report(docs, edited)
+    return edits.update_array_elements_report(docs, _new_version(spark, data_dir, edits.update_array_elements(docs)))
 
 
 def delete_where(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Writes the remaining collection; the number deleted is logged with the version."""
-    kept = stage(spark, edits.delete_where(_docs(spark, data_dir)), "delete_where")
-    _new_version(spark, data_dir, kept)
-    return edits.delete_where_report(kept)
+    """Writes the remaining collection as a new version; reports the kept documents."""
+    return edits.delete_where_report(_new_version(spark, data_dir, edits.delete_where(_docs(spark, data_dir))))
 
 
 def publish_articles(spark: SparkSession, data_dir: str) -> DataFrame:
