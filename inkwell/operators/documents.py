@@ -476,7 +476,8 @@ FROM article_docs WHERE author.email IS NOT NULL GROUP BY 1"""
 
 LINK_COMMENT_IDS_SQL = """WITH c AS (SELECT article_title, list_sort(list_distinct(list(id))) AS ids FROM doc_comments
            WHERE article_title IS NOT NULL GROUP BY 1)
-SELECT d.id, coalesce(c.ids, d.commentIds) AS comment_ids FROM article_docs d LEFT JOIN c ON c.article_title = d.title"""
+SELECT d.id, coalesce(c.ids, d.commentIds) AS comment_ids
+FROM article_docs d LEFT JOIN c ON c.article_title = d.title"""
 
 BACKFILL_COMMENT_METRICS_SQL = f"""WITH d AS (SELECT id, CAST(coalesce(len(comments), 0) AS BIGINT) AS n,
                   coalesce(metrics.likes, 0) AS l, metrics.views AS v FROM article_docs)
@@ -534,8 +535,9 @@ SELECT id, title, c.comment_id, c.user_name, c.content, c.created_at, c.likes, c
 FROM f WHERE c IS NOT NULL"""
 
 AUTHOR_LOOKUP_SQL = f"""WITH p AS (
-  SELECT {_NAME} AS author_name, {_pct_sql('coalesce(sum(metrics.likes), 0)', 'coalesce(sum(metrics.views), 0)', 2, 'half_up')}
-         AS rate FROM article_docs GROUP BY 1),
+  SELECT {_NAME} AS author_name,
+         {_pct_sql('coalesce(sum(metrics.likes), 0)', 'coalesce(sum(metrics.views), 0)', 2, 'half_up')} AS rate
+  FROM article_docs GROUP BY 1),
 g AS (SELECT author.email AS author_email, min({_NAME}) AS author_name, count(*) AS articles,
              coalesce(sum(metrics.views), 0) AS total_views, count(DISTINCT category) AS categories_count
       FROM article_docs WHERE {_ACTIVE} GROUP BY 1)

@@ -308,7 +308,8 @@ def resolve_changes(changes: DataFrame, docs: DataFrame, flagged: DataFrame | No
     setters = setters.select("doc_id", *[
         c for leaf, _, dtype in leaves for c in (
             F.col(_col_name(leaf)[3:])["seq"].alias(f"_useq{_col_name(leaf)}"),
-            F.try_variant_get(F.col(_col_name(leaf)[3:])["val"], "$", dtype.simpleString()).alias(f"_u{_col_name(leaf)}"))])
+            F.try_variant_get(F.col(_col_name(leaf)[3:])["val"], "$", dtype.simpleString())
+            .alias(f"_u{_col_name(leaf)}"))])
     state = state.join(setters, "doc_id", "left")
     values = {}
     for leaf, path, dtype in leaves:
@@ -415,11 +416,13 @@ SELECT id,
        CASE WHEN hit THEN TIMESTAMPTZ '2025-01-01 00:00:00+00' ELSE updatedAt END AS updated_at
 FROM d"""
 
-DELETE_WHERE_SQL = """SELECT id, metrics.views AS views, metadata.isActive AS is_active, status.is_archived AS is_archived
+DELETE_WHERE_SQL = """SELECT id, metrics.views AS views, metadata.isActive AS is_active,
+       status.is_archived AS is_archived
 FROM article_docs
 WHERE NOT coalesce(NOT metadata.isActive OR status.is_archived OR metrics.views < 100, false)"""
 
-APPEND_TO_ARRAY_SQL = """WITH d AS (SELECT *, coalesce(category = 'sports' AND metadata.isBreaking, false) AS hit FROM article_docs)
+APPEND_TO_ARRAY_SQL = """WITH d AS (
+  SELECT *, coalesce(category = 'sports' AND metadata.isBreaking, false) AS hit FROM article_docs)
 SELECT id,
        CASE WHEN hit THEN list_append(coalesce(metadata.tags, []::VARCHAR[]), 'victory') ELSE metadata.tags END AS tags,
        CASE WHEN hit THEN list_append(coalesce(media.gallery, []::VARCHAR[]), 'https://media.example/g/victory.jpg')

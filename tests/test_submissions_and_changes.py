@@ -116,7 +116,8 @@ def test_upsert_submissions_matches_brute_force(spark, store):
             if key not in latest or (s["received_at"], s["submission_id"]) > latest[key]:
                 latest[key] = (s["received_at"], s["submission_id"])
     want = {k: (v[1], "updated" if k in stored else "inserted", stored.get(k, 0)) for k, v in latest.items()}
-    got = {r.title_key: (r.submission_id, r.outcome, r.matched) for r in jobs.upsert_submissions(spark, store).collect()}
+    got = {r.title_key: (r.submission_id, r.outcome, r.matched)
+           for r in jobs.upsert_submissions(spark, store).collect()}
     assert got == want
 
 
