@@ -3,8 +3,8 @@
 ``runs``: ``test_name, table_type ('normal' | 'partitioned'), query_condition,
 execution_time_ms, rows_returned``. ``log``: ``optimization_name, step_name,
 status ('started' | 'completed' | 'failed'), execution_time_ms,
-records_affected, created_at``. The correlated subqueries of the original
-reports become joins with the per-test baseline.
+records_affected, created_at``. A comparison with "the normal run of the same
+test" is a join with the per-test baseline, not a correlated subquery.
 """
 
 from __future__ import annotations

@@ -64,7 +64,7 @@ def dead_letter_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Contract check of every distinct message (a batch report over the landed log)."""
+    """Schema check of every distinct message (a batch report over the landed log)."""
     return ev.validate(ev.distinct_messages(ev.read_event_log(spark, data_dir)))
 
 
