@@ -28,8 +28,21 @@ WATERMARK = "2 minutes"
 
 def run_stream(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
                output_mode: str = "append") -> None:
-    """Run ``stream`` through ``handler`` until the available input is consumed."""
-    query = (stream.writeStream.outputMode(output_mode).foreachBatch(handler)
+    """Run ``stream`` through ``handler`` until the available input is consumed.
+
+    Each micro-batch is cached once, so a handler that writes several sinks
+    does not recompute the batch's stateful plan, and empty batches (the ones
+    Spark runs only to advance the watermark) write nothing.
+    """
+    def guarded(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.persist()
+        try:
+            if not rows.isEmpty():
+                handler(rows, batch_id)
+        finally:
+            rows.unpersist()
+
+    query = (stream.writeStream.outputMode(output_mode).foreachBatch(guarded)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
 
@@ -43,11 +56,9 @@ def decode_stream(spark: SparkSession, source: str, out: str, files_per_batch: i
     """Decode the log into ``out/events`` and divert bad messages to ``out/dead_letters``."""
     decoded, dead = BatchFolderSink(spark, f"{out}/events"), BatchFolderSink(spark, f"{out}/dead_letters")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        classified = batch.persist()
+    def handle(classified: DataFrame, batch_id: int) -> None:
         decoded.write(ev.decode(classified), batch_id)
         dead.write(ev.dead_letters(classified), batch_id)
-        classified.unpersist()
 
     run_stream(ev.classify(_source(spark, source, files_per_batch)), handle, f"{out}/checkpoint")
     return decoded, dead
@@ -73,12 +84,10 @@ def enrich_stream(spark: SparkSession, source: str, out: str, files_per_batch: i
     """Enrich view messages into ``out/enriched`` and publish them keyed by article to ``out/topic``."""
     enriched, topic = BatchFolderSink(spark, f"{out}/enriched"), BatchFolderSink(spark, f"{out}/topic")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.persist()
+    def handle(rows: DataFrame, batch_id: int) -> None:
         enriched.write(rows, batch_id)
         topic.write(rows.select(F.col("article_key").alias("key"),
                                 F.to_json(F.struct(*rows.columns)).alias("value")), batch_id)
-        rows.unpersist()
 
     views = ev.enrich(ev.topic_objects(_source(spark, source, files_per_batch), ev.VIEWS_TOPIC))
     run_stream(views, handle, f"{out}/checkpoint")
@@ -194,8 +203,7 @@ def counter_stream(spark: SparkSession, source: str, out: str, files_per_batch:
     dead = BatchFolderSink(spark, f"{out}/dead_letters")
     boards = BatchFolderSink(spark, f"{out}/leaderboard")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        classified = batch.persist()
+    def handle(classified: DataFrame, batch_id: int) -> None:
         dead.write(ev.dead_letters(classified), batch_id)
         counted = (ev.decode(classified)
                    .where(F.col("article_id").isNotNull() & (F.col("article_id") != 0)
@@ -205,7 +213,6 @@ def counter_stream(spark: SparkSession, source: str, out: str, files_per_batch:
                         F.count_if(F.col("event_type") == "ArticleLiked").alias("like_count")))
         table.add(counted, batch_id)
         boards.write(leaderboard(table.read(), leaderboard_k), batch_id)
-        classified.unpersist()
 
     run_stream(ev.classify(_source(spark, source, files_per_batch)), handle, f"{out}/checkpoint")
     return table, boards
