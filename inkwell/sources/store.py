@@ -2,7 +2,7 @@
 
 Parquet has no MERGE and a path cannot be overwritten while it is read, so a
 table is a folder of immutable versions plus a small log table. Writing puts
-the new rows into a fresh ``v-<n>`` folder and then appends one row
+the new rows into a fresh ``v-<version>`` folder and then appends one row
 ``(version, batch_id, written_at)`` to ``_log``; readers take the latest
 logged version. A crash between the two steps leaves an unlogged folder that
 nobody reads. The log also records batch ids, so a replayed batch is seen
@@ -11,6 +11,7 @@ and skipped (exactly-once edits from streams).
 
 from __future__ import annotations
 
+import time
 from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,6 +31,7 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._last_written: int | None = None
 
     def _log(self) -> DataFrame | None:
         try:
@@ -62,8 +64,13 @@ class VersionedTable:
         return reader.parquet(f"{self.root}/v-{version}")
 
     def write(self, df: DataFrame, batch_id: str | None = None, partition_by: list[str] | None = None) -> int:
-        """Write ``df`` as the next version and log it; returns the version number."""
-        version = (self.current_version() or 0) + 1
+        """Write ``df`` as the next version and log it; returns the version number.
+
+        Versions are microsecond timestamps: increasing for a writer, and
+        picked without reading the log first.
+        """
+        version = max(time.time_ns() // 1000, (self._last_written or 0) + 1)
+        self._last_written = version
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
