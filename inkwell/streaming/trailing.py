@@ -50,64 +50,76 @@ def trailing_counts(views: DataFrame, span_micros: int = SPAN_MICROS) -> DataFra
 
 
 # --------------------------------------------------------------------------
-# Streaming form: per category, buffered until the watermark passes.
+# Streaming form: keyed by (category, minute), emitted as the watermark passes.
 STREAM_OUTPUT = "kafka_partition int, kafka_offset bigint, category_id int, event_time timestamp, trailing_count bigint"
-STREAM_STATE = "times array<bigint>, pending array<struct<p:int, o:bigint, t:bigint>>"
+STREAM_STATE = "times array<bigint>, pp array<int>, po array<bigint>, pt array<bigint>"
 
 
 def _emit_ready(key, batches, state):
-    """Stateful step per category: buffer messages, emit those the watermark has passed.
+    """Stateful step per (category, minute): count and emit the minute's messages the watermark has passed.
 
-    A message at ``t`` is emitted once the watermark is past ``t``: every
-    message of its trailing window that is not behind the watermark has
-    arrived by then, so the count can only fall short by late messages. Event
-    times older than the oldest pending window are evicted.
+    The key's state holds the event times of its own minute and of the
+    minute before (sent here as context), and the minute's messages still
+    waiting. A message at ``t`` is emitted once the watermark is past ``t``:
+    every message of its window that is not behind the watermark has arrived.
+    The state is dropped once the watermark passes the end of the minute.
     """
-    import bisect
-
+    import numpy as np
     import pandas as pd
 
-    (category,) = key
+    category, minute = int(key[0]), int(key[1])
     if state.exists:
-        times_state, pending_state = state.get
-        times = list(times_state)
-        pending = [(int(r["p"]), int(r["o"]), int(r["t"])) for r in pending_state]
+        times_s, pp_s, po_s, pt_s = state.get
+        times = np.asarray(times_s, dtype=np.int64)
+        pp, po, pt = (np.asarray(pp_s, dtype=np.int32), np.asarray(po_s, dtype=np.int64),
+                      np.asarray(pt_s, dtype=np.int64))
     else:
-        times, pending = [], []
+        times = np.empty(0, dtype=np.int64)
+        pp, po, pt = np.empty(0, dtype=np.int32), np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64)
     if not state.hasTimedOut:
         for pdf in batches:
-            for p, o, t in zip(pdf["kafka_partition"], pdf["kafka_offset"], pdf["_t"]):
-                pending.append((int(p), int(o), int(t)))
-                bisect.insort(times, int(t))
+            times = np.concatenate([times, pdf["_t"].to_numpy(dtype=np.int64)])
+            own = pdf[pdf["_target"]]
+            pp = np.concatenate([pp, own["kafka_partition"].to_numpy(dtype=np.int32)])
+            po = np.concatenate([po, own["kafka_offset"].to_numpy(dtype=np.int64)])
+            pt = np.concatenate([pt, own["_t"].to_numpy(dtype=np.int64)])
+        times.sort()
     watermark_us = state.getCurrentWatermarkMs() * 1000
-    ready = [x for x in pending if x[2] <= watermark_us]
-    waiting = [x for x in pending if x[2] > watermark_us]
-    rows = []
-    for p, o, t in ready:
-        count = bisect.bisect_right(times, t) - bisect.bisect_right(times, t - SPAN_MICROS)
-        rows.append((p, o, category, pd.Timestamp(t, unit="us", tz="UTC"), count))
-    horizon = min([x[2] for x in waiting], default=watermark_us) - SPAN_MICROS
-    times = times[bisect.bisect_right(times, horizon):]
-    if waiting or times:
-        state.update((times, [{"p": p, "o": o, "t": t} for p, o, t in waiting]))
-        if waiting:
-            state.setTimeoutTimestamp(max(min(x[2] for x in waiting) // 1000 + 1, state.getCurrentWatermarkMs() + 1))
-    else:
+    ready = pt <= watermark_us
+    if ready.any():
+        t = pt[ready]
+        counts = np.searchsorted(times, t, "right") - np.searchsorted(times, t - SPAN_MICROS, "right")
+        yield pd.DataFrame({"kafka_partition": pp[ready], "kafka_offset": po[ready],
+                            "category_id": np.full(len(t), category, dtype=np.int32),
+                            "event_time": pd.to_datetime(t, unit="us", utc=True), "trailing_count": counts})
+    pp, po, pt = pp[~ready], po[~ready], pt[~ready]
+    minute_end = (minute + 1) * SPAN_MICROS
+    if len(pt) == 0 and watermark_us >= minute_end:
         state.remove()
-    if rows:
-        yield pd.DataFrame(rows, columns=["kafka_partition", "kafka_offset", "category_id", "event_time",
-                                          "trailing_count"])
+        return
+    state.update((times.tolist(), pp.tolist(), po.tolist(), pt.tolist()))
+    wake = int(pt.min()) if len(pt) else minute_end
+    state.setTimeoutTimestamp(max(wake // 1000 + 1, state.getCurrentWatermarkMs() + 1))
 
 
 def trailing_counts_stream(views: DataFrame) -> DataFrame:
     """Streaming trailing counts: ``views`` as for ``trailing_counts``, emitted as the watermark passes.
 
     ``views`` must carry its event-time watermark (``withWatermark`` on
-    ``event_time``). State is one small sorted list of recent event times per
-    category plus the messages still waiting, in the checkpointed state store.
+    ``event_time``). Each message goes to its own (category, minute) key as
+    a target and to the next minute's key as context, because its window
+    reaches at most into that minute; no key outlives its minute by more than
+    the watermark delay, and a hot category spreads over its minutes.
     """
     from pyspark.sql.streaming.state import GroupStateTimeout
 
-    timed = views.withColumn("_t", F.unix_micros("event_time"))
-    return timed.groupBy("category_id").applyInPandasWithState(
+    timed = views.withColumns({"_t": F.unix_micros("event_time"),
+                               "_minute": F.floor(F.unix_micros("event_time") / SPAN_MICROS)})
+    routed = timed.withColumn("_route", F.explode(F.array(
+        F.struct(F.col("_minute").alias("minute"), F.lit(True).alias("target")),
+        F.struct((F.col("_minute") + 1).alias("minute"), F.lit(False).alias("target")))))
+    # event_time stays in the projection: it carries the watermark.
+    keyed = routed.select("category_id", F.col("_route.minute").alias("minute"), "kafka_partition",
+                          "kafka_offset", "event_time", "_t", F.col("_route.target").alias("_target"))
+    return keyed.groupBy("category_id", "minute").applyInPandasWithState(
         _emit_ready, STREAM_OUTPUT, STREAM_STATE, "append", GroupStateTimeout.EventTimeTimeout)
