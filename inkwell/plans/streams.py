@@ -185,7 +185,9 @@ def tumbling_stream(spark: SparkSession, source: str, out: str, files_per_batch:
 
 
 def tumbling_category_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tumbling_stream(spark, ev.table_glob(data_dir), new_run_dir(spark, "tumbling_category_views")).read()
+    windows = tumbling_stream(spark, ev.table_glob(data_dir), new_run_dir(spark, "tumbling_category_views")).read()
+    return windows.select("category_id", "category_name", "window_start", "window_end", "window_count",
+                          "window_type")
 
 
 def trailing_category_views(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -199,14 +199,21 @@ def test_counter_stream_restart_and_replay_count_once(spark, small_dir):
     single = {r.article_id: (r.view_count, r.like_count)
               for r in jobs.article_event_counters(spark, small_dir).collect()}
     assert streamed == single
-    # A rerun with nothing new changes nothing, and a replayed batch id is skipped.
+    # A rerun with nothing new changes nothing.
     table, _ = jobs.counter_stream(spark, landed, out, files_per_batch=1)
     assert {r.article_id: (r.view_count, r.like_count) for r in table.read().collect()} == single
-    delta = spark.createDataFrame([(1, 5, 5)], "article_id bigint, view_count bigint, like_count bigint")
-    assert table.add(delta, 0) is False
     assert isinstance(table, KeyedCounterTable)
 
 
+def test_replayed_batch_replaces_itself(spark, tmp_path):
+    table = KeyedCounterTable(spark, str(tmp_path / "counters"), ["article_id"], ["view_count", "like_count"])
+    delta = spark.createDataFrame([(1, 5, 5), (2, 1, 0)], "article_id bigint, view_count bigint, like_count bigint")
+    table.add(delta, 0)
+    table.add(delta, 0)
+    table.add(delta.where("article_id = 1"), 1)
+    assert {r.article_id: (r.view_count, r.like_count) for r in table.read().collect()} == {1: (10, 10), 2: (1, 0)}
+
+
 def test_trailing_stream_emits_exact_counts_once_the_watermark_passes(spark, small_dir):
     work = tempfile.mkdtemp(prefix="inkwell-test-")
     landed = f"{work}/landed"
