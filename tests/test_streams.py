@@ -228,3 +228,19 @@ def test_trailing_stream_emits_exact_counts_once_the_watermark_passes(spark, sma
     assert all(streamed[k] <= exact[k] for k in streamed)
     late = [k for k in streamed if streamed[k] != exact[k]]
     assert len(late) <= len(streamed) // 50
+
+
+def test_notifications_match_brute_force(spark, store):
+    want = {}
+    for k, r in _messages(store).items():
+        if brute_error(r["msg_value"]):
+            continue
+        v = _load(r["msg_value"])
+        if v["eventType"] != "ArticlePublished":
+            continue
+        title = _get(v, "payload.title")
+        source = _get(v, "payload.sourceName")
+        want[k] = (title if isinstance(title, str) else "Unknown", source if isinstance(source, str) else "Unknown")
+    got = {(r.topic, r.kafka_partition, r.kafka_offset): (r.title, r.source_name)
+           for r in jobs.publish_notifications(spark, store).collect()}
+    assert got == want

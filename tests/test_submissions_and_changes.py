@@ -189,3 +189,63 @@ def test_apply_doc_changes_matches_sequential_application(spark, store):
     got = {r.doc_id: (r.exists, r.title, r.category, r.views, r.likes, r.is_active, r.applied)
            for r in jobs.apply_doc_changes(spark, store).collect()}
     assert got == want
+
+
+def test_refreshed_scores_equal_full_recomputation_for_touched_authors(spark, store):
+    from pyspark.sql import functions as F
+
+    from inkwell.functions import docs as d
+    from inkwell.operators import edits, marts
+    from inkwell.sources.tables import load_documents, read_table
+
+    docs = load_documents(spark, store)
+    changes = read_table(spark, store, "doc_changes")
+    after = edits.collection_after_changes(changes, docs)
+    touched_ids = {r.doc_id for r in changes.select("doc_id").distinct().collect()}
+    authors = set()
+    for frame in (docs, after):
+        for r in frame.where(F.col("id").isin(*touched_ids)).select(
+                F.col("author.email").alias("e"), d.author_name().alias("n")).collect():
+            authors.add((r.e, r.n))
+    full = {(r.author_email, r.author_name): r for r in marts.author_scores(after).collect()}
+    want = {k: tuple(v) for k, v in full.items() if k in authors}
+    got = {(r.author_email, r.author_name): tuple(r) for r in jobs.refresh_author_scores_on_change(spark, store).collect()}
+    assert got == want
+
+
+def test_publish_articles_adds_up(spark, mid_dir):
+    outcomes = jobs.insert_unique_articles(spark, mid_dir)
+    inserted = outcomes.where("outcome = 'inserted'").count()
+    report = jobs.publish_articles(spark, mid_dir).collect()
+    assert sum(r.new_articles for r in report) == inserted
+    assert all(r.total_articles >= r.new_articles and r.total_views >= r.new_views for r in report)
+
+
+def test_ingest_author_and_date(spark, store):
+    from datetime import datetime, timezone
+
+    subs = {r["submission_id"]: _load(r["body"]) for r in _rows(store, "article_submissions")}
+    for r in jobs.ingest_documents(spark, store).collect():
+        v = subs[r.submission_id]
+        a = v.get("author")
+        if isinstance(a, str):
+            want = a
+        elif isinstance(a, dict) and isinstance(a.get("name"), str):
+            want = a["name"]
+        elif isinstance(a, dict) and isinstance(a.get("firstName"), str) and isinstance(a.get("lastName"), str):
+            want = a["firstName"] + " " + a["lastName"]
+        else:
+            want = None
+        assert r.author_name == want
+        meta = v.get("metadata") if isinstance(v.get("metadata"), dict) else {}
+        text = meta.get("publishDate") if meta.get("publishDate") is not None else v.get("publishDate")
+        if isinstance(text, str):
+            try:
+                parsed = datetime.fromisoformat(text.replace("Z", "+00:00"))
+                parsed = parsed if parsed.tzinfo else parsed.replace(tzinfo=timezone.utc)
+            except ValueError:
+                parsed = None
+        else:
+            parsed = None
+        got = r.publish_date.replace(tzinfo=timezone.utc) if r.publish_date else None
+        assert got == parsed, (r.submission_id, text)
