@@ -209,7 +209,8 @@ def test_refreshed_scores_equal_full_recomputation_for_touched_authors(spark, st
             authors.add((r.e, r.n))
     full = {(r.author_email, r.author_name): r for r in marts.author_scores(after).collect()}
     want = {k: tuple(v) for k, v in full.items() if k in authors}
-    got = {(r.author_email, r.author_name): tuple(r) for r in jobs.refresh_author_scores_on_change(spark, store).collect()}
+    got = {(r.author_email, r.author_name): tuple(r)
+           for r in jobs.refresh_author_scores_on_change(spark, store).collect()}
     assert got == want
 
 
