@@ -3,9 +3,8 @@
 * ``top_k`` plans as ``TakeOrderedAndProject``: every task keeps its own k
   best rows and only ``k * tasks`` rows meet in the final merge, so the
   numbering window afterwards runs over k rows, never the whole table.
-* ``dense_rank_desc`` ranks an integer column over the whole table without a
-  single-partition window: values are cut into fixed-width ranges, each range
-  is ranked on its own and shifted by the distinct values above it.
+* ``number_rows`` numbers a whole ordered result without a single-partition
+  window (range-partitioned sort plus per-partition offsets).
 * ``with_dimension`` joins a fixed-size dimension table (categories, sources,
   tags: tens of rows at any scale) by broadcast, so the fact side is never
   shuffled for a name lookup.
@@ -30,28 +29,12 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int | None, rank_col: str =
     return numbered.select(rank_col, *[c for c in df.columns if c != rank_col])
 
 
-# Width of the value ranges ranked independently; a range holds at most this
-# many distinct integers, which bounds the work of any one window task.
+# Width of the value ranges ranked independently (see ``windows.ranks_desc``);
+# a range holds at most this many distinct integers, which bounds the work of
+# any one window task.
 RANK_RANGE_WIDTH = 1 << 16
 
 
-def dense_rank_desc(df: DataFrame, value: str, out: str) -> DataFrame:
-    """Add ``out``: dense rank of integer column ``value``, highest first (nulls last)."""
-    distinct = df.select(value).where(F.col(value).isNotNull()).distinct()
-    bucketed = distinct.withColumn("_bucket", F.floor(F.col(value) / RANK_RANGE_WIDTH))
-    in_bucket = bucketed.withColumn(
-        "_local", F.dense_rank().over(Window.partitionBy("_bucket").orderBy(F.col(value).desc())))
-    per_bucket = bucketed.groupBy("_bucket").agg(F.count("*").alias("_n"))
-    # Distinct values in strictly higher ranges; at most 2^32 / width rows here.
-    above = per_bucket.withColumn(
-        "_above",
-        F.coalesce(F.sum("_n").over(Window.orderBy(F.col("_bucket").desc())
-                                    .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    ranks = (in_bucket.join(above.select("_bucket", "_above"), "_bucket")
-             .select(value, (F.col("_above") + F.col("_local")).cast("int").alias(out)))
-    return df.join(ranks, value, "left")
-
-
 def with_dimension(fact: DataFrame, dim: DataFrame, fact_key: str, columns: dict[str, str],
                    how: str = "inner", dim_key: str = "id") -> DataFrame:
     """Look up ``columns`` ({dim column: output name}) of a fixed-size dimension table."""

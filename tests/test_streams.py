@@ -212,6 +212,11 @@ def test_replayed_batch_replaces_itself(spark, tmp_path):
     table.add(delta, 0)
     table.add(delta.where("article_id = 1"), 1)
     assert {r.article_id: (r.view_count, r.like_count) for r in table.read().collect()} == {1: (10, 10), 2: (1, 0)}
+    # Compaction folds batches 0 and 1 into a snapshot; later batches add on top of it.
+    assert table.compact() == 1
+    table.add(delta.where("article_id = 2"), 2)
+    table.add(delta.where("article_id = 2"), 2)
+    assert {r.article_id: (r.view_count, r.like_count) for r in table.read().collect()} == {1: (10, 10), 2: (2, 0)}
 
 
 def test_trailing_stream_emits_exact_counts_once_the_watermark_passes(spark, small_dir):
