@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from inkwell.functions.docs import ensure_struct
 from inkwell.operators import dedup, documents, marts, search
 from inkwell.plans.warehouse import stage, table
-from inkwell.sources.store import merge_mart, overwrite_mart
+from inkwell.sources.store import merge_mart
 from inkwell.sources.tables import load_documents, read_table
 
 
@@ -100,9 +100,7 @@ def author_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
 # collections written back ---------------------------------------------------
 def _replace(spark: SparkSession, data_dir: str, name: str, rows: DataFrame) -> DataFrame:
     """Replace the stored table ``name`` with ``rows`` (written once) and read it back."""
-    target = table(spark, data_dir, name)
-    overwrite_mart(target, rows)
-    return target.read()
+    return table(spark, data_dir, name).write_and_read(rows)
 
 def author_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the authors statistics collection."""
@@ -121,9 +119,7 @@ def link_author_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _write_docs_version(spark: SparkSession, data_dir: str, edited: DataFrame) -> DataFrame:
     """Write ``edited`` once as the next collection version and read that version back."""
-    docs = table(spark, data_dir, "article_docs")
-    docs.write(edited)
-    return docs.read()
+    return table(spark, data_dir, "article_docs").write_and_read(edited)
 
 
 def link_comment_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,15 +183,13 @@ def daily_stats_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refreshes the daily stats mart, then reads it with the default filters."""
-    daily_stats_mart(spark, data_dir)
-    return marts.read_daily_stats(table(spark, data_dir, "daily_stats").read())
+    return marts.read_daily_stats(daily_stats_mart(spark, data_dir))
 
 
 # search and dedup -------------------------------------------------------------
 def build_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """(Re)builds and writes the postings table."""
-    overwrite_mart(table(spark, data_dir, "postings"), search.build_postings(_docs(spark, data_dir)))
-    return table(spark, data_dir, "postings").read()
+    return table(spark, data_dir, "postings").write_and_read(search.build_postings(_docs(spark, data_dir)))
 
 
 def _postings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,9 +28,7 @@ def _subs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _new_version(spark: SparkSession, data_dir: str, edited: DataFrame) -> DataFrame:
     """Write ``edited`` once as the next collection version and read that version back."""
-    docs = table(spark, data_dir, "article_docs")
-    docs.write(edited)
-    return docs.read()
+    return table(spark, data_dir, "article_docs").write_and_read(edited)
 
 
 # ingest -----------------------------------------------------------------------

@@ -6,16 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from inkwell.operators import graph
 from inkwell.plans.warehouse import table
-from inkwell.sources.store import overwrite_mart
 from inkwell.sources.tables import load_tables
 
 
 def _store_graph(spark: SparkSession, data_dir: str, m) -> graph.PropertyGraph:
     g = graph.build_graph(m)
-    overwrite_mart(table(spark, data_dir, "graph_vertices"), g.vertices)
-    overwrite_mart(table(spark, data_dir, "graph_edges"), g.edges)
-    return graph.PropertyGraph(table(spark, data_dir, "graph_vertices").read(),
-                               table(spark, data_dir, "graph_edges").read())
+    return graph.PropertyGraph(table(spark, data_dir, "graph_vertices").write_and_read(g.vertices),
+                               table(spark, data_dir, "graph_edges").write_and_read(g.edges))
 
 
 def _mg(spark: SparkSession, data_dir: str):

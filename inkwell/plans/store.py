@@ -18,9 +18,8 @@ CORE_TABLES = ("articles", "categories", "sources", "authors")
 def load_news_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reads the four core tables with declared schemas, applies the store defaults, writes them typed."""
     m = load_tables(spark, data_dir)
-    for name in CORE_TABLES:
-        table(spark, data_dir, f"store_{name}").write(getattr(m, name))
-    return table(spark, data_dir, "store_articles").read()
+    written = {name: table(spark, data_dir, f"store_{name}").write_and_read(getattr(m, name)) for name in CORE_TABLES}
+    return written["articles"]
 
 
 def write_month_partitions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,6 +63,15 @@ class VersionedTable:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(f"{self.root}/v-{version}")
 
+    def read_version(self, version: int, schema: T.StructType | None = None) -> DataFrame:
+        """One given version (for a writer that must read back exactly what it wrote)."""
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(f"{self.root}/v-{version}")
+
+    def write_and_read(self, df: DataFrame, batch_id: str | None = None) -> DataFrame:
+        """Write ``df`` as the next version and read that version back."""
+        return self.read_version(self.write(df, batch_id=batch_id))
+
     def write(self, df: DataFrame, batch_id: str | None = None, partition_by: list[str] | None = None) -> int:
         """Write ``df`` as the next version and log it; returns the version number.
 
