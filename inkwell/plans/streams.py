@@ -54,13 +54,15 @@ def _source(spark: SparkSession, source: str, files_per_batch: int | None) -> Da
 # decode + dead letters ---------------------------------------------------------
 def decode_stream(spark: SparkSession, source: str, out: str, files_per_batch: int | None = None) -> tuple:
     """Decode the log into ``out/events`` and divert bad messages to ``out/dead_letters``."""
-    decoded, dead = BatchFolderSink(spark, f"{out}/events"), BatchFolderSink(spark, f"{out}/dead_letters")
+    stream = ev.classify(_source(spark, source, files_per_batch))
+    decoded = BatchFolderSink(spark, f"{out}/events", ev.decode(stream).schema)
+    dead = BatchFolderSink(spark, f"{out}/dead_letters", ev.dead_letters(stream).schema)
 
     def handle(classified: DataFrame, batch_id: int) -> None:
         decoded.write(ev.decode(classified), batch_id)
         dead.write(ev.dead_letters(classified), batch_id)
 
-    run_stream(ev.classify(_source(spark, source, files_per_batch)), handle, f"{out}/checkpoint")
+    run_stream(stream, handle, f"{out}/checkpoint")
     return decoded, dead
 
 
@@ -82,14 +84,15 @@ def validate_events(spark: SparkSession, data_dir: str) -> DataFrame:
 # enrichment ------------------------------------------------------------------------
 def enrich_stream(spark: SparkSession, source: str, out: str, files_per_batch: int | None = None) -> BatchFolderSink:
     """Enrich view messages into ``out/enriched`` and publish them keyed by article to ``out/topic``."""
-    enriched, topic = BatchFolderSink(spark, f"{out}/enriched"), BatchFolderSink(spark, f"{out}/topic")
+    views = ev.enrich(ev.topic_objects(_source(spark, source, files_per_batch), ev.VIEWS_TOPIC))
+    enriched = BatchFolderSink(spark, f"{out}/enriched", views.schema)
+    topic = BatchFolderSink(spark, f"{out}/topic")
 
     def handle(rows: DataFrame, batch_id: int) -> None:
         enriched.write(rows, batch_id)
         topic.write(rows.select(F.col("article_key").alias("key"),
                                 F.to_json(F.struct(*rows.columns)).alias("value")), batch_id)
 
-    views = ev.enrich(ev.topic_objects(_source(spark, source, files_per_batch), ev.VIEWS_TOPIC))
     run_stream(views, handle, f"{out}/checkpoint")
     return enriched
 
@@ -107,10 +110,11 @@ def running_count_stream(spark: SparkSession, source: str, out: str, topic: str,
     The counts live in the checkpointed state store (update mode), so a
     restart continues from the committed totals.
     """
-    emitted = BatchFolderSink(spark, f"{out}/totals")
     counts = (ev.topic_objects(_source(spark, source, files_per_batch), topic)
               .select(ev.article_key().alias("article_key"))
               .groupBy("article_key").agg(F.count("*").alias(total)))
+    emitted = BatchFolderSink(spark, f"{out}/totals", counts.withColumns(
+        {"updatedAt": F.current_timestamp(), "emitted_batch": F.lit(0)}).schema)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         emitted.write(batch.withColumns({"updatedAt": F.current_timestamp(), "emitted_batch": F.lit(batch_id)}),
@@ -165,7 +169,9 @@ def upsert_article_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def tumbling_stream(spark: SparkSession, source: str, out: str, files_per_batch: int | None = None,
                     watermark: str = WATERMARK) -> KeyedLatestTable:
     """One-minute event-time windows per category with a watermark; totals upserted per batch."""
-    windows = KeyedLatestTable(spark, f"{out}/category_windows", ["category_id", "window_start"])
+    windows = KeyedLatestTable(spark, f"{out}/category_windows", ["category_id", "window_start"],
+                               "category_id int, category_name string, window_start timestamp, "
+                               "window_end timestamp, window_count bigint, window_type string")
     raw = ev.stream_event_log(spark, source, files_per_batch)
     # One watermark, on event time: copies of a message share it, so it also bounds the dedup state.
     views = (ev.view_times(ev.topic_objects(raw, ev.VIEWS_TOPIC), keep_kafka_key=True)
@@ -201,9 +207,10 @@ def trailing_category_views(spark: SparkSession, data_dir: str) -> DataFrame:
 def counter_stream(spark: SparkSession, source: str, out: str, files_per_batch: int | None = None,
                    leaderboard_k: int = 10) -> tuple[KeyedCounterTable, BatchFolderSink]:
     """Views and likes per article merged additively, once per batch; a leaderboard per batch."""
-    table = KeyedCounterTable(spark, f"{out}/article_stats", ["article_id"], ["view_count", "like_count"])
+    table = KeyedCounterTable(spark, f"{out}/article_stats", ["article_id"], ["view_count", "like_count"],
+                              "article_id bigint, view_count bigint, like_count bigint")
     dead = BatchFolderSink(spark, f"{out}/dead_letters")
-    boards = BatchFolderSink(spark, f"{out}/leaderboard")
+    boards = BatchFolderSink(spark, f"{out}/leaderboard", "rank int, article_id bigint, view_count bigint")
 
     def handle(classified: DataFrame, batch_id: int) -> None:
         dead.write(ev.dead_letters(classified), batch_id)
@@ -254,9 +261,9 @@ def notifications(decoded_rows: DataFrame) -> DataFrame:
 
 def publish_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_run_dir(spark, "publish_notifications")
-    sink = BatchFolderSink(spark, f"{out}/notifications")
-    run_stream(notifications(ev.classify(_source(spark, ev.table_glob(data_dir), None))),
-               lambda batch, batch_id: sink.write(batch, batch_id), f"{out}/checkpoint")
+    stream = notifications(ev.classify(_source(spark, ev.table_glob(data_dir), None)))
+    sink = BatchFolderSink(spark, f"{out}/notifications", stream.schema)
+    run_stream(stream, lambda batch, batch_id: sink.write(batch, batch_id), f"{out}/checkpoint")
     return sink.read().drop("batch")
 
 
@@ -264,9 +271,10 @@ def publish_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
 def trailing_stream(spark: SparkSession, source: str, out: str, files_per_batch: int | None = None,
                     watermark: str = WATERMARK) -> BatchFolderSink:
     """The trailing counts as a stream: one result per message once the watermark passes it."""
+    from inkwell.streaming.trailing import STREAM_OUTPUT as STREAM_OUTPUT_SCHEMA
     from inkwell.streaming.trailing import trailing_counts_stream
 
-    sink = BatchFolderSink(spark, f"{out}/trailing")
+    sink = BatchFolderSink(spark, f"{out}/trailing", STREAM_OUTPUT_SCHEMA)
     raw = ev.stream_event_log(spark, source, files_per_batch)
     views = (ev.view_times(ev.topic_objects(raw, ev.VIEWS_TOPIC), keep_kafka_key=True)
              .withWatermark("event_time", watermark)

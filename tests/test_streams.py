@@ -249,3 +249,13 @@ def test_notifications_match_brute_force(spark, store):
     got = {(r.topic, r.kafka_partition, r.kafka_offset): (r.title, r.source_name)
            for r in jobs.publish_notifications(spark, store).collect()}
     assert got == want
+
+
+def test_streams_over_an_empty_log_give_empty_results(spark, small_dir, tmp_path):
+    landed = str(tmp_path / "landed")
+    spark.read.parquet(f"{small_dir}/event_log.parquet").limit(0).write.parquet(landed)
+    decoded, dead = jobs.decode_stream(spark, landed, str(tmp_path / "decode"))
+    assert decoded.read().count() == 0 and dead.read().count() == 0
+    table, boards = jobs.counter_stream(spark, landed, str(tmp_path / "counters"))
+    assert table.read().count() == 0 and boards.read().count() == 0
+    assert jobs.tumbling_stream(spark, landed, str(tmp_path / "windows")).read().count() == 0
