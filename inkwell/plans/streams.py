@@ -27,13 +27,18 @@ WATERMARK = "2 minutes"
 
 
 def run_stream(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
-               output_mode: str = "append") -> None:
+               output_mode: str = "append", state_partitions: int | None = None) -> None:
     """Run ``stream`` through ``handler`` until the available input is consumed.
 
     Each micro-batch is cached once, so a handler that writes several sinks
     does not recompute the batch's stateful plan, and empty batches (the ones
-    Spark runs only to advance the watermark) write nothing.
+    Spark runs only to advance the watermark) write nothing. A new checkpoint
+    gets ``state_partitions`` state-store partitions (default: one per
+    available core); a restart keeps the number its checkpoint recorded.
     """
+    spark = stream.sparkSession
+    wanted = state_partitions or spark.sparkContext.defaultParallelism
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
     def guarded(batch: DataFrame, batch_id: int) -> None:
         rows = batch.persist()
         try:
@@ -42,9 +47,13 @@ def run_stream(stream: DataFrame, handler: Callable[[DataFrame, int], None], che
         finally:
             rows.unpersist()
 
-    query = (stream.writeStream.outputMode(output_mode).foreachBatch(guarded)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    query.awaitTermination()
+    spark.conf.set("spark.sql.shuffle.partitions", str(wanted))
+    try:
+        query = (stream.writeStream.outputMode(output_mode).foreachBatch(guarded)
+                 .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+        query.awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
 def _source(spark: SparkSession, source: str, files_per_batch: int | None) -> DataFrame:
