@@ -286,17 +286,17 @@ def resolve_changes(changes: DataFrame, docs: DataFrame, flagged: DataFrame | No
     flagged = applied_changes(changes, docs) if flagged is None else flagged
     flagged = flagged.withColumn("_v", F.try_parse_json("document"))
     eff = flagged.where("applied")
-    is_base = F.col("op").isin(*_BASE_OPS)
-    per_doc = eff.groupBy("doc_id").agg(
-        F.count("*").alias("applied"),
-        F.max(F.when(is_base, F.col("seq"))).alias("_base_seq"),
-        F.max_by(F.col("document"), F.when(is_base, F.col("seq"))).alias("_base_doc"))
-    ends = (flagged.where(F.col("op").isin(*_EXISTENCE_OPS)).groupBy("doc_id")
-            .agg(F.max_by(_state_after(F.col("op")), "seq").alias("_end")))
+    # One aggregation per document: applied count, the base change, and the final existence state.
+    base_seq = F.when(F.col("applied") & F.col("op").isin(*_BASE_OPS), F.col("seq"))
+    sets_existence = F.when(F.col("op").isin(*_EXISTENCE_OPS), F.col("seq"))
+    per_doc = flagged.groupBy("doc_id").agg(
+        F.count_if("applied").alias("applied"),
+        F.max(base_seq).alias("_base_seq"),
+        F.max_by(F.col("document"), base_seq).alias("_base_doc"),
+        F.max_by(_state_after(F.col("op")), sets_existence).alias("_end"))
     stored = docs.select(F.col("id").alias("doc_id"), F.lit(True).alias("_stored"),
                          *[F.col(leaf).alias(f"_s{_col_name(leaf)}") for leaf, _, _ in leaves])
-    state = (flagged.select("doc_id").distinct().join(per_doc, "doc_id", "left").join(ends, "doc_id", "left")
-             .join(stored, "doc_id", "left"))
+    state = per_doc.join(stored, "doc_id", "left")
     base_v = F.try_parse_json("_base_doc")
     later = (eff.join(per_doc.select("doc_id", "_base_seq"), "doc_id")
              .where((F.col("op") == "update") & (F.col("seq") > F.coalesce("_base_seq", F.lit(-1)))))
