@@ -46,3 +46,16 @@ def test_graph_build_is_idempotent_and_counts_add_up(spark, odd_dir):
     stats = {(r.kind, r.label): r["count"] for r in jobs.graph_stats(spark, odd_dir).collect()}
     assert stats[("edge", "all")] == edges.count()
     assert stats[("node", "all")] == sum(v for (k, lab), v in stats.items() if k == "node" and lab != "all")
+
+
+def test_graph_and_relational_answers_agree(spark, mid_dir):
+    from inkwell.plans import relational
+
+    graph_counts = {r.author_id: r.articles_count for r in jobs.author_output(spark, mid_dir).collect()}
+    table_counts = {r.author_id: r.articles_count for r in relational.author_article_counts(spark, mid_dir).collect()}
+    for author, n in graph_counts.items():
+        if author in table_counts:
+            assert table_counts[author] == n
+    per_category = {r.target: r.articles for r in jobs.degree_by_target(spark, mid_dir).collect()
+                    if r.rel == "IN_CATEGORY"}
+    assert jobs.neighbors(spark, mid_dir).count() == per_category.get("technology", 0)

@@ -259,3 +259,16 @@ def test_streams_over_an_empty_log_give_empty_results(spark, small_dir, tmp_path
     table, boards = jobs.counter_stream(spark, landed, str(tmp_path / "counters"))
     assert table.read().count() == 0 and boards.read().count() == 0
     assert jobs.tumbling_stream(spark, landed, str(tmp_path / "windows")).read().count() == 0
+
+
+def test_multi_batch_decode_equals_single_pass(spark, small_dir):
+    work = tempfile.mkdtemp(prefix="inkwell-test-")
+    landed = f"{work}/landed"
+    for part in _land_in_order(spark, small_dir, landed, 4):
+        part.coalesce(1).write.mode("append").parquet(landed)
+    decoded, dead = jobs.decode_stream(spark, landed, f"{work}/run", files_per_batch=1)
+    keys = ["topic", "kafka_partition", "kafka_offset"]
+    streamed = {tuple(r) for r in decoded.read().select(*keys).collect()}
+    single = {tuple(r) for r in jobs.decode_events(spark, small_dir).select(*keys).collect()}
+    assert streamed == single
+    assert decoded.read().select("batch").distinct().count() > 1
