@@ -45,3 +45,16 @@ def test_second_extract_from_next_mark_returns_nothing_already_returned(spark, m
     assert not ({r.id for r in first} & {r.id for r in second})
     jobs.incremental_extract(spark, mid_dir)
     assert jobs.stored_mark(spark, mid_dir) == mark
+
+
+def test_count_in_range_prunes_month_partitions(spark, mid_dir, tmp_path):
+    from inkwell.operators.reports import count_in_range
+
+    path = str(tmp_path / "by_month")
+    articles = load_tables(spark, mid_dir).articles
+    partitions.write_month_partitions(articles, path)
+    stored = partitions.read_month_partitions(spark, path)
+    pruned = count_in_range(stored)
+    assert pruned.first().articles == count_in_range(articles).first().articles
+    plan = pruned._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(publish_month" in plan
