@@ -3,15 +3,11 @@
 For a message at event time ``t`` the count is the number of messages of its
 category with time in ``(t - 60 s, t]``. A window partitioned by category
 would put a whole category (up to a third of all views) in one task, so time
-is cut into 60-second buckets ``b``: the trailing window of ``t`` spans only
-buckets ``b`` and ``b - 1``, and
-
-    count(t) = C_b(t) + N_{b-1} - C_{b-1}(t - 60 s)
-
-where ``C_b(x)`` counts messages of bucket ``b`` up to ``x`` and ``N_b`` is
-the bucket's size. ``C_{b-1}(t - 60 s)`` is read by a probe row placed at
-``t - 60 s`` in bucket ``b - 1``. Every window runs inside one
-(category, bucket): one minute of one category.
+is cut into 60-second buckets: the trailing window of a message in minute
+``b`` reaches only into minute ``b - 1``. Each message is therefore sent to
+its own (category, minute) as a target and to the next minute as context,
+and one range window per (category, minute) counts targets and context
+together. Every window task holds at most two minutes of one category.
 """
 
 from __future__ import annotations
@@ -24,29 +20,17 @@ SPAN_MICROS = 60_000_000
 
 def trailing_counts(views: DataFrame, span_micros: int = SPAN_MICROS) -> DataFrame:
     """``views(kafka_partition, kafka_offset, category_id, event_time)`` with ``trailing_count``."""
-    timed = views.withColumn("_t", F.unix_micros("event_time"))
-    per_time = (timed.groupBy("category_id", "_t").agg(F.count("*").alias("_n"))
-                .withColumn("_b", F.floor(F.col("_t") / span_micros)))
-    probes = per_time.select("category_id", (F.col("_t") - span_micros).alias("_t"), F.lit(0).cast("bigint")
-                             .alias("_n"), (F.col("_b") - 1).alias("_b"), F.lit(1).alias("_probe"),
-                             F.col("_t").alias("_origin"))
-    rows = per_time.select("category_id", "_t", "_n", "_b", F.lit(0).alias("_probe"),
-                           F.col("_t").alias("_origin"))
-    # Real rows sort before a probe at the same instant, so C(x) includes time x itself.
-    upto = Window.partitionBy("category_id", "_b").orderBy("_t", "_probe").rowsBetween(
-        Window.unboundedPreceding, 0)
-    cumulative = rows.unionByName(probes).withColumn("_c", F.sum("_n").over(upto))
-    here = cumulative.where(F.col("_probe") == 0).select("category_id", "_t", "_b", F.col("_c").alias("_here"))
-    before = cumulative.where(F.col("_probe") == 1).select("category_id", F.col("_origin").alias("_t"),
-                                                           F.col("_c").alias("_before"))
-    sizes = per_time.groupBy("category_id", "_b").agg(F.sum("_n").alias("_size")) \
-                    .select("category_id", (F.col("_b") + 1).alias("_b"), "_size")
-    counts = (here.join(before, ["category_id", "_t"]).join(sizes, ["category_id", "_b"], "left")
-              .select("category_id", "_t",
-                      (F.col("_here") + F.coalesce("_size", F.lit(0)) - F.col("_before")).alias("trailing_count")))
-    return timed.join(counts, ["category_id", "_t"]).select(
-        "kafka_partition", "kafka_offset", "category_id", "event_time",
-        F.col("trailing_count").cast("bigint"))
+    timed = views.withColumns({"_t": F.unix_micros("event_time"),
+                               "_minute": F.floor(F.unix_micros("event_time") / span_micros)})
+    routed = timed.withColumn("_route", F.explode(F.array(
+        F.struct(F.col("_minute").alias("minute"), F.lit(True).alias("target")),
+        F.struct((F.col("_minute") + 1).alias("minute"), F.lit(False).alias("target")))))
+    # (t - span, t] on integer micros; equal times are peers of the range frame and count together.
+    window = (Window.partitionBy("category_id", F.col("_route.minute")).orderBy("_t")
+              .rangeBetween(-(span_micros - 1), 0))
+    counted = routed.withColumn("trailing_count", F.count("*").over(window))
+    return counted.where(F.col("_route.target")).select(
+        "kafka_partition", "kafka_offset", "category_id", "event_time", F.col("trailing_count").cast("bigint"))
 
 
 # --------------------------------------------------------------------------
