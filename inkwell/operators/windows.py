@@ -30,25 +30,28 @@ from inkwell.sources.tables import NewsModel
 DEFAULT_AS_OF = "2025-01-01"
 
 
-def ranks_desc(df: DataFrame, value: str, partition: Sequence[str], rank_out: str | None = None,
-               dense_out: str | None = None) -> DataFrame:
-    """Add competition and/or dense ranks of integer ``value``, highest first, per ``partition``.
+def value_counts(df: DataFrame, value: str, partition: Sequence[str]) -> DataFrame:
+    """Rows per distinct (partition, value) of an integer column: the input of the rank helpers."""
+    return df.where(F.col(value).isNotNull()).groupBy(*partition, value).agg(F.count("*").alias("_n"))
+
 
-    Only one row per distinct (partition, value) is ranked; each window runs
-    over one value range of width ``RANK_RANGE_WIDTH`` (bounded size), and a
-    second window over the ranges of a partition (at most 2^32 / width rows)
-    supplies the offsets.
+def ranks_from_counts(counts: DataFrame, value: str, partition: Sequence[str], rank_out: str | None = None,
+                      dense_out: str | None = None) -> DataFrame:
+    """``(partition, value, ranks)`` from ``value_counts``: competition and/or dense rank, highest first.
+
+    Each window runs over one value range of width ``RANK_RANGE_WIDTH``
+    (bounded size); a second window over the ranges of a partition (at most
+    2^32 / width rows) supplies the offsets.
     """
     part = list(partition)
-    counts = (df.where(F.col(value).isNotNull()).groupBy(*part, value).agg(F.count("*").alias("_n"))
-              .withColumn("_bucket", F.floor(F.col(value) / RANK_RANGE_WIDTH)))
+    bucketed = counts.withColumn("_bucket", F.floor(F.col(value) / RANK_RANGE_WIDTH))
     in_range = Window.partitionBy(*part, "_bucket").orderBy(F.col(value).desc())
-    local = counts.withColumns({
+    local = bucketed.withColumns({
         "_dense_local": F.dense_rank().over(in_range),
         "_rows_before": F.coalesce(F.sum("_n").over(in_range.rowsBetween(Window.unboundedPreceding, -1)),
                                    F.lit(0)),
     })
-    per_range = counts.groupBy(*part, "_bucket").agg(F.count("*").alias("_d"), F.sum("_n").alias("_r"))
+    per_range = bucketed.groupBy(*part, "_bucket").agg(F.count("*").alias("_d"), F.sum("_n").alias("_r"))
     higher = Window.partitionBy(*part).orderBy(F.col("_bucket").desc()).rowsBetween(
         Window.unboundedPreceding, -1)
     offsets = per_range.select(*part, "_bucket",
@@ -60,7 +63,19 @@ def ranks_desc(df: DataFrame, value: str, partition: Sequence[str], rank_out: st
         cols.append((F.col("_r_above") + F.col("_rows_before") + 1).cast("int").alias(rank_out))
     if dense_out:
         cols.append((F.col("_d_above") + F.col("_dense_local")).cast("int").alias(dense_out))
-    return df.join(ranked.select(*cols), [*part, value], "left")
+    return ranked.select(*cols)
+
+
+def ranks_desc(df: DataFrame, value: str, partition: Sequence[str], rank_out: str | None = None,
+               dense_out: str | None = None) -> DataFrame:
+    """Add competition and/or dense ranks of integer ``value``, highest first, per ``partition``.
+
+    Only one row per distinct (partition, value) is ranked (see
+    ``ranks_from_counts``), then the ranks are joined back.
+    """
+    part = list(partition)
+    ranks = ranks_from_counts(value_counts(df, value, part), value, part, rank_out, dense_out)
+    return df.join(ranks, [*part, value], "left")
 
 
 # --------------------------------------------------------------------------
@@ -69,8 +84,12 @@ def rank_in_category(m: NewsModel, k: int | None = None) -> DataFrame:
     active = with_dimension(m.articles.where(F.col("is_active")), m.categories, "category_id",
                             {"name": "category"})
     base = active.select("id", "title", "category_id", "category", "views_count")
-    ranked = ranks_desc(base, "views_count", ["category_id"], rank_out="rank_in_category")
-    ranked = ranks_desc(ranked, "views_count", [], dense_out="global_rank")
+    # One count per (category, views) feeds both ranks; the global counts are its sums.
+    counts = value_counts(base, "views_count", ["category_id"])
+    in_category = ranks_from_counts(counts, "views_count", ["category_id"], rank_out="rank_in_category")
+    overall = ranks_from_counts(counts.groupBy("views_count").agg(F.sum("_n").alias("_n")), "views_count", [],
+                                dense_out="global_rank")
+    ranked = base.join(in_category, ["category_id", "views_count"], "left").join(overall, "views_count", "left")
     out = ranked.select("id", "title", "category", "views_count", "rank_in_category", "global_rank")
     if k is not None:
         out = out.orderBy("category", "rank_in_category", "id").limit(k)
