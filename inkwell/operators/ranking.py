@@ -5,9 +5,11 @@
   numbering window afterwards runs over k rows, never the whole table.
 * ``number_rows`` numbers a whole ordered result without a single-partition
   window (range-partitioned sort plus per-partition offsets).
-* ``with_dimension`` joins a fixed-size dimension table (categories, sources,
-  tags: tens of rows at any scale) by broadcast, so the fact side is never
-  shuffled for a name lookup.
+* ``with_dimension`` looks names up in a dimension table (categories,
+  sources, tags: tens of rows at any scale). The join carries no hint:
+  Spark broadcasts the dimension when its estimated size is under
+  ``spark.sql.autoBroadcastJoinThreshold``, adaptive execution re-checks
+  with the real size, and a larger table falls back to a sort-merge join.
 """
 
 from __future__ import annotations
@@ -37,10 +39,10 @@ RANK_RANGE_WIDTH = 1 << 16
 
 def with_dimension(fact: DataFrame, dim: DataFrame, fact_key: str, columns: dict[str, str],
                    how: str = "inner", dim_key: str = "id") -> DataFrame:
-    """Look up ``columns`` ({dim column: output name}) of a fixed-size dimension table."""
+    """Look up ``columns`` ({dim column: output name}) of a dimension table (broadcast when small)."""
     picked = dim.select(F.col(dim_key).alias(f"_{fact_key}_dim"),
                         *[F.col(src).alias(dst) for src, dst in columns.items()])
-    joined = fact.join(F.broadcast(picked), F.col(fact_key) == F.col(f"_{fact_key}_dim"), how)
+    joined = fact.join(picked, F.col(fact_key) == F.col(f"_{fact_key}_dim"), how)
     return joined.drop(f"_{fact_key}_dim")
 
 
