@@ -96,7 +96,7 @@ FROM authors WHERE country = 'US' AND rating > 8.0"""
 def neighbors(m: NewsModel, g: PropertyGraph, category: str = "technology") -> DataFrame:
     """Articles one IN_CATEGORY hop from the category named ``category``."""
     cat = m.categories.where(F.col("name") == category).select(F.col("id").alias("dst_key"))
-    hop = _rel(g, "IN_CATEGORY").join(F.broadcast(cat), "dst_key")
+    hop = _rel(g, "IN_CATEGORY").join(cat, "dst_key")
     return hop.join(m.articles.select(F.col("id").alias("src_key"), "title", "views_count", "likes_count"),
                     "src_key").select(F.col("src_key").alias("article_id"), "title",
                                       F.col("views_count").alias("views"), F.col("likes_count").alias("likes"))
@@ -232,7 +232,7 @@ def degree_by_target(m: NewsModel, g: PropertyGraph) -> DataFrame:
     for rel, dim in (("IN_CATEGORY", m.categories), ("PUBLISHED_IN", m.sources)):
         counted = (_rel(g, rel).join(views, "src_key").groupBy("dst_key")
                    .agg(F.count("*").alias("articles"), F.sum("views_count").cast("bigint").alias("total_views")))
-        named = counted.join(F.broadcast(dim.select(F.col("id").alias("dst_key"), F.col("name").alias("target"))),
+        named = counted.join(dim.select(F.col("id").alias("dst_key"), F.col("name").alias("target")),
                              "dst_key")
         parts.append(named.select(F.lit(rel).alias("rel"), F.col("dst_key").alias("target_id"), "target",
                                   "articles", "total_views"))
@@ -262,7 +262,7 @@ def source_author_rating(m: NewsModel, g: PropertyGraph, k: int = 5) -> DataFram
     """Top ``k`` sources by mean rating of the authors working for them (nulls first)."""
     works = _rel(g, "WORKS_FOR").join(m.authors.select(F.col("id").alias("src_key"), "rating"), "src_key")
     stats = works.groupBy("dst_key").agg(F.count("*").alias("authors"), F.avg("rating").alias("avg_rating"))
-    named = stats.join(F.broadcast(m.sources.select(F.col("id").alias("dst_key"), F.col("name").alias("source"))),
+    named = stats.join(m.sources.select(F.col("id").alias("dst_key"), F.col("name").alias("source")),
                        "dst_key").select(F.col("dst_key").alias("source_id"), "source", "authors", "avg_rating")
     return top_k(named, [F.col("avg_rating").desc_nulls_first(), F.col("source_id").asc()], k)
 
@@ -293,7 +293,7 @@ def popular_categories(m: NewsModel, g: PropertyGraph, min_avg: float = 20000) -
     stats = (_rel(g, "IN_CATEGORY").join(m.articles.select(F.col("id").alias("src_key"), "views_count"), "src_key")
              .groupBy("dst_key").agg(F.sum("views_count").alias("_v"), F.count("*").alias("_n")))
     hot = stats.where(F.col("_v") > F.lit(min_avg) * F.col("_n"))
-    named = hot.join(F.broadcast(m.categories.select(F.col("id").alias("dst_key"), F.col("name").alias("category"))),
+    named = hot.join(m.categories.select(F.col("id").alias("dst_key"), F.col("name").alias("category")),
                      "dst_key")
     return named.select("category", exact_mean(F.col("_v"), F.col("_n"), 0, HALF_UP).cast("bigint").alias("avg_views"))
 
@@ -320,7 +320,7 @@ def top_sources_by_chain(m: NewsModel, g: PropertyGraph, min_rating: float = 7.0
     authors = (chains.join(F.broadcast(best.select("source_id")), "source_id").groupBy("source_id")
                .agg(F.array_sort(F.collect_set("author")).alias("authors")))
     return (best.join(authors, "source_id")
-            .join(F.broadcast(m.sources.select(F.col("id").alias("source_id"), F.col("name").alias("source"))),
+            .join(m.sources.select(F.col("id").alias("source_id"), F.col("name").alias("source")),
                   "source_id")
             .select("rank", "source_id", "source", "articles", "avg_views", "authors"))
 
@@ -356,11 +356,11 @@ def article_neighborhood(m: NewsModel, g: PropertyGraph, k: int = 15) -> DataFra
     authors = m.authors.select(F.col("id").alias("_author"),
                                full_name(F.col("first_name"), F.col("last_name")).alias("author"))
     tags = (_rel(g, "HAS_TAG").join(F.broadcast(best.select(F.col("article_id").alias("src_key"))), "src_key")
-            .join(F.broadcast(m.tags.select(F.col("id").alias("dst_key"), "name")), "dst_key")
+            .join(m.tags.select(F.col("id").alias("dst_key"), "name"), "dst_key")
             .groupBy(F.col("src_key").alias("article_id")).agg(F.array_sort(F.collect_set("name")).alias("tags")))
-    out = (best.join(F.broadcast(m.categories.select(F.col("id").alias("_cat"), F.col("name").alias("category"))),
+    out = (best.join(m.categories.select(F.col("id").alias("_cat"), F.col("name").alias("category")),
                      "_cat")
-           .join(F.broadcast(m.sources.select(F.col("id").alias("_src"), F.col("name").alias("source"))), "_src")
+           .join(m.sources.select(F.col("id").alias("_src"), F.col("name").alias("source")), "_src")
            .join(wrote, "article_id", "left").join(authors, "_author", "left").join(tags, "article_id", "left"))
     return out.select("rank", "article_id", "title", "category", "source", "author", "publish_date",
                       F.coalesce("tags", F.array().cast("array<string>")).alias("tags"))

@@ -3,7 +3,8 @@
 The top-k is taken *before* anything expensive is attached: tag lists and
 comment statistics are built only for the k winning articles (a tiny
 semi-join), so the bridge and comment tables are never grouped in full just
-to decorate ten rows. Dimension names come from broadcast lookups.
+to decorate ten rows. Dimension names come from lookups that Spark
+broadcasts after checking the dimension's size.
 """
 
 from __future__ import annotations
@@ -131,7 +132,7 @@ ORDER BY a.publish_date DESC, a.id DESC LIMIT 10"""
 # --------------------------------------------------------------------------
 def articles_with_tags(m: NewsModel, k: int = 15) -> DataFrame:
     """The ``k`` newest tagged articles with category and their tag uses joined by ', '."""
-    resolving = m.article_tags.join(F.broadcast(m.tags.select(F.col("id").alias("tag_id"))), "tag_id")
+    resolving = m.article_tags.join(m.tags.select(F.col("id").alias("tag_id")), "tag_id")
     tagged = m.articles.join(resolving.select(F.col("news_id").alias("id")).distinct(), "id", "left_semi")
     named = with_dimension(tagged, m.categories, "category_id", {"name": "category"})
     winners = top_k(named.select("id", "title", "category", "publish_date"),

@@ -2,8 +2,8 @@
 
 Each rule yields its violating rows (tagged with the rule and the row as
 JSON), so the same pass feeds the quarantine table and the counts. Foreign
-keys are anti-joins; fixed-size dimensions are broadcast, growing tables
-are shuffled and left to adaptive execution (skewed keys are split).
+keys are anti-joins: Spark broadcasts the small referenced tables after
+checking their size and shuffles the rest, with adaptive skew splitting.
 """
 
 from __future__ import annotations
@@ -36,9 +36,8 @@ def _repeated(df: DataFrame, keys: list[str], beyond_first: bool) -> DataFrame:
     return dup.drop("_n")
 
 
-def _dangling(df: DataFrame, col: str, target: DataFrame, broadcast: bool) -> DataFrame:
+def _dangling(df: DataFrame, col: str, target: DataFrame) -> DataFrame:
     ids = target.select(F.col("id").alias(col)).distinct()
-    ids = F.broadcast(ids) if broadcast else ids
     return df.where(F.col(col).isNotNull()).join(ids, col, "left_anti")
 
 
@@ -48,13 +47,13 @@ def violations(m: NewsModel, raw_articles: DataFrame) -> DataFrame:
     parts = [
         _tag(_repeated(a, ["id"], beyond_first=False), RULES[0]),
         _tag(a.where(F.col("title").isNull()), RULES[1]),
-        _tag(_dangling(a, "category_id", m.categories, True), RULES[2]),
-        _tag(_dangling(a, "source_id", m.sources, True), RULES[3]),
-        _tag(_dangling(a, "author_id", m.authors, False), RULES[4]),
+        _tag(_dangling(a, "category_id", m.categories), RULES[2]),
+        _tag(_dangling(a, "source_id", m.sources), RULES[3]),
+        _tag(_dangling(a, "author_id", m.authors), RULES[4]),
         _tag(_repeated(m.authors.where(F.col("email").isNotNull()), ["email"], beyond_first=False), RULES[5]),
-        _tag(_dangling(m.comments, "news_id", a, False), RULES[6]),
-        _tag(_dangling(m.article_tags, "news_id", a, False), RULES[7]),
-        _tag(_dangling(m.article_tags, "tag_id", m.tags, True), RULES[8]),
+        _tag(_dangling(m.comments, "news_id", a), RULES[6]),
+        _tag(_dangling(m.article_tags, "news_id", a), RULES[7]),
+        _tag(_dangling(m.article_tags, "tag_id", m.tags), RULES[8]),
         _tag(_repeated(m.article_tags, ["news_id", "tag_id"], beyond_first=True), RULES[9]),
         _tag(a.where((F.col("views_count") < 0) | (F.col("likes_count") < 0) | (F.col("shares_count") < 0)),
              RULES[10]),

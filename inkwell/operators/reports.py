@@ -4,7 +4,8 @@ Each report takes the loaded model (``inkwell.sources.tables.NewsModel``) and
 returns a DataFrame. Facts are aggregated by their foreign key *before* the
 dimension lookup (partial + final hash aggregation, so even a key holding a
 third of the rows shuffles one partial row per task), then names are looked
-up from the fixed-size dimension tables by broadcast. Period filters are
+up in the small dimension tables, which Spark broadcasts after checking
+their size. Period filters are
 literal ranges on ``publish_date`` that reach the Parquet scan.
 
 Every report has a reference query beside it (``*_SQL``) over the raw stored
