@@ -155,8 +155,8 @@ def share_of_category(m: NewsModel) -> DataFrame:
     viewed = with_dimension(m.articles.where(F.col("views_count") > 0), m.categories, "category_id",
                             {"name": "category"})
     totals = viewed.groupBy("category_id").agg(F.sum("views_count").alias("_total"))
-    # One row per category: a broadcast side bounded by the categories table.
-    return viewed.join(F.broadcast(totals), "category_id").select(
+    # One row per category: adaptive execution broadcasts it once its real size is known.
+    return viewed.join(totals, "category_id").select(
         "id", "title", "category", "views_count",
         percent(F.col("views_count"), F.col("_total"), 2).alias("percent_of_category"))
 
