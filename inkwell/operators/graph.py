@@ -20,10 +20,8 @@ from inkwell.functions.text import full_name
 from inkwell.operators.ranking import top_k
 from inkwell.sources.tables import NewsModel
 
-LABELS = {"categories": "Category", "sources": "Source", "tags": "Tag", "authors": "Author",
-          "articles": "Article"}
+# Node id prefix of each label.
 PREFIX = {"Category": "category", "Source": "source", "Tag": "tag", "Author": "author", "Article": "article"}
-EDGE_TYPES = ("WORKS_FOR", "WROTE", "PUBLISHED_IN", "IN_CATEGORY", "HAS_TAG")
 
 
 @dataclass(frozen=True)
