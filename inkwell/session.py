@@ -72,7 +72,10 @@ def shared_dir(spark: SparkSession) -> str:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running inkwell jobs")
     local = tempfile.mkdtemp(prefix="inkwell-")
     spark.sparkContext.setCheckpointDir(local)
-    spark.conf.set("spark.checkpoint.dir", local)
+    try:
+        spark.conf.set("spark.checkpoint.dir", local)
+    except Exception:  # some sessions refuse runtime changes of core settings; the context has it
+        pass
     return local
 
 
