@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from inkwell.functions.docs import ensure_struct
 from inkwell.operators import dedup, documents, marts, search
-from inkwell.plans.warehouse import stage, table
+from inkwell.plans.warehouse import built_once, rebuild, stage, table
 from inkwell.sources.store import merge_mart
 from inkwell.sources.tables import load_documents, read_table
 
@@ -189,15 +189,12 @@ def read_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 # search and dedup -------------------------------------------------------------
 def build_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """(Re)builds and writes the postings table."""
-    return table(spark, data_dir, "postings").write_and_read(search.build_postings(_docs(spark, data_dir)))
+    return rebuild(spark, data_dir, "postings", lambda: search.build_postings(_docs(spark, data_dir)))
 
 
 def _postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored postings table, built on first use: searches read the index, not every text."""
-    stored = table(spark, data_dir, "postings")
-    if stored.current_version() is None:
-        return build_postings(spark, data_dir)
-    return stored.read()
+    """The postings table, built once per application: searches read the index, not every text."""
+    return built_once(spark, data_dir, "postings", lambda: search.build_postings(_docs(spark, data_dir)))
 
 
 def text_search(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,33 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from inkwell.operators import graph
-from inkwell.plans.warehouse import table
+from inkwell.plans.warehouse import built_once, rebuild
 from inkwell.sources.tables import load_tables
 
 
-def _store_graph(spark: SparkSession, data_dir: str, m) -> graph.PropertyGraph:
-    g = graph.build_graph(m)
-    return graph.PropertyGraph(table(spark, data_dir, "graph_vertices").write_and_read(g.vertices),
-                               table(spark, data_dir, "graph_edges").write_and_read(g.edges))
-
-
 def _mg(spark: SparkSession, data_dir: str):
-    """The model and its stored graph; the graph is built and stored on first use.
+    """The model and its graph, built and stored once per application and store.
 
     Traversals then read one compact edge table instead of re-deriving every
     edge type from the store for each hop.
     """
     m = load_tables(spark, data_dir)
-    edges, verts = table(spark, data_dir, "graph_edges"), table(spark, data_dir, "graph_vertices")
-    if edges.current_version() is None or verts.current_version() is None:
-        return m, _store_graph(spark, data_dir, m)
-    return m, graph.PropertyGraph(verts.read(), edges.read())
+    g = graph.build_graph(m)
+    return m, graph.PropertyGraph(built_once(spark, data_dir, "graph_vertices", lambda: g.vertices),
+                                  built_once(spark, data_dir, "graph_edges", lambda: g.edges))
 
 
 def build_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """(Re)builds the graph and writes the vertices and edges tables; returns the edges."""
-    g = _store_graph(spark, data_dir, load_tables(spark, data_dir))
-    return g.edges.select("src", "dst", "rel")
+    g = graph.build_graph(load_tables(spark, data_dir))
+    rebuild(spark, data_dir, "graph_vertices", lambda: g.vertices)
+    return rebuild(spark, data_dir, "graph_edges", lambda: g.edges).select("src", "dst", "rel")
 
 
 def filter_nodes(spark: SparkSession, data_dir: str) -> DataFrame:

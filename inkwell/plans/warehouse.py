@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,3 +37,28 @@ def stage(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
     path = new_run_dir(spark, job)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+# Derived tables built in this application: (application id, store, name) -> version.
+_BUILT: dict[tuple[str, str, str], int] = {}
+
+
+def built_once(spark: SparkSession, data_dir: str, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """A derived table (graph edges, search postings) built once per Spark application and store.
+
+    Later jobs of the same application read the stored version instead of
+    deriving it again; a new application builds it afresh, so a changed
+    store never meets a stale index.
+    """
+    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), name)
+    target = table(spark, data_dir, name)
+    if key not in _BUILT:
+        _BUILT[key] = target.write(build())
+    return target.read_version(_BUILT[key])
+
+
+def rebuild(spark: SparkSession, data_dir: str, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """Build the derived table now and make it the one later jobs of this application read."""
+    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), name)
+    _BUILT[key] = table(spark, data_dir, name).write(build())
+    return table(spark, data_dir, name).read_version(_BUILT[key])
