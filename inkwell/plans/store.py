@@ -32,8 +32,8 @@ def write_month_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts rule violations and writes the violating rows to a quarantine table."""
     m = load_tables(spark, data_dir)
-    found = stage(spark, quality.violations(m, read_table(spark, data_dir, "articles")), "constraint_violations")
-    table(spark, data_dir, "quarantine_constraints").write(found)
+    found = table(spark, data_dir, "quarantine_constraints").write_and_read(
+        quality.violations(m, read_table(spark, data_dir, "articles")))
     return quality.violation_counts(found, spark)
 
 
