@@ -151,28 +151,47 @@ JOIN authors a1 ON a1.id = x.author_id JOIN authors a2 ON a2.id = y.author_id JO
 ORDER BY 1, 3, 5 LIMIT 10"""
 
 
+def _set_pairs(candidates: DataFrame) -> DataFrame:
+    """``(s1, s2, common_tags)`` for candidate tag sets sharing at least one tag (a set with itself included)."""
+    set_tags = candidates.select("tagset", F.explode("tagset").alias("tag_id"))
+    return (set_tags.alias("x").join(set_tags.alias("y"), "tag_id")
+            .select(F.col("x.tagset").alias("s1"), F.col("y.tagset").alias("s2"))
+            .groupBy("s1", "s2").agg(F.count("*").alias("common_tags")))
+
+
 def common_neighbors(m: NewsModel, g: PropertyGraph, k: int = 10) -> DataFrame:
     """Top ``k`` ordered author pairs by the number of distinct tags they share.
 
-    Authors are first reduced to their tag sets: authors with the same set
-    share exactly that many tags with each other, and within a set only the
-    k + 1 smallest author ids can reach the top k under the (count, ids)
-    order. Pairs are then formed between distinct tag *sets* that share a
-    tag, never between all authors of a tag.
+    Authors are reduced to their tag sets: within a set only the k + 1
+    smallest author ids can reach the top k under the (count, ids) order.
+    Pairs of sets are then formed with exact threshold pruning: two sets
+    share at least L tags only if both have at least L, so L runs down the
+    distinct set sizes (at most one per tag) and only sets of size >= L are
+    paired; once k author pairs reach L, the top k all lie among them. In
+    typical data only the largest sets are ever paired.
     """
     at = _author_tags(g)
     sets = at.groupBy("author_id").agg(F.array_sort(F.collect_set("tag_id")).alias("tagset"))
     smallest = (sets.withColumn("_r", F.row_number().over(Window.partitionBy("tagset").orderBy("author_id")))
                 .where(F.col("_r") <= k + 1).drop("_r"))
-    distinct_sets = sets.select("tagset").distinct()
-    set_tags = distinct_sets.select("tagset", F.explode("tagset").alias("tag_id"))
-    set_pairs = (set_tags.alias("x").join(set_tags.alias("y"), "tag_id")
-                 .select(F.col("x.tagset").alias("s1"), F.col("y.tagset").alias("s2"))
-                 .groupBy("s1", "s2").agg(F.count("*").alias("common_tags")))
+    distinct_sets = sets.select("tagset").distinct().withColumn("_size", F.size("tagset"))
+    # One row per distinct set size: bounded by the number of tags.
+    sizes = sorted({r["_size"] for r in distinct_sets.select("_size").distinct().collect()}, reverse=True)
     a1 = smallest.select(F.col("tagset").alias("s1"), F.col("author_id").alias("author1_id"))
     a2 = smallest.select(F.col("tagset").alias("s2"), F.col("author_id").alias("author2_id"))
-    pairs = (set_pairs.join(a1, "s1").join(a2, "s2").where(F.col("author1_id") != F.col("author2_id"))
-             .select("author1_id", "author2_id", "common_tags"))
+
+    def author_pairs(candidates: DataFrame) -> DataFrame:
+        return (_set_pairs(candidates).join(a1, "s1").join(a2, "s2")
+                .where(F.col("author1_id") != F.col("author2_id"))
+                .select("author1_id", "author2_id", "common_tags"))
+
+    pairs = None
+    for level in sizes:
+        pairs = author_pairs(distinct_sets.where(F.col("_size") >= level))
+        if pairs.where(F.col("common_tags") >= level).limit(k).count() >= k:
+            break
+    if pairs is None:
+        pairs = author_pairs(distinct_sets.limit(0))
     names = m.authors.select(F.col("id").alias("_aid"), full_name(F.col("first_name"), F.col("last_name"))
                              .alias("_name"))
     best = top_k(pairs, [F.col("common_tags").desc(), F.col("author1_id").asc(), F.col("author2_id").asc()], k)

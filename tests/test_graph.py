@@ -59,3 +59,34 @@ def test_graph_and_relational_answers_agree(spark, mid_dir):
     per_category = {r.target: r.articles for r in jobs.degree_by_target(spark, mid_dir).collect()
                     if r.rel == "IN_CATEGORY"}
     assert jobs.neighbors(spark, mid_dir).count() == per_category.get("technology", 0)
+
+
+def test_common_neighbors_pruning_matches_brute_force(spark):
+    from itertools import permutations
+
+    from inkwell.operators.graph import PropertyGraph, common_neighbors
+    from inkwell.sources.tables import NewsModel
+
+    # Made-up authorship for the test: a few authors with large shared tag sets, many with small ones.
+    tag_sets = {1: {1, 2, 3, 4, 5}, 2: {1, 2, 3, 4, 5}, 3: {1, 2, 3, 4}, 4: {2, 3, 4, 5}}
+    tag_sets.update({a: {1, (a % 7) + 6} for a in range(5, 40)})
+    wrote, has_tag = [], []
+    for author, tags in tag_sets.items():
+        for tag in tags:
+            article = author * 100 + tag
+            wrote.append((author, article))
+            has_tag.append((article, tag))
+    edges = spark.createDataFrame(
+        [(f"author:{a}", f"article:{b}", "WROTE", a, b) for a, b in wrote]
+        + [(f"article:{a}", f"tag:{t}", "HAS_TAG", a, t) for a, t in has_tag],
+        "src string, dst string, rel string, src_key bigint, dst_key bigint")
+    authors = spark.createDataFrame([(a, f"first{a}", f"last{a}") for a in tag_sets],
+                                    "id bigint, first_name string, last_name string")
+    empty = spark.range(0)
+    m = NewsModel(articles=empty, categories=empty, sources=empty, authors=authors, tags=empty,
+                  article_tags=empty, comments=empty)
+    got = [(r.author1_id, r.author2_id, r.common_tags)
+           for r in common_neighbors(m, PropertyGraph(spark.range(0), edges), 10).orderBy("rank").collect()]
+    pairs = sorted(((-len(tag_sets[a] & tag_sets[b]), a, b) for a, b in permutations(tag_sets, 2)
+                    if tag_sets[a] & tag_sets[b]))[:10]
+    assert got == [(a, b, -c) for c, a, b in pairs]
