@@ -79,3 +79,39 @@ def test_duplicates_match_brute_force(spark, store):
     assert kept == {min(ids) for ids in groups.values()} | {d["id"] for d in docs if d["title"] is None}
     rate = jobs.duplication_rate(spark, store).first()
     assert (rate.total, rate.distinct_hashes) == (sum(map(len, groups.values())), len(groups))
+
+
+def test_tag_page_and_category_searches_match_brute_force(spark, store):
+    from decimal import ROUND_HALF_EVEN, Decimal
+
+    docs = {d["id"]: d for d in _docs(store)}
+    post = brute_postings(docs.values())
+    score = Counter()
+    for (t, i), w in post.items():
+        if t in ("rair", "kistgrio"):
+            score[i] += w
+    in_tags = {i: s for i, s in score.items()
+               if set((docs[i]["metadata"] or {}).get("tags") or []) & {"ai", "climate"}}
+    assert {r.id: r.score for r in jobs.search_in_tags(spark, store).collect()} == in_tags
+
+    def views(i):
+        return (docs[i]["metrics"] or {}).get("views")
+
+    active = [i for i in score if (docs[i]["metadata"] or {}).get("isActive") is True]
+    ordered = sorted(active, key=lambda i: (views(i) is None, -(views(i) or 0), i))
+    page = [(r.position, r.id, r.total, r.pages, r.snippet) for r in jobs.search_page(spark, store)
+            .orderBy("position").collect()]
+    want = [(n + 1, i, len(active), -(-len(active) // 10), None if docs[i]["content"] is None
+             else docs[i]["content"][:200]) for n, i in enumerate(ordered[:10])]
+    assert page == want
+
+    by_cat = defaultdict(list)
+    for i, s in score.items():
+        by_cat[docs[i]["category"]].append((s, i))
+    got = {r.category: (r.hits, r.avg_score, list(r.top_titles)) for r in jobs.search_by_category(spark, store)
+           .collect()}
+    for cat, hits in by_cat.items():
+        mean = (Decimal(sum(s for s, _ in hits)) / len(hits)).quantize(Decimal("0.001"), ROUND_HALF_EVEN)
+        top = [docs[i]["title"] for s, i in sorted(hits, key=lambda x: (-x[0], x[1]))[:3]]
+        assert got[cat] == (len(hits), float(mean), top)
+    assert set(got) == set(by_cat)
