@@ -272,3 +272,16 @@ def test_multi_batch_decode_equals_single_pass(spark, small_dir):
     single = {tuple(r) for r in jobs.decode_events(spark, small_dir).select(*keys).collect()}
     assert streamed == single
     assert decoded.read().select("batch").distinct().count() > 1
+
+
+def test_like_counts_and_upserted_stats(spark, store):
+    reactions = Counter()
+    for k, r in _messages(store).items():
+        v = _load(r["msg_value"])
+        if k[0] == ev.REACTIONS_TOPIC and isinstance(v, dict):
+            reactions[str(v["entityId"]) if v.get("entityId") is not None else "unknown"] += 1
+    assert {r.article_key: r.total_likes for r in jobs.running_like_counts(spark, store).collect()} == dict(reactions)
+    totals = {r.article_key: r.total_views for r in jobs.running_view_counts(spark, store).collect()}
+    stats = {r.article_id: r.view_count for r in jobs.upsert_article_stats(spark, store).collect()}
+    numeric = {int(k): v for k, v in totals.items() if k.lstrip("+-").isdigit()}
+    assert stats == numeric
