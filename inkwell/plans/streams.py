@@ -39,6 +39,7 @@ def run_stream(stream: DataFrame, handler: Callable[[DataFrame, int], None], che
     spark = stream.sparkSession
     wanted = state_partitions or spark.sparkContext.defaultParallelism
     previous = spark.conf.get("spark.sql.shuffle.partitions")
+
     def guarded(batch: DataFrame, batch_id: int) -> None:
         rows = batch.persist()
         try:
@@ -113,11 +114,13 @@ def enrich_view_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # running counts ------------------------------------------------------------------
 def running_count_stream(spark: SparkSession, source: str, out: str, topic: str, total: str,
-                         files_per_batch: int | None = None) -> BatchFolderSink:
+                         files_per_batch: int | None = None,
+                         also: Callable[[DataFrame, int], None] | None = None) -> BatchFolderSink:
     """Running message count per article key of ``topic``; each batch emits the changed totals.
 
     The counts live in the checkpointed state store (update mode), so a
-    restart continues from the committed totals.
+    restart continues from the committed totals. ``also`` receives each
+    batch's emitted totals too (an upsert sink, say).
     """
     counts = (ev.topic_objects(_source(spark, source, files_per_batch), topic)
               .select(ev.article_key().alias("article_key"))
@@ -128,6 +131,8 @@ def running_count_stream(spark: SparkSession, source: str, out: str, topic: str,
     def handle(batch: DataFrame, batch_id: int) -> None:
         emitted.write(batch.withColumns({"updatedAt": F.current_timestamp(), "emitted_batch": F.lit(batch_id)}),
                       batch_id)
+        if also is not None:
+            also(emitted.read().where(F.col("batch") == batch_id).drop("batch"), batch_id)
 
     run_stream(counts, handle, f"{out}/checkpoint", output_mode="update")
     return emitted
@@ -164,13 +169,18 @@ def upsert_totals(emitted: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def upsert_article_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upserts the running view totals into a keyed stats table; non-integer keys are quarantined."""
+    """Upserts each micro-batch's view totals into a keyed stats table; non-integer keys are quarantined."""
     out = new_run_dir(spark, "upsert_article_stats")
-    emitted = running_count_stream(spark, ev.table_glob(data_dir), out, ev.VIEWS_TOPIC, "total_views")
-    stats = KeyedLatestTable(spark, f"{out}/article_stats", ["article_id"])
-    good, bad = upsert_totals(emitted.read())
-    stats.upsert(good, 0)
-    BatchFolderSink(spark, f"{out}/quarantine").write(bad, 0)
+    stats = KeyedLatestTable(spark, f"{out}/article_stats", ["article_id"],
+                             "article_id bigint, view_count bigint, updated_at timestamp")
+    quarantine = BatchFolderSink(spark, f"{out}/quarantine")
+
+    def upsert(totals: DataFrame, batch_id: int) -> None:
+        good, bad = upsert_totals(totals)
+        stats.upsert(good, batch_id)
+        quarantine.write(bad, batch_id)
+
+    running_count_stream(spark, ev.table_glob(data_dir), out, ev.VIEWS_TOPIC, "total_views", also=upsert)
     return stats.read()
 
 
