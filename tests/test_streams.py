@@ -285,3 +285,14 @@ def test_like_counts_and_upserted_stats(spark, store):
     stats = {r.article_id: r.view_count for r in jobs.upsert_article_stats(spark, store).collect()}
     numeric = {int(k): v for k, v in totals.items() if k.lstrip("+-").isdigit()}
     assert stats == numeric
+
+
+def test_latest_table_keeps_the_last_batch_per_key(spark, tmp_path):
+    from inkwell.streaming.sinks import KeyedLatestTable
+
+    table = KeyedLatestTable(spark, str(tmp_path / "latest"), ["article_id"], "article_id bigint, view_count bigint")
+    rows = spark.createDataFrame([(1, 3), (2, 5)], "article_id bigint, view_count bigint")
+    table.upsert(rows, 0)
+    table.upsert(rows.where("article_id = 1").withColumn("view_count", rows.view_count + 10), 1)
+    table.upsert(rows.where("article_id = 1").withColumn("view_count", rows.view_count + 10), 1)
+    assert {r.article_id: r.view_count for r in table.read().collect()} == {1: 13, 2: 5}
