@@ -25,6 +25,23 @@ from inkwell.streaming.trailing import trailing_counts
 
 WATERMARK = "2 minutes"
 
+# Stream jobs already run in this application: (application id, store, job) -> their sinks.
+_RUNS: dict[tuple[str, str, str], object] = {}
+
+
+def _once(spark: SparkSession, data_dir: str, job: str, run: Callable[[str], object]):
+    """Run a stream job once per application and store; later calls reuse its sinks.
+
+    A job with several outputs (decoded events and dead letters, counters and
+    leaderboard) is one stream; each of its queries reads its own sink.
+    """
+    import os
+
+    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), job)
+    if key not in _RUNS:
+        _RUNS[key] = run(new_run_dir(spark, job))
+    return _RUNS[key]
+
 
 def run_stream(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
                output_mode: str = "append", state_partitions: int | None = None) -> None:
@@ -76,13 +93,17 @@ def decode_stream(spark: SparkSession, source: str, out: str, files_per_batch: i
     return decoded, dead
 
 
+def _decoded(spark: SparkSession, data_dir: str):
+    return _once(spark, data_dir, "decode_events", lambda out: decode_stream(spark, ev.table_glob(data_dir), out))
+
+
 def decode_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    decoded, _ = decode_stream(spark, ev.table_glob(data_dir), new_run_dir(spark, "decode_events"))
+    decoded, _ = _decoded(spark, data_dir)
     return decoded.read().drop("batch")
 
 
 def dead_letter_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, dead = decode_stream(spark, ev.table_glob(data_dir), new_run_dir(spark, "dead_letter_events"))
+    _, dead = _decoded(spark, data_dir)
     return dead.read().drop("batch")
 
 
@@ -143,9 +164,27 @@ def final_totals(emitted: DataFrame, total: str) -> DataFrame:
     return emitted.groupBy("article_key").agg(F.max_by(total, "emitted_batch").alias(total))
 
 
+def _view_totals(spark: SparkSession, data_dir: str):
+    """The view-count stream with its upsert sink: (emitted totals, stats table)."""
+    def run(out: str):
+        stats = KeyedLatestTable(spark, f"{out}/article_stats", ["article_id"],
+                                 "article_id bigint, view_count bigint, updated_at timestamp")
+        quarantine = BatchFolderSink(spark, f"{out}/quarantine")
+
+        def upsert(totals: DataFrame, batch_id: int) -> None:
+            good, bad = upsert_totals(totals)
+            stats.upsert(good, batch_id)
+            quarantine.write(bad, batch_id)
+
+        emitted = running_count_stream(spark, ev.table_glob(data_dir), out, ev.VIEWS_TOPIC, "total_views",
+                                       also=upsert)
+        return emitted, stats
+
+    return _once(spark, data_dir, "view_totals", run)
+
+
 def running_view_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    emitted = running_count_stream(spark, ev.table_glob(data_dir), new_run_dir(spark, "running_view_counts"),
-                                   ev.VIEWS_TOPIC, "total_views")
+    emitted, _ = _view_totals(spark, data_dir)
     return final_totals(emitted.read(), "total_views")
 
 
@@ -170,17 +209,7 @@ def upsert_totals(emitted: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def upsert_article_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upserts each micro-batch's view totals into a keyed stats table; non-integer keys are quarantined."""
-    out = new_run_dir(spark, "upsert_article_stats")
-    stats = KeyedLatestTable(spark, f"{out}/article_stats", ["article_id"],
-                             "article_id bigint, view_count bigint, updated_at timestamp")
-    quarantine = BatchFolderSink(spark, f"{out}/quarantine")
-
-    def upsert(totals: DataFrame, batch_id: int) -> None:
-        good, bad = upsert_totals(totals)
-        stats.upsert(good, batch_id)
-        quarantine.write(bad, batch_id)
-
-    running_count_stream(spark, ev.table_glob(data_dir), out, ev.VIEWS_TOPIC, "total_views", also=upsert)
+    _, stats = _view_totals(spark, data_dir)
     return stats.read()
 
 
@@ -252,13 +281,17 @@ def leaderboard(counts: DataFrame, k: int = 10) -> DataFrame:
     return top_k(viewed, [F.col("view_count").desc(), F.col("article_id").asc()], k)
 
 
+def _counters(spark: SparkSession, data_dir: str):
+    return _once(spark, data_dir, "article_counters", lambda out: counter_stream(spark, ev.table_glob(data_dir), out))
+
+
 def article_event_counters(spark: SparkSession, data_dir: str) -> DataFrame:
-    table, _ = counter_stream(spark, ev.table_glob(data_dir), new_run_dir(spark, "article_event_counters"))
+    table, _ = _counters(spark, data_dir)
     return table.read()
 
 
 def view_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, boards = counter_stream(spark, ev.table_glob(data_dir), new_run_dir(spark, "view_leaderboard"))
+    _, boards = _counters(spark, data_dir)
     latest = boards.read()
     last = latest.agg(F.max("batch")).scalar()
     return latest.where(F.col("batch") == last).drop("batch")
