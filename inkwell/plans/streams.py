@@ -253,8 +253,11 @@ def trailing_category_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # counters ----------------------------------------------------------------------------
 def counter_stream(spark: SparkSession, source: str, out: str, files_per_batch: int | None = None,
-                   leaderboard_k: int = 10) -> tuple[KeyedCounterTable, BatchFolderSink]:
-    """Views and likes per article merged additively, once per batch; a leaderboard per batch."""
+                   leaderboard_k: int = 10, compact_every: int = 100) -> tuple[KeyedCounterTable, BatchFolderSink]:
+    """Views and likes per article merged additively, once per batch; a leaderboard per batch.
+
+    Every ``compact_every`` batches the counter deltas are folded into a snapshot.
+    """
     table = KeyedCounterTable(spark, f"{out}/article_stats", ["article_id"], ["view_count", "like_count"],
                               "article_id bigint, view_count bigint, like_count bigint")
     dead = BatchFolderSink(spark, f"{out}/dead_letters")
@@ -269,6 +272,8 @@ def counter_stream(spark: SparkSession, source: str, out: str, files_per_batch:
                    .agg(F.count_if(F.col("event_type") == "ArticleViewed").alias("view_count"),
                         F.count_if(F.col("event_type") == "ArticleLiked").alias("like_count")))
         table.add(counted, batch_id)
+        if batch_id > 0 and batch_id % compact_every == 0:
+            table.compact()
         boards.write(leaderboard(table.read(), leaderboard_k), batch_id)
 
     run_stream(ev.classify(_source(spark, source, files_per_batch)), handle, f"{out}/checkpoint")

@@ -190,11 +190,11 @@ def test_counter_stream_restart_and_replay_count_once(spark, small_dir):
     out = f"{work}/run"
     for part in parts[:2]:
         part.coalesce(1).write.mode("append").parquet(landed)
-    jobs.counter_stream(spark, landed, out, files_per_batch=1)
-    # Restart on the same checkpoint after more messages have landed.
+    jobs.counter_stream(spark, landed, out, files_per_batch=1, compact_every=2)
+    # Restart on the same checkpoint after more messages have landed (compacting on the way).
     for part in parts[2:]:
         part.coalesce(1).write.mode("append").parquet(landed)
-    table, _ = jobs.counter_stream(spark, landed, out, files_per_batch=1)
+    table, _ = jobs.counter_stream(spark, landed, out, files_per_batch=1, compact_every=2)
     streamed = {r.article_id: (r.view_count, r.like_count) for r in table.read().collect()}
     single = {r.article_id: (r.view_count, r.like_count)
               for r in jobs.article_event_counters(spark, small_dir).collect()}
