@@ -23,7 +23,7 @@ from itertools import combinations, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from inkwell.llm.components import connected_components
@@ -195,3 +195,16 @@ def simhash_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     named = distinct.join(groups, "node", "left").select("fp", F.coalesce("component", "node").alias("component_id"))
     return prints.join(named, "fp", "left").select(
         F.col("id").alias(id_col), F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def keep_one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                           shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """The rows of ``docs`` without near-duplicates: of each group, the document with the smallest id stays, once.
+
+    Rows without an id can't be told apart and all stay. Columns don't change.
+    """
+    groups = simhash_groups(docs, id_col, text_col, shingle_words, max_bits)
+    first = groups.where(F.col(id_col) == F.col("component_id")).select(id_col).distinct()
+    place = F.row_number().over(Window.partitionBy(id_col).orderBy(id_col))
+    chosen = docs.join(first, id_col, "left_semi").select(*docs.columns, place.alias("_place")).where("_place = 1")
+    return chosen.select(*docs.columns).union(docs.where(F.col(id_col).isNull()))

@@ -14,6 +14,9 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 
 #: Bytes of text handled at once; it bounds a task's working arrays. A longer text is a slice of its own.
 SLICE_BYTES = 1 << 20
@@ -132,12 +135,40 @@ class Words:
 
 
 def map_text(column: str, step: Callable[[pa.RecordBatch], pa.RecordBatch | None],
-             limit: int = SLICE_BYTES) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """A ``mapInArrow`` function that applies ``step`` to runs of rows of bounded text size."""
+             limit: int = SLICE_BYTES, packed: bool = False) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A ``mapInArrow`` function that applies ``step`` to runs of rows of bounded text size.
+
+    With ``packed``, the column was compressed by ``pack_text``; ``step`` gets the texts.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (_unpacked(batches, column, limit) if packed else batches):
             for part in slices(batch, column, limit):
                 out = step(part)
                 if out is not None and out.num_rows:
                     yield out
     return run
+
+
+def _with_column(batch: pa.RecordBatch, column: str, values: pa.Array) -> pa.RecordBatch:
+    return batch.set_column(batch.schema.get_field_index(column), column, values)
+
+
+def pack_text(df: DataFrame, column: str = "text") -> DataFrame:
+    """Compress a text column, text by text, before a shuffle that has to carry it. Null texts stay null."""
+    schema = T.StructType([T.StructField(f.name, T.BinaryType()) if f.name == column else f for f in df.schema])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pack = zstandard.ZstdCompressor(level=3).compress
+        for batch in batches:
+            for part in slices(batch, column):
+                texts = part.column(column).cast(pa.binary()).to_pylist()
+                yield _with_column(part, column, pa.array([t if t is None else pack(t) for t in texts], pa.binary()))
+    return df.mapInArrow(run, schema)
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch], column: str, limit: int) -> Iterator[pa.RecordBatch]:
+    unpack = zstandard.ZstdDecompressor().decompress
+    for batch in batches:
+        for part in slices(batch, column, limit):
+            texts = part.column(column).to_pylist()
+            yield _with_column(part, column, pa.array([t if t is None else unpack(t) for t in texts], pa.binary()).cast(pa.string()))
