@@ -10,7 +10,8 @@ could match a block is found under the block's anchor.
 * Documents are parsed greedily: a block whose anchor occurs nowhere else ends
   a factor; blocks that occur again in full extend one. No words are compared.
 * Where an anchor has different blocks, one copy ends and another goes on. At
-  such factor boundaries every window is compared with the others there.
+  such factor boundaries every window is compared with the others there; one
+  copy of each block stands for all.
 
 A factor reaches ``window_words`` words or more by construction; every word
 that one of its windows covers is a duplicate. The result is exact (to 128-bit
@@ -25,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from inkwell.llm.textbytes import Rolling, Words, map_text, mix
+from inkwell.llm.textbytes import Rolling, Words, map_text, mix, pack_text
 from inkwell.session import shared_dir
 
 WINDOW_WORDS = 35
@@ -83,26 +84,26 @@ def _blocks(batch: pa.RecordBatch, size: int) -> pa.RecordBatch | None:
         | {k: pa.array(v) for k, v in columns.items()})
 
 
-def _spans(batch: pa.RecordBatch, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The listed runs of windows: document in the batch, first word in the batch, number of windows."""
+def _spans(batch: pa.RecordBatch, words: Words) -> tuple[np.ndarray, ...]:
+    """The listed runs of windows: document in the batch, first word in the batch, number of windows, other fields."""
     spans = batch.column("spans")
     doc = np.repeat(np.arange(len(spans)), np.diff(spans.offsets.to_numpy()) * np.asarray(spans.is_valid()))
     flat = spans.flatten()
-    start, count = (flat.field(i).to_numpy(zero_copy_only=False).astype(np.int64) for i in range(2))
-    return doc, words.first[doc] + start, count
+    start, *others = (flat.field(i).to_numpy(zero_copy_only=False).astype(np.int64) for i in range(flat.type.num_fields))
+    return doc, words.first[doc] + start, *others
 
 
 def _boundary_windows(batch: pa.RecordBatch, size: int) -> pa.RecordBatch:
     """Two hashes of every window in the listed runs."""
     words = Words(batch.column("text"))
-    doc, first, count = _spans(batch, words)
+    doc, first, count, known = _spans(batch, words)
     at = np.repeat(first - np.append(0, np.cumsum(count)[:-1]), count) + np.arange(count.sum())
     doc = np.repeat(doc, count)
     codes = words.hashes()
     one, two = Rolling(codes), Rolling(mix(codes), _SECOND_BASE)
     return pa.RecordBatch.from_pydict({
         "doc": batch.column("doc").take(pa.array(doc)), "digest": batch.column("digest").take(pa.array(doc)),
-        "start": pa.array((at - words.first[doc]).astype(np.int32)),
+        "start": pa.array((at - words.first[doc]).astype(np.int32)), "known": pa.array(np.repeat(known, count) > 0),
         "one": pa.array(one.ranges(at, at + size).view(np.int64)),
         "two": pa.array(two.ranges(at, at + size).view(np.int64))})
 
@@ -149,28 +150,32 @@ def remove_repeats(docs: DataFrame, text_col: str = "text", id_col: str = "doc_i
                               key + "anchor long, content long, start int, windows int, copies int")
     index = blocks.groupBy("anchor").agg(
         F.sum("copies").alias("n"), F.min("content").alias("low"), F.max("content").alias("high")).where("n > 1")
-    matched = blocks.join(index.select("anchor", (F.col("low") == F.col("high")).alias("whole")), "anchor").select(
-        "doc", "digest", "whole", F.struct("start", "windows").alias("span"))
-    by_text = matched.groupBy("doc", "digest").agg(
-        F.collect_list(F.when(F.col("whole"), F.col("span"))).alias("factors"),
-        F.collect_list(F.when(~F.col("whole"), F.col("span"))).alias("edges")).checkpoint()
-
-    at_edges = keyed.join(by_text.where(F.size("edges") > 0).select("doc", "digest", F.col("edges").alias("spans")),
-                          ["doc", "digest"])
-    windows = at_edges.mapInArrow(map_text("text", lambda b: _boundary_windows(b, window_words)),
-                                  key + "start int, one long, two long").checkpoint()
+    matched = blocks.join(index.select("anchor", (F.col("low") == F.col("high")).alias("whole")), "anchor").withColumn(
+        "span", F.struct("start", "windows")).checkpoint()
+    # Where an anchor has several blocks, one copy of each stands for all its copies.
+    mixed = matched.where("not whole")
+    forms = mixed.groupBy("anchor", "content").agg(
+        F.sum("copies").alias("n"), F.min(F.struct("doc", "digest", "span")).alias("first")).checkpoint()
+    copied = mixed.join(forms.where("n > 1").select("anchor", "content"), ["anchor", "content"])
+    factors = matched.where("whole").select("doc", "digest", "span").union(copied.select("doc", "digest", "span"))
+
+    edges = forms.select("first.doc", "first.digest", F.struct("first.span.start", "first.span.windows",
+                         (F.col("n") > 1).cast("int").alias("known")).alias("span"))
+    edges = edges.groupBy("doc", "digest").agg(F.collect_list("span").alias("spans"))
+    windows = pack_text(keyed).join(edges, ["doc", "digest"]).mapInArrow(
+        map_text("text", lambda b: _boundary_windows(b, window_words), packed=True),
+        key + "start int, known boolean, one long, two long").checkpoint()
     again = windows.groupBy("one", "two").agg(F.count("*").alias("n")).where("n > 1").select("one", "two")
-    found = windows.join(again, ["one", "two"]).groupBy("doc", "digest").agg(
-        F.collect_list(F.struct("start", F.lit(1).alias("windows"))).alias("more"))
-    spans = by_text.select("doc", "digest", "factors").join(found, ["doc", "digest"], "left").select(
-        "doc", "digest", F.concat("factors", F.coalesce("more", F.slice("factors", 1, 0))).alias("spans"))
+    found = windows.where("not known").join(again, ["one", "two"]).select(
+        "doc", "digest", F.struct("start", F.lit(1).alias("windows")).alias("span"))
+    spans = factors.union(found).groupBy("doc", "digest").agg(F.collect_list("span").alias("spans"))
 
     rest = [c for c in docs.columns if c not in ("n_words", "n_removed")]
     row = F.struct(*[F.col(c) for c in rest if c != text_col]).alias("row")
     whole = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(-1)).alias("doc"),
                         F.xxhash64(text_col).alias("digest"), F.col(text_col).cast("string").alias("text"), row)
-    joined = whole.join(spans.where(F.size("spans") > 0), ["doc", "digest"], "left").select("row", "text", "spans")
-    schema = joined.select("row", "text", F.lit(0).cast("long").alias("n_words"), F.lit(0).cast("long").alias("n_removed")).schema
-    cut = joined.mapInArrow(map_text("text", lambda b: _cut(b, window_words)), schema)
+    schema = whole.select("row", "text", F.lit(0).cast("long").alias("n_words"), F.lit(0).cast("long").alias("n_removed")).schema
+    cut = pack_text(whole).join(spans, ["doc", "digest"], "left").select("row", "text", "spans").mapInArrow(
+        map_text("text", lambda b: _cut(b, window_words), packed=True), schema)
     return cut.select(*[F.col("text").alias(c) if c == text_col else F.col("row")[c].alias(c) for c in rest],
                       "n_words", "n_removed")
