@@ -16,6 +16,8 @@ merge would have broken up, given the state before it.
 from __future__ import annotations
 
 import re
+import zlib
+from array import array
 from collections.abc import Callable, Iterable, Iterator
 from functools import cached_property
 
@@ -33,6 +35,7 @@ MARK = "▁"
 CACHED_WORDS = 400_000
 
 _ENCODED: dict[int, dict[str, bytes]] = {}
+_STABLE: dict[int, dict[tuple[int, int], bool]] = {}
 
 
 class PieceModel:
@@ -54,9 +57,10 @@ class PieceModel:
         stop = "" if any("\n" in p and len(p) > 1 for p in self.ids) else "\n"
         self.words = re.compile(f"{MARK}*[^{MARK}{stop}]+|{MARK}+" + ("|\n" if stop else ""))
         self.parts: dict[int, tuple[int, int]] = {}
+        # Names the model in the workers' caches.
+        self.key = zlib.crc32(repr((merges, dummy_prefix, pieces, scores, sorted(hidden))).encode())
         if merges:
             self._split_pieces()
-        self.key = hash((len(pieces), merges, tuple(pieces[-50:]), tuple(scores[:50])))
 
     @classmethod
     def load(cls, path: str, merges: bool = True) -> PieceModel:
@@ -73,7 +77,7 @@ class PieceModel:
         for piece, i in sorted(self.ids.items(), key=lambda x: len(x[0])):
             if len(piece) == 1:
                 continue
-            state = [0]
+            state: list = [None]
             for end in range(1, len(piece)):
                 state.append(self._last_by_merging(piece, end, state))
             for cut in range(1, len(piece)):
@@ -81,8 +85,9 @@ class PieceModel:
                 if left is not None and right is not None and state[cut] == left and self._stable(left, right, self.scores[i]):
                     self.parts[i] = (left, right)
                     break
-        made = self.parts
-        self.ids = {p: i for p, i in self.ids.items() if len(p) == 1 or i in made}
+            else:
+                del self.ids[piece]
+        _STABLE.pop(self.key, None)
 
     def _stable(self, left: int, right: int, below: float = -np.inf) -> bool:
         """Whether two neighbouring pieces stay apart while all merges that score over ``below`` are made.
@@ -107,24 +112,21 @@ class PieceModel:
             else:
                 limit, limit_is_right, left = self.scores[left], False, a[1]
 
-    @cached_property
-    def _pairs(self) -> dict[tuple[int, int], bool]:
-        return {}
-
     def _last_by_merging(self, word: str, end: int, state: list) -> int | None:
         """The last piece of ``word[:end]``, given the last pieces of its shorter prefixes; None for an unknown character."""
-        for start in range(max(0, end - self.longest), end):
-            piece = self.ids.get(word[start:end])
-            if piece is None or end - start > 1 and piece not in self.parts:
+        ids, pairs = self.ids, _STABLE.setdefault(self.key, {})
+        for start in range(end - 1, max(0, end - self.longest) - 1, -1):
+            piece = ids.get(word[start:end])
+            if piece is None:
                 continue
-            before = state[start] if start else None
+            before = state[start]
             if before is None:
                 return piece
-            fits = self._pairs.get((before, piece))
+            fits = pairs.get((before, piece))
             if fits is None:
-                if len(self._pairs) > 2 * CACHED_WORDS:
-                    self._pairs.clear()
-                fits = self._pairs[before, piece] = self._stable(before, piece)
+                if len(pairs) > 2 * CACHED_WORDS:
+                    pairs.clear()
+                fits = pairs[before, piece] = self._stable(before, piece)
             if fits:
                 return piece
         return None
@@ -164,7 +166,7 @@ class PieceModel:
                 else:
                     found.append(piece)
                     end -= len(self.pieces[piece])
-            done[word] = np.array(found[::-1], np.int32).tobytes()
+            done[word] = array("i", found[::-1]).tobytes()
         return done
 
     def encode(self, texts: list[str | None]) -> list[bytes | None]:
