@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from inkwell.functions import docs as d
 from inkwell.functions.periods import as_instant
 from inkwell.functions.text import title_key
-from inkwell.sources.ingest import ingest_documents, validate_articles
+from inkwell.sources.ingest import canonical_fields, parsed, string_at, validation_reason
 
 DEFAULT_AS_OF = "2025-01-01"
 
@@ -104,11 +104,10 @@ def delete_where_report(kept: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------------------
 def accepted_submissions(subs: DataFrame) -> DataFrame:
-    """Submissions the validator accepts, parsed to canonical fields, with ``title_key``."""
-    ok = validate_articles(subs).where("accepted").select("submission_id")
-    parsed = ingest_documents(subs).join(ok, "submission_id", "left_semi")
-    return parsed.join(subs.select("submission_id", "received_at"), "submission_id") \
-                 .withColumn("title_key", title_key(F.col("title")))
+    """Submissions the validator accepts, parsed to canonical fields, with their content and ``title_key``."""
+    return parsed(subs).where(validation_reason().isNull()).select(
+        "submission_id", *canonical_fields(), string_at("$.content").alias("content"), "received_at").withColumn(
+        "title_key", title_key(F.col("title")))
 
 
 def insert_unique_articles(subs: DataFrame, docs: DataFrame) -> DataFrame:
@@ -166,14 +165,14 @@ def apply_upserts(subs: DataFrame, docs: DataFrame, outcomes: DataFrame) -> Data
 def new_documents(parsed: DataFrame, docs: DataFrame) -> DataFrame:
     """Canonical documents for parsed submissions, with ids derived from the submission id."""
     shaped = parsed.select(
-        F.format_string("%024x", F.col("submission_id")).alias("id"), "title", "category",
+        F.format_string("%024x", F.col("submission_id")).alias("id"), "title", "category", "content",
         F.struct(F.col("author_name").alias("name")).alias("_author"),
         F.struct(F.col("views").alias("views"), F.col("likes").alias("likes")).alias("_metrics"),
         F.struct(F.col("publish_date").alias("publishDate"), F.lit(True).alias("isActive"),
                  F.col("tags").alias("tags")).alias("_metadata"))
     cols = []
     for field in docs.schema.fields:
-        if field.name in ("id", "title", "category"):
+        if field.name in ("id", "title", "category", "content"):
             cols.append(F.col(field.name).cast(field.dataType))
         elif field.name in ("author", "metrics", "metadata"):
             part = F.col(f"_{field.name}")

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from inkwell.operators import quality
+from inkwell.operators import quality, timings
 from inkwell.plans.warehouse import stage, table
-from inkwell.session import new_run_dir
-from inkwell.sources import partitions
+from inkwell.session import new_run_dir, table_path
+from inkwell.sources import partitions, tag_colors
 from inkwell.sources.tables import load_tables, read_table
 
 CORE_TABLES = ("articles", "categories", "sources", "authors")
@@ -54,3 +54,21 @@ def stored_mark(spark: SparkSession, data_dir: str, marks: str = "extract_marks"
     """The mark stored by the last extract, or None."""
     current = table(spark, data_dir, marks).read(_MARK_SCHEMA)
     return None if current is None else current.first()["mark"]
+
+
+def merge_tag_colors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tags after taking over the colours of the landed colour file."""
+    colors = spark.read.parquet(table_path(data_dir, "tag_colors"))
+    return tag_colors.merge_tag_colors(read_table(spark, data_dir, "tags"), colors)
+
+
+def compare_to_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timings.compare_to_baseline(spark.read.parquet(table_path(data_dir, "runs")))
+
+
+def pivot_speedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timings.pivot_speedup(spark.read.parquet(table_path(data_dir, "runs")))
+
+
+def step_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timings.step_progress(spark.read.parquet(table_path(data_dir, "log")))

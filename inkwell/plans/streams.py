@@ -18,29 +18,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkwell.operators.ranking import top_k
-from inkwell.session import new_run_dir
+from inkwell.plans.warehouse import store_tag
+from inkwell.session import shared_dir
 from inkwell.streaming import events as ev
 from inkwell.streaming.sinks import BatchFolderSink, KeyedCounterTable, KeyedLatestTable
 from inkwell.streaming.trailing import trailing_counts
 
 WATERMARK = "2 minutes"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-# Stream jobs already run in this application: (application id, store, job) -> their sinks.
-_RUNS: dict[tuple[str, str, str], object] = {}
 
+def job_folder(spark: SparkSession, data_dir: str, job: str) -> str:
+    """The fixed folder of a store's stream job: its checkpoint and sinks.
 
-def _once(spark: SparkSession, data_dir: str, job: str, run: Callable[[str], object]):
-    """Run a stream job once per application and store; later calls reuse its sinks.
-
-    A job with several outputs (decoded events and dead letters, counters and
-    leaderboard) is one stream; each of its queries reads its own sink.
+    The next run of the job goes on where the last one ended, so it reads only
+    what has landed since and every message counts once.
     """
-    import os
-
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), job)
-    if key not in _RUNS:
-        _RUNS[key] = run(new_run_dir(spark, job))
-    return _RUNS[key]
+    return f"{shared_dir(spark)}/inkwell/streams/{store_tag(data_dir)}/{job}"
 
 
 def run_stream(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
@@ -55,6 +49,10 @@ def run_stream(stream: DataFrame, handler: Callable[[DataFrame, int], None], che
     """
     spark = stream.sparkSession
     wanted = state_partitions or spark.sparkContext.defaultParallelism
+    # Keys of all messages seen outgrow executor memory; this store keeps them on disk.
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    previous_provider = spark.conf.get(provider)
+    spark.conf.set(provider, ROCKSDB)
     previous = spark.conf.get("spark.sql.shuffle.partitions")
 
     def guarded(batch: DataFrame, batch_id: int) -> None:
@@ -72,9 +70,10 @@ def run_stream(stream: DataFrame, handler: Callable[[DataFrame, int], None], che
         query.awaitTermination()
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
+        spark.conf.set(provider, previous_provider)
 
 
-def _source(spark: SparkSession, source: str, files_per_batch: int | None) -> DataFrame:
+def _source(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
     return ev.distinct_messages(ev.stream_event_log(spark, source, files_per_batch))
 
 
@@ -94,7 +93,7 @@ def decode_stream(spark: SparkSession, source: str, out: str, files_per_batch: i
 
 
 def _decoded(spark: SparkSession, data_dir: str):
-    return _once(spark, data_dir, "decode_events", lambda out: decode_stream(spark, ev.table_glob(data_dir), out))
+    return decode_stream(spark, ev.table_glob(data_dir), job_folder(spark, data_dir, "decode_events"))
 
 
 def decode_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,7 +128,7 @@ def enrich_stream(spark: SparkSession, source: str, out: str, files_per_batch: i
 
 
 def enrich_view_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return enrich_stream(spark, ev.table_glob(data_dir), new_run_dir(spark, "enrich_view_events")).read() \
+    return enrich_stream(spark, ev.table_glob(data_dir), job_folder(spark, data_dir, "enrich_view_events")).read() \
         .drop("batch")
 
 
@@ -180,7 +179,7 @@ def _view_totals(spark: SparkSession, data_dir: str):
                                        also=upsert)
         return emitted, stats
 
-    return _once(spark, data_dir, "view_totals", run)
+    return run(job_folder(spark, data_dir, "view_totals"))
 
 
 def running_view_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,7 +188,7 @@ def running_view_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def running_like_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    emitted = running_count_stream(spark, ev.table_glob(data_dir), new_run_dir(spark, "running_like_counts"),
+    emitted = running_count_stream(spark, ev.table_glob(data_dir), job_folder(spark, data_dir, "running_like_counts"),
                                    ev.REACTIONS_TOPIC, "total_likes")
     return final_totals(emitted.read(), "total_likes")
 
@@ -239,7 +238,7 @@ def tumbling_stream(spark: SparkSession, source: str, out: str, files_per_batch:
 
 
 def tumbling_category_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    windows = tumbling_stream(spark, ev.table_glob(data_dir), new_run_dir(spark, "tumbling_category_views")).read()
+    windows = tumbling_stream(spark, ev.table_glob(data_dir), job_folder(spark, data_dir, "tumbling_category_views")).read()
     return windows.select("category_id", "category_name", "window_start", "window_end", "window_count",
                           "window_type")
 
@@ -287,7 +286,7 @@ def leaderboard(counts: DataFrame, k: int = 10) -> DataFrame:
 
 
 def _counters(spark: SparkSession, data_dir: str):
-    return _once(spark, data_dir, "article_counters", lambda out: counter_stream(spark, ev.table_glob(data_dir), out))
+    return counter_stream(spark, ev.table_glob(data_dir), job_folder(spark, data_dir, "article_counters"))
 
 
 def article_event_counters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -317,7 +316,7 @@ def notifications(decoded_rows: DataFrame) -> DataFrame:
 
 
 def publish_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = new_run_dir(spark, "publish_notifications")
+    out = job_folder(spark, data_dir, "publish_notifications")
     stream = notifications(ev.classify(_source(spark, ev.table_glob(data_dir), None)))
     sink = BatchFolderSink(spark, f"{out}/notifications", stream.schema)
     run_stream(stream, lambda batch, batch_id: sink.write(batch, batch_id), f"{out}/checkpoint")

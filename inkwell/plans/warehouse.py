@@ -19,8 +19,10 @@ from inkwell.sources.store import VersionedTable
 
 
 def store_tag(data_dir: str) -> str:
-    base = os.path.basename(os.path.normpath(data_dir)) or "store"
-    digest = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:8]
+    """A name for a store: the same wherever the job starts, also for a URI."""
+    where = data_dir.rstrip("/") if "://" in data_dir else os.path.abspath(data_dir)
+    base = os.path.basename(where) or "store"
+    digest = hashlib.sha1(where.encode()).hexdigest()[:8]
     return f"{base}-{digest}"
 
 
@@ -50,7 +52,7 @@ def built_once(spark: SparkSession, data_dir: str, name: str, build: Callable[[]
     deriving it again; a new application builds it afresh, so a changed
     store never meets a stale index.
     """
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), name)
+    key = (spark.sparkContext.applicationId, store_tag(data_dir), name)
     target = table(spark, data_dir, name)
     if key not in _BUILT:
         _BUILT[key] = target.write(build())
@@ -59,6 +61,6 @@ def built_once(spark: SparkSession, data_dir: str, name: str, build: Callable[[]
 
 def rebuild(spark: SparkSession, data_dir: str, name: str, build: Callable[[], DataFrame]) -> DataFrame:
     """Build the derived table now and make it the one later jobs of this application read."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), name)
+    key = (spark.sparkContext.applicationId, store_tag(data_dir), name)
     _BUILT[key] = table(spark, data_dir, name).write(build())
     return table(spark, data_dir, name).read_version(_BUILT[key])

@@ -14,6 +14,7 @@ from __future__ import annotations
 import time
 from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,6 +26,11 @@ _LOG_SCHEMA = T.StructType([
 ])
 
 
+def is_missing(error: AnalysisException) -> bool:
+    """Whether a read failed because nothing has been written there; any other failure must not pass for that."""
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")  # no folder, or one without files
+
+
 class VersionedTable:
     """A table under ``root`` whose versions are listed in ``root/_log``."""
 
@@ -36,8 +42,10 @@ class VersionedTable:
     def _log(self) -> DataFrame | None:
         try:
             return self.spark.read.schema(_LOG_SCHEMA).parquet(f"{self.root}/_log")
-        except Exception:  # no version written yet
-            return None
+        except AnalysisException as error:
+            if not is_missing(error):
+                raise
+            return None  # no version written yet
 
     def current_version(self) -> int | None:
         log = self._log()
@@ -46,16 +54,6 @@ class VersionedTable:
         row = log.agg(F.max("version").alias("v")).first()
         return None if row is None or row["v"] is None else int(row["v"])
 
-    def applied_batches(self) -> DataFrame:
-        """Batch ids already written (one row per version)."""
-        log = self._log()
-        if log is None:
-            return self.spark.createDataFrame([], _LOG_SCHEMA).select("batch_id")
-        return log.select("batch_id").where(F.col("batch_id").isNotNull())
-
-    def has_batch(self, batch_id: str) -> bool:
-        return self.applied_batches().where(F.col("batch_id") == batch_id).limit(1).count() > 0
-
     def read(self, schema: T.StructType | None = None) -> DataFrame | None:
         version = self.current_version()
         if version is None:

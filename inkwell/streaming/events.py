@@ -29,6 +29,9 @@ ARTICLES_TOPIC = "news.articles.events"
 CATEGORY_LABELS = {1: "politics", 2: "sports", 3: "technology", 4: "entertainment", 5: "business",
                    6: "health", 7: "science"}
 
+# Landed files in one micro-batch, unless a job asks for another number.
+FILES_PER_BATCH = 64
+
 MESSAGE_KEY = ["topic", "kafka_partition", "kafka_offset"]
 
 _INT_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT")
@@ -56,9 +59,7 @@ def stream_event_log(spark: SparkSession, source: str, files_per_batch: int | No
                           F.col("offset").alias("kafka_offset"), F.col("key").cast("string").alias("msg_key"),
                           F.col("value").cast("string").alias("msg_value"), F.col("timestamp").alias("kafka_ts"))
     reader = spark.readStream.schema(EVENT_LOG_SCHEMA)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(source)
+    return reader.option("maxFilesPerTrigger", files_per_batch or FILES_PER_BATCH).parquet(source)
 
 
 def table_glob(data_dir: str, name: str = "event_log") -> str:
@@ -66,16 +67,12 @@ def table_glob(data_dir: str, name: str = "event_log") -> str:
     return f"{data_dir}/{name}.parque[t]"
 
 
-def distinct_messages(raw: DataFrame, watermark: str | None = None) -> DataFrame:
+def distinct_messages(raw: DataFrame) -> DataFrame:
     """One row per (topic, partition, offset).
 
-    Copies landed twice are byte-identical, ``kafka_ts`` included, so on a
-    stream the key carries ``kafka_ts`` and the dedup state is dropped once
-    the watermark on ``kafka_ts`` passes it.
+    On a stream the keys seen stay in the state store without a watermark:
+    files can land in any order, and a watermark would drop what lands late.
     """
-    if raw.isStreaming:
-        return raw.withWatermark("kafka_ts", watermark or "10 minutes") \
-                  .dropDuplicates([*MESSAGE_KEY, "kafka_ts"])
     return raw.dropDuplicates(MESSAGE_KEY)
 
 

@@ -9,7 +9,8 @@ from datetime import datetime, timezone
 import duckdb
 
 TABLES = ("categories", "sources", "tags", "authors", "articles", "article_tags", "comments",
-          "article_docs", "doc_comments", "doc_changes", "article_submissions", "event_log")
+          "article_docs", "doc_comments", "doc_changes", "article_submissions", "event_log",
+          "tag_colors", "runs", "log")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

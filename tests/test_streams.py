@@ -205,6 +205,19 @@ def test_counter_stream_restart_and_replay_count_once(spark, small_dir):
     assert isinstance(table, KeyedCounterTable)
 
 
+def test_messages_count_once_in_any_landing_order(spark, small_dir, tmp_path):
+    """Files landed newest first, one of them twice, and more between two runs of the job."""
+    folder = tmp_path / "event_log.parquet"
+    parts = _land_in_order(spark, small_dir, str(folder), 4)[::-1]
+    seen = []
+    for landed in (parts[:2], [*parts[2:], parts[0]]):
+        for part in landed:
+            part.coalesce(1).write.mode("append").parquet(str(folder))
+        seen.append(jobs.decode_events(spark, str(tmp_path)).count() + jobs.dead_letter_events(spark, str(tmp_path)).count())
+    every = spark.read.parquet(f"{small_dir}/event_log.parquet").select(*ev.MESSAGE_KEY).distinct().count()
+    assert 0 < seen[0] < seen[1] == every
+
+
 def test_replayed_batch_replaces_itself(spark, tmp_path):
     table = KeyedCounterTable(spark, str(tmp_path / "counters"), ["article_id"], ["view_count", "like_count"])
     delta = spark.createDataFrame([(1, 5, 5), (2, 1, 0)], "article_id bigint, view_count bigint, like_count bigint")
@@ -214,6 +227,8 @@ def test_replayed_batch_replaces_itself(spark, tmp_path):
     assert {r.article_id: (r.view_count, r.like_count) for r in table.read().collect()} == {1: (10, 10), 2: (1, 0)}
     # Compaction folds batches 0 and 1 into a snapshot; later batches add on top of it.
     assert table.compact() == 1
+    table.add(delta.where("article_id = 1"), 1)
+    assert table.compact() == 1
     table.add(delta.where("article_id = 2"), 2)
     table.add(delta.where("article_id = 2"), 2)
     assert {r.article_id: (r.view_count, r.like_count) for r in table.read().collect()} == {1: (10, 10), 2: (2, 0)}

@@ -10,7 +10,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from inkwell.functions.docs import CATEGORIES
+from inkwell.operators import edits
 from inkwell.plans import edits as jobs
+from inkwell.sources import ingest
 
 
 def _rows(data_dir, name):
@@ -250,3 +252,20 @@ def test_ingest_author_and_date(spark, store):
             parsed = None
         got = r.publish_date.replace(tzinfo=timezone.utc) if r.publish_date else None
         assert got == parsed, (r.submission_id, text)
+
+
+def test_numbers_and_dates_of_drifting_bodies(spark):
+    # Made-up bodies with values at the edges of what a number or date can be.
+    bodies = ['{"title": "a", "metrics": {"views": 100000000000000000000, "likes": 1.9999999999}}',
+              '{"title": "b", "metadata": {"publishDate": null}, "publishDate": "2024-12-03T00:00:00Z"}']
+    subs = spark.createDataFrame(list(enumerate(bodies)), "submission_id long, body string")
+    a, b = ingest.ingest_documents(subs).orderBy("submission_id").collect()
+    assert (a.views, a.likes) == (None, 1)
+    assert b.publish_date is not None
+
+
+def test_inserted_documents_keep_their_content(spark, mid_dir):
+    subs, docs = (spark.read.parquet(f"{mid_dir}/{t}.parquet") for t in ("article_submissions", "article_docs"))
+    accepted = edits.accepted_submissions(subs)
+    made = edits.new_documents(accepted, docs).where("content is not null").count()
+    assert made == accepted.where("content is not null").count() > 0

@@ -2,26 +2,23 @@
 
 from datetime import datetime
 
+import pytest
+
 from inkwell.operators import edits, timings
+from inkwell.plans import store
+from inkwell.sources import tag_colors
+from tests.compare import assert_same, duck
+
+
+REPORTS = {
+    "compare_to_baseline": timings.COMPARE_TO_BASELINE_SQL, "pivot_speedup": timings.PIVOT_SPEEDUP_SQL,
+    "step_progress": timings.STEP_PROGRESS_SQL, "merge_tag_colors": tag_colors.MERGE_TAG_COLORS_SQL,
+}
 
 
-def test_timing_reports(spark):
-    # Made-up benchmark runs for the test: test a twice faster partitioned, b slower, c equal.
-    runs = spark.createDataFrame([
-        ("a", "normal", "x", 100, 5), ("a", "partitioned", "x", 50, 5),
-        ("b", "normal", "y", 80, 1), ("b", "partitioned", "y", 120, 1),
-        ("c", "normal", "z", 70, 0), ("c", "partitioned", "z", 70, 0),
-        ("d", "normal", "w", 10, 0),
-    ], "test_name string, table_type string, query_condition string, execution_time_ms int, rows_returned bigint")
-    summary = timings.compare_to_baseline(runs).first()
-    assert (summary.total_tests, summary.partitioned_faster, summary.normal_faster) == (3, 1, 1)
-    assert summary.partitioning_effective
-    wide = {r.test_name: (r.normal_ms, r.partitioned_ms, r.speedup, r.verdict)
-            for r in timings.pivot_speedup(runs).collect()}
-    assert wide["a"] == (100, 50, 2.0, "partitioned faster")
-    assert wide["b"] == (80, 120, 0.67, "normal faster")
-    assert wide["c"] == (70, 70, 1.0, "same")
-    assert wide["d"] == (10, None, 0.0, "same")
+@pytest.mark.parametrize("name", REPORTS)
+def test_reports_match_their_sql(spark, mid_dir, name):
+    assert_same(getattr(store, name)(spark, mid_dir), duck(mid_dir), REPORTS[name])
 
 
 def test_step_progress(spark):
