@@ -23,9 +23,9 @@ def title_hash(title: F.Column) -> F.Column:
 
 
 def fingerprint_documents(docs: DataFrame) -> DataFrame:
-    """Title and content fingerprints of every document."""
-    return docs.select("id", title_hash(F.col("title")).alias("title_hash"),
-                       F.sha2(F.concat(F.col("title"), F.col("content")), 256).alias("content_hash"))
+    """The documents with their title and content fingerprints (``titleHash``, ``hash``)."""
+    return docs.withColumns({"titleHash": title_hash(F.col("title")),
+                             "hash": F.sha2(F.concat(F.col("title"), F.col("content")), 256)})
 
 
 def duplicate_groups(docs: DataFrame) -> DataFrame:

@@ -327,10 +327,12 @@ def comment_engagement(docs: DataFrame, comments: DataFrame, k: int = 15) -> Dat
 
 
 def backfill_comment_metrics(docs: DataFrame) -> DataFrame:
-    """Comment count from the embedded comments and ``100 * (likes + comments) / views``."""
+    """The documents with metrics.comments_count from their comments and
+    metrics.engagementRate, ``100 * (likes + comments) / views``."""
     n = F.when(F.col("comments").isNull(), F.lit(0)).otherwise(F.size("comments")).cast("bigint")
     rate = exact_ratio((F.coalesce(d.likes(), F.lit(0)) + n) * 100, d.views(), 2)
-    return docs.select("id", n.alias("comments_count"), rate.alias("engagement_rate"))
+    metrics = d.ensure_struct("metrics", docs.schema["metrics"].dataType)
+    return docs.withColumn("metrics", metrics.withField("comments_count", n).withField("engagementRate", rate))
 
 
 

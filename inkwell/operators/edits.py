@@ -85,9 +85,9 @@ def update_array_elements(docs: DataFrame, comment_id: int = 600000101, likes: i
     return docs.withColumn("comments", edited)
 
 
-def update_array_elements_report(docs: DataFrame, edited: DataFrame, comment_id: int = 600000101) -> DataFrame:
-    touched = docs.where(F.exists("comments", lambda c: F.coalesce(c["comment_id"] == comment_id, F.lit(False))))
-    return edited.join(touched.select("id"), "id", "left_semi").select("id", "comments")
+def update_array_elements_report(edited: DataFrame, comment_id: int = 600000101) -> DataFrame:
+    touched = F.exists("comments", lambda c: F.coalesce(c["comment_id"] == comment_id, F.lit(False)))
+    return edited.where(touched).select("id", "comments")
 
 
 # --------------------------------------------------------------------------
@@ -162,13 +162,15 @@ def apply_upserts(subs: DataFrame, docs: DataFrame, outcomes: DataFrame) -> Data
     return updated.unionByName(inserts)
 
 
-def new_documents(parsed: DataFrame, docs: DataFrame) -> DataFrame:
-    """Canonical documents for parsed submissions, with ids derived from the submission id."""
+def new_documents(parsed: DataFrame, docs: DataFrame, ids: Column | None = None,
+                  is_active: bool | None = True) -> DataFrame:
+    """Canonical documents for parsed submissions; their ids are ``ids`` or derived from the submission id."""
+    ids = F.format_string("%024x", F.col("submission_id")) if ids is None else ids
     shaped = parsed.select(
-        F.format_string("%024x", F.col("submission_id")).alias("id"), "title", "category", "content",
+        ids.alias("id"), "title", "category", "content",
         F.struct(F.col("author_name").alias("name")).alias("_author"),
         F.struct(F.col("views").alias("views"), F.col("likes").alias("likes")).alias("_metrics"),
-        F.struct(F.col("publish_date").alias("publishDate"), F.lit(True).alias("isActive"),
+        F.struct(F.col("publish_date").alias("publishDate"), F.lit(is_active).alias("isActive"),
                  F.col("tags").alias("tags")).alias("_metadata"))
     cols = []
     for field in docs.schema.fields:
@@ -357,43 +359,52 @@ def collection_after_changes(changes: DataFrame, docs: DataFrame, resolved: Data
     return untouched.unionByName(assemble_documents(resolved, docs.schema))
 
 
-def apply_doc_changes(changes: DataFrame, docs: DataFrame, resolved: DataFrame | None = None) -> DataFrame:
-    """Final state of every document named in the change feed, and how many changes took effect."""
-    resolved = resolve_changes(changes, docs) if resolved is None else resolved
-    e = F.col("exists")
-    return resolved.select(
-        "doc_id", "exists",
-        F.when(e, F.col(_col_name("title"))).alias("title"),
-        F.when(e, F.col(_col_name("category"))).alias("category"),
-        F.when(e, F.col(_col_name("metrics.views"))).cast("bigint").alias("views"),
-        F.when(e, F.col(_col_name("metrics.likes"))).cast("bigint").alias("likes"),
-        F.when(e, F.col(_col_name("metadata.isActive"))).alias("is_active"),
-        "applied")
+def outcome_counts(log: DataFrame) -> DataFrame:
+    """How many processed changes of each operation took effect, and how many did not."""
+    return log.groupBy("op").agg(F.count_if("applied").alias("applied"), F.count_if(~F.col("applied")).alias("ignored"))
+
+
+def changed_documents(log: DataFrame, docs: DataFrame) -> DataFrame:
+    """State in ``docs`` of every document that the processed changes name, and how many of them took effect."""
+    named = log.groupBy("doc_id").agg(F.count_if("applied").alias("applied"))
+    state = docs.select(F.col("id").alias("doc_id"), F.lit(True).alias("_stored"), "title", "category",
+                        d.views().alias("views"), d.likes().alias("likes"),
+                        F.col("metadata.isActive").alias("is_active"))
+    return named.join(state, "doc_id", "left").select(
+        "doc_id", F.coalesce("_stored", F.lit(False)).alias("exists"), "title", "category",
+        F.col("views").cast("bigint").alias("views"), F.col("likes").cast("bigint").alias("likes"), "is_active", "applied")
 
 
 # --------------------------------------------------------------------------
-def replace_where(docs: DataFrame, new: DataFrame, key: str = "id") -> DataFrame:
+def _one_per_key(new: DataFrame, columns: list[str], key: str, order: str | None) -> DataFrame:
+    """``(key, _new)``: the row of ``new`` with the greatest ``order`` for each key."""
+    row = F.struct(*columns)
+    if order is None:
+        return new.select(key, row.alias("_new"))
+    return new.groupBy(key).agg(F.max_by(row, order).alias("_new"))
+
+
+def replace_where(docs: DataFrame, new: DataFrame, key: str = "id", order: str | None = None) -> DataFrame:
     """Replace whole documents that share ``key`` with a row of ``new``; the key stays as stored.
 
-    ``new`` has the collection's columns; a key listed twice in ``new`` keeps
-    one replacement per key (the greatest row), so the result has one row per
-    stored document.
+    ``new`` has the collection's columns. Where it repeats keys, ``order``
+    names a column whose greatest value wins; without it keys must be unique.
     """
     cols = [c for c in docs.columns if c != key]
-    latest = new.groupBy(key).agg(F.max(F.struct(*cols)).alias("_new"))
-    joined = docs.join(latest, key, "left")
+    joined = docs.join(_one_per_key(new, cols, key, order), key, "left")
     return joined.select(key, *[F.when(F.col("_new").isNotNull(), F.col("_new")[c]).otherwise(F.col(c)).alias(c)
                                 for c in cols]).select(*docs.columns)
 
 
-def upsert_documents(docs: DataFrame, new: DataFrame, key: str = "id", insert_only: bool = False) -> DataFrame:
+def upsert_documents(docs: DataFrame, new: DataFrame, key: str = "id", order: str | None = None,
+                     insert_only: bool = False) -> DataFrame:
     """``$set`` upsert by ``key``: non-null fields of ``new`` overwrite matches, unmatched rows are inserted.
 
     With ``insert_only`` (``$setOnInsert``) matched documents are left as they
-    are and only unmatched rows are inserted.
+    are and only unmatched rows are inserted. ``order`` is as in ``replace_where``.
     """
     cols = [c for c in docs.columns if c != key]
-    incoming = new.groupBy(key).agg(F.max(F.struct(*cols)).alias("_new"))
+    incoming = _one_per_key(new, cols, key, order)
     if insert_only:
         updated = docs
     else:
@@ -404,6 +415,27 @@ def upsert_documents(docs: DataFrame, new: DataFrame, key: str = "id", insert_on
     return updated.unionByName(inserts)
 
 
+def replacements(subs: DataFrame, docs: DataFrame) -> DataFrame:
+    """Whole documents, under stored ids, from the latest accepted submission of each stored title.
+
+    Of several documents with one title, the one with the lowest id is replaced.
+    """
+    cand = accepted_submissions(subs)
+    latest = cand.groupBy("title_key").agg(F.max(F.struct("received_at", "submission_id")).alias("_last"))
+    stored = docs.select("id", title_key(F.col("title")).alias("title_key")).where(F.col("title_key").isNotNull())
+    targets = latest.join(stored.groupBy("title_key").agg(F.min("id").alias("id")), "title_key").select(
+        "id", F.col("_last.submission_id").alias("submission_id"))
+    return new_documents(cand.join(targets, "submission_id"), docs, F.col("id"), is_active=None)
+
+
+def replace_report(replaced: DataFrame, new: DataFrame) -> DataFrame:
+    """Every document of the collection after the replacement, and whether it is one of ``new``."""
+    return replaced.join(new.select("id", F.lit(True).alias("_hit")), "id", "left").select(
+        "id", F.coalesce("_hit", F.lit(False)).alias("replaced"), "title", "category", "content", "url",
+        F.col("author.name").alias("author_name"), d.views().alias("views"), F.col("metrics.shares").alias("shares"),
+        F.col("metadata.tags").alias("tags"))
+
+
 # --------------------------------------------------------------------------
 # Reference queries (DuckDB) for the reports of the edits.
 UPDATE_WHERE_SQL = """WITH d AS (SELECT *, category = 'technology' AND coalesce(metadata.isActive, false) AS hit

@@ -105,6 +105,19 @@ NEIGHBORS_SQL = """SELECT a.id AS article_id, a.title, coalesce(a.views_count, 0
 FROM articles a JOIN categories c ON a.category_id = c.id WHERE c.name = 'technology'"""
 
 
+def source_authors(m: NewsModel, g: PropertyGraph, country: str = "UK") -> DataFrame:
+    """Authors one WORKS_FOR hop from the sources of ``country``."""
+    sources = m.sources.where(F.col("country") == country).select(F.col("id").alias("dst_key"), F.col("name").alias("source"))
+    authors = m.authors.select(F.col("id").alias("src_key"), "rating",
+                               full_name(F.col("first_name"), F.col("last_name")).alias("name"))
+    return _rel(g, "WORKS_FOR").join(sources, "dst_key").join(authors, "src_key").select(
+        F.col("src_key").alias("author_id"), "name", "rating", "source")
+
+
+SOURCE_AUTHORS_SQL = """SELECT a.id AS author_id, a.first_name || ' ' || a.last_name AS name, a.rating, s.name AS source
+FROM authors a JOIN sources s ON a.source_id = s.id WHERE s.country = 'UK'"""
+
+
 def _author_tags(g: PropertyGraph) -> DataFrame:
     """Distinct (author, tag) pairs: WROTE joined to HAS_TAG on the article."""
     wrote = _rel(g, "WROTE").select(F.col("src_key").alias("author_id"), F.col("dst_key").alias("article_id"))

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inkwell.functions.docs import ensure_struct
 from inkwell.operators import dedup, documents, marts, search
 from inkwell.plans.warehouse import built_once, rebuild, stage, table
 from inkwell.sources.store import merge_mart
@@ -117,9 +116,9 @@ def link_author_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replace(spark, data_dir, "authors_news_ids", documents.link_author_articles(_docs(spark, data_dir)))
 
 
-def _write_docs_version(spark: SparkSession, data_dir: str, edited: DataFrame) -> DataFrame:
-    """Write ``edited`` once as the next collection version and read that version back."""
-    return table(spark, data_dir, "article_docs").write_and_read(edited)
+def _write_docs_version(spark: SparkSession, data_dir: str, edit: str, edited: DataFrame) -> DataFrame:
+    """Write ``edited`` once as the next collection version after ``edit`` and read that version back."""
+    return table(spark, data_dir, f"article_docs_{edit}").write_and_read(edited)
 
 
 def link_comment_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,30 +127,23 @@ def link_comment_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     result = stage(spark, documents.link_comment_ids(docs, read_table(spark, data_dir, "doc_comments")),
                    "link_comment_ids")
     edited = docs.join(result, "id", "left").withColumn("commentIds", F.col("comment_ids")).drop("comment_ids")
-    _write_docs_version(spark, data_dir, edited)
+    _write_docs_version(spark, data_dir, "comment_ids", edited)
     return result
 
 
 def backfill_comment_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes comment count and engagement rate into each document's metrics."""
-    docs = _docs(spark, data_dir)
-    result = stage(spark, documents.backfill_comment_metrics(docs), "backfill_comment_metrics")
-    edited = (docs.join(result, "id", "left")
-              .withColumn("metrics", ensure_struct("metrics", docs.schema["metrics"].dataType).withField(
-                  "comments_count", F.col("comments_count")).withField("engagementRate", F.col("engagement_rate")))
-              .drop("comments_count", "engagement_rate"))
-    _write_docs_version(spark, data_dir, edited)
-    return result
+    edited = documents.backfill_comment_metrics(_docs(spark, data_dir))
+    return _write_docs_version(spark, data_dir, "comment_metrics", edited).select(
+        "id", F.col("metrics.comments_count").alias("comments_count"),
+        F.col("metrics.engagementRate").alias("engagement_rate"))
 
 
 def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes ``titleHash`` and ``hash`` onto each document."""
-    docs = _docs(spark, data_dir)
-    result = stage(spark, dedup.fingerprint_documents(docs), "fingerprint_documents")
-    edited = (docs.join(result, "id", "left").withColumn("titleHash", F.col("title_hash"))
-              .withColumn("hash", F.col("content_hash")).drop("title_hash", "content_hash"))
-    _write_docs_version(spark, data_dir, edited)
-    return result
+    edited = dedup.fingerprint_documents(_docs(spark, data_dir))
+    return _write_docs_version(spark, data_dir, "fingerprints", edited).select(
+        "id", F.col("titleHash").alias("title_hash"), F.col("hash").alias("content_hash"))
 
 
 # marts ------------------------------------------------------------------------
@@ -227,7 +219,7 @@ def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the deduplicated collection."""
-    kept = _write_docs_version(spark, data_dir, dedup.deduplicate(_docs(spark, data_dir)))
+    kept = _write_docs_version(spark, data_dir, "deduplicated", dedup.deduplicate(_docs(spark, data_dir)))
     return kept.select("id", "title")
 
 

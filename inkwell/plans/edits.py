@@ -1,7 +1,8 @@
 """Jobs that ingest submissions and edit the document collection.
 
-Every edit writes the edited collection as a new version of the
-``article_docs`` table in the warehouse and returns its report.
+Every edit starts from the stored collection, writes the edited one as a new
+version of its own table in the warehouse and returns its report. The change
+feed alone goes on from what its last run wrote.
 """
 
 from __future__ import annotations
@@ -13,9 +14,8 @@ from inkwell.functions import docs as d
 from inkwell.operators import documents, edits, marts
 from inkwell.plans.warehouse import stage, table
 from inkwell.sources import ingest
-from inkwell.sources.store import VersionedTable, key_match
+from inkwell.sources.store import key_match
 from inkwell.sources.tables import load_documents, read_table
-from inkwell.session import new_run_dir
 
 
 def _docs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,9 +26,9 @@ def _subs(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "article_submissions")
 
 
-def _new_version(spark: SparkSession, data_dir: str, edited: DataFrame) -> DataFrame:
-    """Write ``edited`` once as the next collection version and read that version back."""
-    return table(spark, data_dir, "article_docs").write_and_read(edited)
+def _new_version(spark: SparkSession, data_dir: str, edit: str, edited: DataFrame) -> DataFrame:
+    """Write ``edited`` once as the next collection version after ``edit`` and read that version back."""
+    return table(spark, data_dir, f"article_docs_{edit}").write_and_read(edited)
 
 
 # ingest -----------------------------------------------------------------------
@@ -52,7 +52,7 @@ def insert_unique_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     result = stage(spark, edits.insert_unique_articles(subs, docs), "insert_unique_articles")
     inserted = edits.accepted_submissions(subs).join(
         result.where(F.col("outcome") == "inserted").select("submission_id"), "submission_id", "left_semi")
-    _new_version(spark, data_dir, docs.unionByName(edits.new_documents(inserted, docs)))
+    _new_version(spark, data_dir, "insert_unique", docs.unionByName(edits.new_documents(inserted, docs)))
     return result
 
 
@@ -60,30 +60,41 @@ def upsert_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the upserted collection as a new version."""
     subs, docs = _subs(spark, data_dir), _docs(spark, data_dir)
     result = stage(spark, edits.upsert_submissions(subs, docs), "upsert_submissions")
-    _new_version(spark, data_dir, edits.apply_upserts(subs, docs, result))
+    _new_version(spark, data_dir, "upsert", edits.apply_upserts(subs, docs, result))
     return result
 
 
 # change feed ----------------------------------------------------------------------
 def apply_doc_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Applies the change feed, writes the new collection and records the applied change ids.
+    """Applies new changes of the feed to the collection and reports every document the feed has named.
 
-    The applied ids are the batch record: a later run over the same feed
-    first drops the change ids already recorded, so nothing applies twice.
-    Each run keeps its own chain of versions, so its report is reproducible.
+    The log lists each processed change with its outcome and the collection
+    version that holds it. It is written last: after a crash the next run
+    starts from the version that the log names, so nothing applies twice. A
+    run without new changes writes nothing and returns the same report.
+    Changes that took effect or not are counted by operation.
     """
-    docs = _docs(spark, data_dir)
     changes = read_table(spark, data_dir, "doc_changes")
-    collection = VersionedTable(spark, new_run_dir(spark, "doc_changes_collection"))
-    applied_log = VersionedTable(spark, new_run_dir(spark, "doc_changes_applied"))
-    done = applied_log.read()
-    if done is not None:
+    collection = table(spark, data_dir, "article_docs_changes")
+    log = table(spark, data_dir, "doc_changes_log")
+    done = log.read()
+    last = None if done is None else done.first()
+    if last is None:
+        docs = _docs(spark, data_dir)
+    else:
+        docs = collection.read_version(last["collection"])
         changes = changes.join(done, "change_id", "left_anti")
-    flagged = stage(spark, edits.applied_changes(changes, docs), "flagged_changes")
-    resolved = stage(spark, edits.resolve_changes(changes, docs, flagged), "resolved_changes")
-    collection.write(edits.collection_after_changes(changes, docs, resolved))
-    applied_log.write(flagged.where("applied").select("change_id"))
-    return edits.apply_doc_changes(changes, docs, resolved)
+    if last is None or not changes.isEmpty():
+        flagged = stage(spark, edits.applied_changes(changes, docs), "flagged_changes")
+        resolved = stage(spark, edits.resolve_changes(changes, docs, flagged), "resolved_changes")
+        version = collection.write(edits.collection_after_changes(changes, docs, resolved))
+        outcomes = flagged.select("change_id", "doc_id", "op", "applied")
+        if last is not None:
+            outcomes = done.select(*outcomes.columns).unionByName(outcomes)
+        done = log.write_and_read(outcomes.withColumn("collection", F.lit(version)))
+        table(spark, data_dir, "doc_changes_counts").write(edits.outcome_counts(done))
+        docs = collection.read_version(version)
+    return edits.changed_documents(done, docs)
 
 
 def refresh_author_scores_on_change(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,24 +134,36 @@ def refresh_author_scores_on_change(spark: SparkSession, data_dir: str) -> DataF
 # edits ------------------------------------------------------------------------------
 def update_where(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the edited collection as a new version; reports from that version."""
-    return edits.update_where_report(_new_version(spark, data_dir, edits.update_where(_docs(spark, data_dir))))
+    return edits.update_where_report(
+        _new_version(spark, data_dir, "update_where", edits.update_where(_docs(spark, data_dir))))
 
 
 def append_to_array(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the edited collection as a new version; reports from that version."""
     return edits.append_to_array_report(
-        _new_version(spark, data_dir, edits.append_to_array(_docs(spark, data_dir))))
+        _new_version(spark, data_dir, "append_to_array", edits.append_to_array(_docs(spark, data_dir))))
 
 
 def update_array_elements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the edited collection as a new version; reports the edited documents."""
-    docs = _docs(spark, data_dir)
-    return edits.update_array_elements_report(docs, _new_version(spark, data_dir, edits.update_array_elements(docs)))
+    return edits.update_array_elements_report(
+        _new_version(spark, data_dir, "update_array_elements", edits.update_array_elements(_docs(spark, data_dir))))
 
 
 def delete_where(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Writes the remaining collection as a new version; reports the kept documents."""
-    return edits.delete_where_report(_new_version(spark, data_dir, edits.delete_where(_docs(spark, data_dir))))
+    """Writes the remaining collection as a new version and how many were deleted; reports the kept documents."""
+    docs = _docs(spark, data_dir)
+    kept = _new_version(spark, data_dir, "delete_where", edits.delete_where(docs))
+    table(spark, data_dir, "delete_where_counts").write(
+        spark.createDataFrame([(docs.count() - kept.count(), kept.count())], "deleted long, kept long"))
+    return edits.delete_where_report(kept)
+
+
+def replace_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the collection with documents replaced by new submissions of their title; reports every document."""
+    docs = _docs(spark, data_dir)
+    new = stage(spark, edits.replacements(_subs(spark, data_dir), docs), "replacements")
+    return edits.replace_report(_new_version(spark, data_dir, "replace", edits.replace_where(docs, new)), new)
 
 
 def publish_articles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,7 +193,7 @@ def publish_articles(spark: SparkSession, data_dir: str) -> DataFrame:
                       (F.coalesce("articles", F.lit(0)) + F.col("new_articles")).alias("total_articles"),
                       (F.coalesce("total_views", F.lit(0)) + F.col("new_views")).alias("total_views")))
     report = stage(spark, report, "publish_report")
-    _new_version(spark, data_dir, docs.unionByName(new_docs))
+    _new_version(spark, data_dir, "publish", docs.unionByName(new_docs))
     table(spark, data_dir, "published_comments").write(
         comments.join(new_docs.select(F.col("title").alias("article_title")), "article_title", "left_semi"))
     table(spark, data_dir, "authors_stats").write(documents.author_profiles(docs.unionByName(new_docs)))

@@ -36,6 +36,10 @@ def neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.neighbors(*_mg(spark, data_dir))
 
 
+def source_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.source_authors(*_mg(spark, data_dir))
+
+
 def authors_sharing_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.authors_sharing_tags(*_mg(spark, data_dir))
 

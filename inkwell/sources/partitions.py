@@ -24,8 +24,11 @@ def with_month(articles: DataFrame) -> DataFrame:
 
 
 def write_month_partitions(articles: DataFrame, path: str) -> None:
-    """Write (or rewrite) the months present in ``articles`` under ``path``."""
-    (with_month(articles).repartition(MONTH).write.mode("overwrite")
+    """Write (or rewrite) the months present in ``articles`` under ``path``.
+
+    Rows are dealt by date ranges, so a large month is written by several tasks and each month has few files.
+    """
+    (with_month(articles).repartitionByRange(MONTH, "publish_date", "id").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(MONTH).parquet(path))
 
 

@@ -6,12 +6,14 @@ from __future__ import annotations
 import json
 import math
 
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
 from inkwell.functions.docs import CATEGORIES
 from inkwell.operators import edits
 from inkwell.plans import edits as jobs
+from inkwell.plans.warehouse import table
 from inkwell.sources import ingest
 
 
@@ -269,3 +271,56 @@ def test_inserted_documents_keep_their_content(spark, mid_dir):
     accepted = edits.accepted_submissions(subs)
     made = edits.new_documents(accepted, docs).where("content is not null").count()
     assert made == accepted.where("content is not null").count() > 0
+
+
+def test_second_run_of_the_change_feed_changes_nothing(spark, store):
+    first = jobs.apply_doc_changes(spark, store)
+    versions = [table(spark, store, t).current_version() for t in ("article_docs_changes", "doc_changes_log")]
+    assert sorted(jobs.apply_doc_changes(spark, store).collect()) == sorted(first.collect())
+    assert [table(spark, store, t).current_version() for t in ("article_docs_changes", "doc_changes_log")] == versions
+    counts = table(spark, store, "doc_changes_counts").read().collect()
+    distinct = {c["change_id"] for c in _rows(store, "doc_changes")}
+    assert sum(r.applied + r.ignored for r in counts) == len(distinct)
+    assert sum(r.applied for r in counts) == sum(r.applied for r in first.collect())
+
+
+def test_later_changes_apply_to_what_earlier_ones_left(spark, mid_dir, tmp_path):
+    docs, changes = (pq.read_table(f"{mid_dir}/{t}.parquet") for t in ("article_docs", "doc_changes"))
+    middle = sorted(changes["seq"].to_pylist())[len(changes) // 2]
+    pq.write_table(docs, tmp_path / "article_docs.parquet")
+    pq.write_table(changes.filter(pc.field("seq") <= middle), tmp_path / "doc_changes.parquet")
+    jobs.apply_doc_changes(spark, str(tmp_path))
+    pq.write_table(changes, tmp_path / "doc_changes.parquet")
+    spark.catalog.clearCache()
+    got = {r.doc_id: tuple(r)[1:] for r in jobs.apply_doc_changes(spark, str(tmp_path)).collect()}
+    assert got == brute_changes(changes.to_pylist(), docs.to_pylist())
+
+
+def test_delete_reports_how_many_went(spark, store):
+    kept = jobs.delete_where(spark, store).count()
+    counts = table(spark, store, "delete_where_counts").read().first()
+    assert (counts.kept, counts.deleted) == (kept, len(_rows(store, "article_docs")) - kept)
+
+
+def test_replace_documents_matches_brute_force(spark, store):
+    docs = _rows(store, "article_docs")
+    latest, target = {}, {}
+    for s in _rows(store, "article_submissions"):
+        if brute_reason(s["body"]) is None:
+            key = brute_key(_load(s["body"])["title"])
+            latest[key] = max(latest.get(key, (s["received_at"], -1, "")), (s["received_at"], s["submission_id"], s["body"]))
+    for r in docs:
+        if r["title"] is not None:
+            target[brute_key(r["title"])] = min(target.get(brute_key(r["title"]), r["id"]), r["id"])
+    new = {target[k]: _load(body) for k, (_, _, body) in latest.items() if k in target}
+    got = {r.id: r for r in jobs.replace_documents(spark, store).collect()}
+    assert set(got) == {r["id"] for r in docs} and new
+    for r in docs:
+        g, body = got[r["id"]], new.get(r["id"])
+        assert g.replaced == (body is not None)
+        if body is None:
+            want = (r["title"], r["content"], r["url"], (r["metrics"] or {}).get("views"), (r["metrics"] or {}).get("shares"))
+        else:
+            content = body.get("content")
+            want = (body["title"], content if isinstance(content, str) else None, None, math.trunc(body["metrics"]["views"]), None)
+        assert (g.title, g.content, g.url, g.views, g.shares) == want

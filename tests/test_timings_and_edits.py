@@ -3,10 +3,12 @@
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from inkwell.operators import edits, timings
 from inkwell.plans import store
-from inkwell.sources import tag_colors
+from inkwell.sources import partitions, tag_colors
+from inkwell.sources.tables import load_documents
 from tests.compare import assert_same, duck
 
 
@@ -43,3 +45,27 @@ def test_replace_and_upsert_documents(spark):
     assert upserted == {"1": ("old one", 5), "2": ("new two", 7), "3": ("brand new", None)}
     inserted = {r.id: (r.title, r.views) for r in edits.upsert_documents(docs, new, insert_only=True).collect()}
     assert inserted == {"1": ("old one", 5), "2": ("old two", None), "3": ("brand new", None)}
+
+
+def test_replace_and_upsert_take_the_last_of_repeated_documents(spark, small_dir):
+    docs = load_documents(spark, small_dir)
+    first = docs.orderBy("id").limit(1)
+    new = first.withColumns({"title": F.lit("earlier"), "at": F.lit(1)}).unionByName(
+        first.withColumns({"title": F.lit("later"), "at": F.lit(2)}))
+    for edit in (edits.replace_where, edits.upsert_documents):
+        edited = edit(docs, new, order="at")
+        assert edited.count() == docs.count()
+        assert [r.title for r in edited.where(F.col("title").isin("earlier", "later")).collect()] == ["later"]
+
+
+def test_month_is_written_by_several_tasks(spark, tmp_path):
+    # Made-up articles, all of one month.
+    articles = spark.range(5000).select("id", (F.lit("2024-03-01").cast("timestamp") + F.make_dt_interval(
+        mins=F.col("id").cast("int"))).alias("publish_date"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        partitions.write_month_partitions(articles, str(tmp_path / "months"))
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    stored = spark.read.parquet(str(tmp_path / "months"))
+    assert stored.count() == 5000 and len(stored.inputFiles()) > 1
