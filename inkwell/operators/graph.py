@@ -1,7 +1,7 @@
 """The author-article-source-category-tag property graph, as two DataFrames.
 
 ``build_graph`` turns the relational store into ``vertices(id, label, key,
-name)`` and ``edges(src, dst, rel, src_key, dst_key)``; node ids are
+name, properties)``, the last a JSON object, and ``edges(src, dst, rel, src_key, dst_key)``; node ids are
 ``'<label>:<row id>'``. Only foreign keys that resolve give edges, and every
 edge appears once however often its source row repeats. Traversals are
 equi-joins on the numeric keys, so hops are ordinary shuffle (or broadcast)
@@ -23,6 +23,15 @@ from inkwell.sources.tables import NewsModel
 # Node id prefix of each label.
 PREFIX = {"Category": "category", "Source": "source", "Tag": "tag", "Author": "author", "Article": "article"}
 
+# Columns that the nodes of each label carry as properties.
+PROPERTIES = {
+    "Category": ["description"],
+    "Source": ["website_url", "country", "reliability"],
+    "Tag": ["color"],
+    "Author": ["email", "country", "rating", "role", "joined_at"],
+    "Article": ["url", "publish_date", "views_count", "likes_count", "shares_count", "is_active"],
+}
+
 
 @dataclass(frozen=True)
 class PropertyGraph:
@@ -50,7 +59,8 @@ def build_graph(m: NewsModel) -> PropertyGraph:
     """Vertices (one per row of each table) and the five edge types, each edge once."""
     def vertices(df: DataFrame, label: str, name: F.Column) -> DataFrame:
         return df.select(_node(label, "id").alias("id"), F.lit(label).alias("label"),
-                         F.col("id").alias("key"), name.alias("name"))
+                         F.col("id").alias("key"), name.alias("name"),
+                         F.to_json(F.struct(*PROPERTIES[label])).alias("properties"))
 
     verts = (vertices(m.categories, "Category", F.col("name"))
              .unionByName(vertices(m.sources, "Source", F.col("name")))

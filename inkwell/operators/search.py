@@ -44,6 +44,11 @@ def build_postings(docs: DataFrame, weights: dict[str, int] | None = None) -> Da
     return uses.groupBy("term", "id").agg(F.sum("w").cast("bigint").alias("weight"))
 
 
+def by_term(postings: DataFrame) -> DataFrame:
+    """The postings in term order, so that a stored index is read only where a query's terms are."""
+    return postings.repartitionByRange("term", "id").sortWithinPartitions("term", "id")
+
+
 def _scores(postings: DataFrame, query: str) -> DataFrame:
     terms = tokenize_text(query)
     return (postings.where(F.col("term").isin(*terms)).groupBy("id")
@@ -54,8 +59,10 @@ def text_search(docs: DataFrame, query: str = "rair kistgrio", k: int = 20,
                 postings: DataFrame | None = None) -> DataFrame:
     """Top ``k`` documents matching any query term, by summed posting weight."""
     postings = build_postings(docs) if postings is None else postings
-    scored = _scores(postings, query).join(docs.select("id", "title"), "id")
-    return top_k(scored.select("id", "title", "score"), [F.col("score").desc(), F.col("id").asc()], k)
+    order = [F.col("score").desc(), F.col("id").asc()]
+    # Titles are fetched only for the k best.
+    scored = _scores(postings, query).orderBy(*order).limit(k).join(docs.select("id", "title"), "id")
+    return top_k(scored.select("id", "title", "score"), order, k)
 
 
 def phrase_search(docs: DataFrame, phrase: str = "rair and") -> DataFrame:

@@ -4,6 +4,7 @@ import pytest
 
 from inkwell.operators import graph
 from inkwell.plans import graph as jobs
+from inkwell.sources.tables import load_tables
 from tests.compare import assert_same, duck
 
 CASES = [
@@ -90,3 +91,9 @@ def test_common_neighbors_pruning_matches_brute_force(spark):
     pairs = sorted(((-len(tag_sets[a] & tag_sets[b]), a, b) for a, b in permutations(tag_sets, 2)
                     if tag_sets[a] & tag_sets[b]))[:10]
     assert got == [(a, b, -c) for c, a, b in pairs]
+
+
+def test_nodes_carry_their_properties(spark, small_dir):
+    m = load_tables(spark, small_dir)
+    found = graph.build_graph(m).vertices.where("label = 'Source'").selectExpr("key", "get_json_object(properties, '$.country') AS c")
+    assert {tuple(r) for r in found.collect()} == {tuple(r) for r in m.sources.select("id", "country").collect()}
