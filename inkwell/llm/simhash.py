@@ -201,10 +201,19 @@ def keep_one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: st
                            shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """The rows of ``docs`` without near-duplicates: of each group, the document with the smallest id stays, once.
 
-    Rows without an id can't be told apart and all stay. Columns don't change.
+    Documents are told apart by id and text, so unrelated texts with the same id
+    all stay. Rows without an id can't be told apart and stay too. Columns don't
+    change.
     """
-    groups = simhash_groups(docs, id_col, text_col, shingle_words, max_bits)
-    first = groups.where(F.col(id_col) == F.col("component_id")).select(id_col).distinct()
-    place = F.row_number().over(Window.partitionBy(id_col).orderBy(id_col))
-    chosen = docs.join(first, id_col, "left_semi").select(*docs.columns, place.alias("_place")).where("_place = 1")
+    shared_dir(docs.sparkSession)
+    known = docs.where(F.col(id_col).isNotNull()).withColumn("_digest", F.xxhash64(F.col(text_col).cast("string")))
+    prints = fingerprints(known, "_digest", text_col, shingle_words).distinct().checkpoint()
+    smallest = known.groupBy(F.col("_digest").alias("id")).agg(F.min(id_col).alias("doc"))
+    # Equal fingerprints are one node, named by the fingerprint; (document, digest) tells which text stays.
+    nodes = prints.join(smallest, "id").groupBy(F.col("fp").alias("node")).agg(F.min(F.struct("doc", "id")).alias("first"))
+    groups = connected_components(near_links(prints.select("fp", F.col("fp").alias("node")).distinct(), max_bits))
+    first = nodes.join(groups, "node", "left").groupBy(F.coalesce("component", "node")).agg(F.min("first").alias("first"))
+    first = first.select(F.col("first.doc").alias(id_col), F.col("first.id").alias("_digest"))
+    place = F.row_number().over(Window.partitionBy(id_col, "_digest").orderBy(id_col))
+    chosen = known.join(first, [id_col, "_digest"], "left_semi").select(*docs.columns, place.alias("_place")).where("_place = 1")
     return chosen.select(*docs.columns).union(docs.where(F.col(id_col).isNull()))

@@ -7,7 +7,7 @@ import pytest
 import xxhash
 
 from inkwell.llm.components import connected_components
-from inkwell.llm.simhash import near_links, simhash_groups
+from inkwell.llm.simhash import keep_one_of_each_group, near_links, simhash_groups
 
 
 def slow_fingerprint(text):
@@ -101,3 +101,10 @@ def test_empty_table_and_missing_ids(spark):
     assert simhash_groups(spark.createDataFrame([], schema)).collect() == []
     got = simhash_groups(spark.createDataFrame([(None, "a b c d"), (3, "a b c d"), (None, "other")], schema)).collect()
     assert sorted((r.doc_id is None, r.component_id is None) for r in got) == [(False, False), (True, False), (True, True)]
+
+
+def test_unrelated_texts_with_one_id_both_stay(spark):
+    first, second = (" ".join(f"{w}{i}" for i in range(60)) for w in ("tree", "lamp"))
+    docs = [(1, first), (1, second), (1, first), (2, first), (3, second.upper()), (None, first)]
+    kept = keep_one_of_each_group(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text.lower()) for r in kept) == sorted([(0, first), (1, first), (1, second)])
