@@ -13,15 +13,18 @@ from pyspark.sql import functions as F
 
 from inkwell.llm import (
     contamination,
+    hard_negatives,
     hilbert,
     inner_products,
     language,
     licences,
+    merkle,
     pieces,
     quality,
     repeats,
     simhash,
     toxicity,
+    vantage,
 )
 from inkwell.llm.samples import crc_fold
 from inkwell.session import table_path
@@ -88,6 +91,33 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return inner_products.top_products(read(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0, 5, scale=256.0)
 
 
+def vantage_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty nearest vectors found for every twentieth one."""
+    vectors = read(spark, data_dir, "embeddings")
+    return vantage.nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), 20)
+
+
+def hard_negative_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three hard negatives for each positive of every fiftieth vector. A seventh of the labels is moved on by one."""
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = read(spark, data_dir, "embeddings").withColumn("label", moved)
+    return hard_negatives.mine_hard_negatives(vectors, F.col("vec_id") % 50 == 0)
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's Merkle proof, and whether it still holds after line breaks were lost in half of the texts."""
+    docs = read(spark, data_dir, "documents")
+    fields = ["doc_id", "source", "lang", "n_chars"]
+    harmed = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0) & F.contains("text", F.lit("\n"))
+    now = F.when(harmed, merkle.row_digest(*fields, F.replace("text", F.lit("\n"), F.lit(""))))
+    manifest = merkle.merkle_manifest(docs, merkle.row_digest(*fields, "text"), "source", "doc_id", F.col("doc_id"), now.alias("now"))
+    siblings = F.array_join(F.flatten(F.transform("proof", lambda s: F.array(s["before"], s["after"]))), "")
+    return manifest.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"),
+        merkle.folded(F.coalesce("now", "leaf"), F.col("proof")).alias("folded_root")).withColumn(
+        "verified", F.col("folded_root") == F.col("root"))
+
+
 def document_shards(spark: SparkSession, data_dir: str, shards: int = 24) -> DataFrame:
     """Each document's shard and place in it, along a curve through source, language and size."""
     text = F.coalesce("text", F.lit(""))
