@@ -9,9 +9,11 @@ together in all the columns.
 
 from __future__ import annotations
 
+from bisect import bisect_left
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -50,27 +52,48 @@ def hilbert_index(coordinates: np.ndarray, bits: int) -> np.ndarray:
     return index
 
 
-def _as_number(df: DataFrame, column: str) -> Column:
-    """A number in the order of the column's values; strings go by their first six bytes."""
-    if isinstance(df.schema[column].dataType, T.StringType):
-        start = F.rpad(F.hex(F.substring(F.encode(column, "UTF-8"), 1, 6)), 12, "0")
-        return F.conv(start, 16, 10).cast("double")
-    return F.col(column).cast("double")
+def string_cuts(df: DataFrame, column: str, ranges: int) -> list[tuple[str, int]]:
+    """Where a string column passes from one of ``ranges`` equal shares of the rows to another: (last value, next share).
+
+    A value with many rows passes over several shares at once.
+    """
+    shared_dir(df.sparkSession)
+    counts = df.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("value")).agg(F.count("*").alias("n"))
+    placed = counts.orderBy("value").withColumn("part", F.spark_partition_id()).checkpoint()
+    before, starts = 0, []
+    for part, n in sorted((r.part, r.n) for r in placed.groupBy("part").agg(F.sum("n").alias("n")).collect()):
+        starts.append((part, before))
+        before += n
+    if not starts:
+        return []
+    offsets = df.sparkSession.createDataFrame(starts, "part int, before long")
+    upto = F.col("before") + F.sum("n").over(Window.partitionBy("part").orderBy("value"))
+    counted = placed.join(F.broadcast(offsets), "part").withColumn("upto", upto)
+    range_of = lambda rows: F.floor(rows * ranges / F.lit(before))
+    passed = counted.withColumn("next", range_of(F.col("upto"))).where(F.col("next") > range_of(F.col("upto") - F.col("n")))
+    return sorted((r.value, r.next) for r in passed.select("value", "next").collect())
 
 
 def curve_positions(df: DataFrame, columns: list[str], bits: int = BITS) -> Column:
     """The Hilbert index of each row over the given columns. Nulls lie before all values."""
+    strings = {c for c in columns if isinstance(df.schema[c].dataType, T.StringType)}
     shares = [i / (1 << bits) for i in range(1, 1 << bits)]
-    cuts = df.agg(*[F.percentile_approx(_as_number(df, c), shares, 10_000) for c in columns]).first()
-    edges = [np.array(c if c is not None else [], np.float64) for c in cuts]
+    numbers = [c for c in columns if c not in strings]
+    found = df.agg(*[F.percentile_approx(F.col(c).cast("double"), shares, 10_000).alias(c) for c in numbers]).first() if numbers else {}
+    cuts = {c: string_cuts(df, c, 1 << bits) if c in strings else np.array(found[c] or [], np.float64) for c in columns}
+
+    def cells(values: pd.Series, column: str) -> np.ndarray:
+        if column not in strings:
+            return np.where(values.isna(), 0, np.searchsorted(cuts[column], values.to_numpy(np.float64), side="right"))
+        codes, distinct = pd.factorize(values)
+        ends, shares = [v for v, _ in cuts[column]], [0, *(share for _, share in cuts[column])]
+        return np.array([*(shares[bisect_left(ends, v)] for v in distinct), 0], np.int64)[codes]
 
     @F.pandas_udf("long")
     def position(*values: pd.Series) -> pd.Series:
-        cells = [np.where(v.isna(), 0, np.searchsorted(e, v.to_numpy(np.float64), side="right"))
-                 for v, e in zip(values, edges, strict=True)]
-        return pd.Series(hilbert_index(np.stack(cells, axis=1), bits))
+        return pd.Series(hilbert_index(np.stack([cells(v, c) for v, c in zip(values, columns, strict=True)], axis=1), bits))
 
-    return position(*[_as_number(df, c) for c in columns])
+    return position(*[F.col(c) if c in strings else F.col(c).cast("double") for c in columns])
 
 
 def curve_shards(df: DataFrame, columns: list[str], shards: int, ties: list[str]) -> DataFrame:

@@ -136,7 +136,5 @@ def piece_model(folder: str | None = None, name: str = "piece_bpe_32k.model") ->
 
 def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SentencePiece ids, and whether they spell its text again."""
-    model = piece_model()
-    encoded = pieces.encode_pieces(read(spark, data_dir, "documents").select("doc_id", "text"), model)
-    return pieces.decode_pieces(encoded, model).select(
-        "doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"), F.col("decoded").eqNullSafe(F.col("text")).alias("round_trip"))
+    encoded = pieces.encode_pieces(read(spark, data_dir, "documents").select("doc_id", "text"), piece_model(), check_col="round_trip")
+    return encoded.select("doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"), "round_trip")

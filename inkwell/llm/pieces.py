@@ -31,11 +31,37 @@ from inkwell.llm.textbytes import slices
 
 MARK = "▁"
 
-#: Most encoded words that a Python worker keeps for its next texts.
-CACHED_WORDS = 400_000
+#: Bytes of encoded words, and pairs of pieces, that a Python worker keeps for its next texts.
+CACHED_BYTES = 80 << 20
+CACHED_PAIRS = 200_000
 
-_ENCODED: dict[int, dict[str, bytes]] = {}
-_STABLE: dict[int, dict[tuple[int, int], bool]] = {}
+#: What an entry of a cache takes beside its text, about.
+_ENTRY_BYTES = 170
+
+
+class RecentWords:
+    """The encoded words that were last used, in at most CACHED_BYTES: two halves, of which the older one is let go."""
+
+    def __init__(self) -> None:
+        self.new: dict[str, bytes] = {}
+        self.old: dict[str, bytes] = {}
+        self.size = 0
+
+    def known(self, words: set[str]) -> dict[str, bytes]:
+        found = {w: self.new[w] for w in words & self.new.keys()}
+        return found | {w: self.old[w] for w in words & self.old.keys() if w not in found}
+
+    def keep(self, encoded: dict[str, bytes]) -> None:
+        for word, ids in encoded.items():
+            if word not in self.new:
+                self.size += len(word) + len(ids) + _ENTRY_BYTES
+                if self.size > CACHED_BYTES // 2:
+                    self.old, self.new, self.size = self.new, {}, 0
+                self.new[word] = ids
+
+
+_RECENT: dict[int, RecentWords] = {}
+_STABLE: dict[int, dict[int, bool]] = {}
 
 
 class PieceModel:
@@ -51,6 +77,7 @@ class PieceModel:
         self.merges, self.dummy_prefix = merges, dummy_prefix
         self.ids = {p: i for i, p in enumerate(pieces) if i not in hidden}
         self.longest = max(map(len, self.ids), default=1)
+        self.unknown_score = min(scores, default=0.0) - 10
         if any(MARK in p.lstrip(MARK) for p in self.ids):
             raise ValueError("the model has pieces that reach over the start of a word")
         # Merging never crosses a line break that is in no longer piece.
@@ -63,13 +90,17 @@ class PieceModel:
             self._split_pieces()
 
     @classmethod
-    def load(cls, path: str, merges: bool = True) -> PieceModel:
+    def load(cls, path: str, merges: bool | None = None) -> PieceModel:
+        """The model in a file. Unless ``merges`` says so, the scores tell its kind: merge ranks are whole numbers, 0, -1, -2, ..."""
         model = sentencepiece.SentencePieceProcessor(model_file=path)
         size = model.get_piece_size()
         pieces = [model.id_to_piece(i) for i in range(size)]
         byte_ids = {int(p[3:5], 16): i for i, p in enumerate(pieces) if model.is_byte(i)}
         hidden = {i for i in range(size) if model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i)}
-        return cls(pieces, [model.get_score(i) for i in range(size)], byte_ids, hidden, merges,
+        scores = [model.get_score(i) for i in range(size)]
+        if merges is None:
+            merges = all(scores[i] == int(scores[i]) for i in range(size) if i not in hidden)
+        return cls(pieces, scores, byte_ids, hidden, merges,
                    model.encode("a", out_type=str)[0].startswith(MARK))
 
     def _split_pieces(self) -> None:
@@ -78,8 +109,7 @@ class PieceModel:
             if len(piece) == 1:
                 continue
             state: list = [None]
-            for end in range(1, len(piece)):
-                state.append(self._last_by_merging(piece, end, state))
+            self._extend_by_merging(piece[:-1], state)
             for cut in range(1, len(piece)):
                 left, right = self.ids.get(piece[:cut]), self.ids.get(piece[cut:])
                 if left is not None and right is not None and state[cut] == left and self._stable(left, right, self.scores[i]):
@@ -112,39 +142,44 @@ class PieceModel:
             else:
                 limit, limit_is_right, left = self.scores[left], False, a[1]
 
-    def _last_by_merging(self, word: str, end: int, state: list) -> int | None:
-        """The last piece of ``word[:end]``, given the last pieces of its shorter prefixes; None for an unknown character."""
-        ids, pairs = self.ids, _STABLE.setdefault(self.key, {})
-        for start in range(end - 1, max(0, end - self.longest) - 1, -1):
-            piece = ids.get(word[start:end])
-            if piece is None:
-                continue
-            before = state[start]
-            if before is None:
-                return piece
-            fits = pairs.get((before, piece))
-            if fits is None:
-                if len(pairs) > 2 * CACHED_WORDS:
-                    pairs.clear()
-                fits = pairs[before, piece] = self._stable(before, piece)
-            if fits:
-                return piece
-        return None
-
-    def _last_by_score(self, word: str, end: int, state: list) -> tuple[float, int | None]:
-        """The best total score of ``word[:end]`` and its last piece."""
-        best = (state[end - 1][0] + min(self.scores) - 10, None)
-        for start in range(max(0, end - self.longest), end):
-            piece = self.ids.get(word[start:end])
-            if piece is not None:
-                score = state[start][0] + self.scores[piece]
-                if best[1] is None or score > best[0]:
-                    best = (score, piece)
-        return best
+    def _extend_by_merging(self, word: str, state: list) -> None:
+        """Add the last piece of each longer prefix of ``word`` to those of the shorter ones; None for an unknown character."""
+        ids, pairs, longest, size = self.ids, _STABLE.setdefault(self.key, {}), self.longest, len(self.pieces)
+        if len(pairs) > CACHED_PAIRS:
+            pairs.clear()
+        for end in range(len(state), len(word) + 1):
+            for start in range(end - 1, max(0, end - longest) - 1, -1):
+                piece = ids.get(word[start:end])
+                if piece is None:
+                    continue
+                before = state[start]
+                if before is None:
+                    break
+                pair = before * size + piece
+                fits = pairs.get(pair)
+                if fits is None:
+                    fits = pairs[pair] = self._stable(before, piece)
+                if fits:
+                    break
+            else:
+                piece = None
+            state.append(piece)
+
+    def _extend_by_score(self, word: str, state: list) -> None:
+        """Add the best total score and the last piece of each longer prefix of ``word``."""
+        for end in range(len(state), len(word) + 1):
+            best = (state[end - 1][0] + self.unknown_score, None)
+            for start in range(max(0, end - self.longest), end):
+                piece = self.ids.get(word[start:end])
+                if piece is not None:
+                    score = state[start][0] + self.scores[piece]
+                    if best[1] is None or score > best[0]:
+                        best = (score, piece)
+            state.append(best)
 
     def encode_words(self, words: Iterable[str]) -> dict[str, bytes]:
         """The piece ids (as 32-bit integers) of every word, by a walk through the words' trie."""
-        step: Callable = self._last_by_merging if self.merges else self._last_by_score
+        extend: Callable = self._extend_by_merging if self.merges else self._extend_by_score
         state: list = [None if self.merges else (0.0, None)]
         done, last = {}, ""
         for word in sorted(words):
@@ -154,8 +189,7 @@ class PieceModel:
                     break
                 shared += 1
             del state[shared + 1:]
-            for end in range(shared + 1, len(word) + 1):
-                state.append(step(word, end, state))
+            extend(word, state)
             last = word
             found, end = [], len(word)
             while end:
@@ -171,13 +205,12 @@ class PieceModel:
 
     def encode(self, texts: list[str | None]) -> list[bytes | None]:
         """The ids of each text, as packed 32-bit integers."""
-        known = _ENCODED.setdefault(self.key, {})
+        recent = _RECENT.setdefault(self.key, RecentWords())
         split = [self.words.findall((MARK if self.dummy_prefix else "") + t.replace(" ", MARK)) if t else [] for t in texts]
-        fresh = {w for words in split for w in words if w not in known}
-        if len(known) + len(fresh) > CACHED_WORDS:
-            known.clear()
-            fresh = {w for words in split for w in words}
-        known.update(self.encode_words(fresh))
+        words = set().union(*split)
+        known = recent.known(words)
+        known |= self.encode_words(words - known.keys())
+        recent.keep(known)
         return [None if t is None else b"".join(map(known.__getitem__, words)) for t, words in zip(texts, split, strict=True)]
 
     @cached_property
@@ -192,38 +225,55 @@ class PieceModel:
         return text[1:] if self.dummy_prefix and text.startswith(" ") else text
 
 
-def _with(df: DataFrame, column: str, kind: T.DataType, step: Callable[[pa.RecordBatch], pa.Array], text_col: str,
-          limit: int) -> DataFrame:
-    kept = [f for f in df.schema if f.name != column]
+#: Characters of text that are encoded at once.
+SLICE_CHARS = 1 << 20
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in (slices(batch, text_col, limit) if text_col else (batch.slice(i, 256) for i in range(0, batch.num_rows, 256))):
-                yield part.append_column(column, step(part))
-
-    return df.select(*[f.name for f in kept]).mapInArrow(run, T.StructType([*kept, T.StructField(column, kind)]))
 
-
-def encode_pieces(docs: DataFrame, model: PieceModel, text_col: str = "text", ids_col: str = "piece_ids") -> DataFrame:
+def encode_pieces(docs: DataFrame, model: PieceModel, text_col: str = "text", ids_col: str = "piece_ids",
+                  check_col: str | None = None) -> DataFrame:
     """All rows and columns of ``docs`` with the piece ids of the text.
 
     The ids are those that the SentencePiece library gives for the model. A
-    null text has null ids, an empty one none. A column named like ``ids_col``
-    is replaced.
+    null text has null ids, an empty one none. With ``check_col``, the ids are
+    also decoded, and the column tells whether they spell the text again (true
+    for null). Columns named like the new ones are replaced.
     """
-    def step(part: pa.RecordBatch) -> pa.Array:
-        packed = model.encode(part.column(text_col).to_pylist())
-        sizes = np.cumsum([0] + [len(p or b"") // 4 for p in packed])
-        offsets = pa.array(sizes, pa.int32(), mask=np.array([p is None for p in packed] + [False]))
-        return pa.ListArray.from_arrays(offsets, pa.array(np.frombuffer(b"".join(p or b"" for p in packed), np.int32)))
+    kept = [f for f in docs.schema if f.name not in (ids_col, check_col)]
+    added = [T.StructField(ids_col, T.ArrayType(T.IntegerType()))]
+    if check_col:
+        added.append(T.StructField(check_col, T.BooleanType()))
 
-    return _with(docs, ids_col, T.ArrayType(T.IntegerType()), step, text_col, 1 << 21)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, text_col, SLICE_CHARS):
+                texts = part.column(text_col).to_pylist()
+                packed = model.encode(texts)
+                sizes = np.cumsum([0] + [len(p or b"") // 4 for p in packed])
+                offsets = pa.array(sizes, pa.int32(), mask=np.array([p is None for p in packed] + [False]))
+                ids = pa.ListArray.from_arrays(offsets, pa.array(np.frombuffer(b"".join(p or b"" for p in packed), np.int32)))
+                out = part.select([f.name for f in kept]).append_column(ids_col, ids)
+                if check_col:
+                    out = out.append_column(check_col, pa.array([
+                        t is None or model.decode(np.frombuffer(p, np.int32)) == t for t, p in zip(texts, packed, strict=True)]))
+                yield out
+
+    # A text column with the name of a new one is read before it is replaced.
+    names = dict.fromkeys([*(f.name for f in kept), text_col])
+    return docs.select(*names).mapInArrow(run, T.StructType([*kept, *added]))
 
 
 def decode_pieces(encoded: DataFrame, model: PieceModel, ids_col: str = "piece_ids", text_col: str = "decoded") -> DataFrame:
-    """All rows and columns with the text that the ids spell; null ids give a null text."""
-    def step(part: pa.RecordBatch) -> pa.Array:
-        return pa.array([model.decode(v.values.to_numpy(zero_copy_only=False)) if v.is_valid else None
-                         for v in part.column(ids_col)], pa.string())
+    """All rows and columns with the text that the ids spell; null ids give a null text.
+
+    A column named like ``text_col`` is replaced.
+    """
+    kept = [f for f in encoded.schema if f.name != text_col]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in (batch.slice(i, 256) for i in range(0, batch.num_rows, 256)):
+                yield part.append_column(text_col, pa.array(
+                    [model.decode(v.values.to_numpy(zero_copy_only=False)) if v.is_valid else None
+                     for v in part.column(ids_col)], pa.string()))
 
-    return _with(encoded, text_col, T.StringType(), step, "", 0)
+    return encoded.select(*[f.name for f in kept]).mapInArrow(run, T.StructType([*kept, T.StructField(text_col, T.StringType())]))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 #: Bytes of text handled at once; it bounds a task's working arrays. A longer text is a slice of its own.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 
 #: The characters between words: space, tab, line feed, vertical tab, form feed, carriage return.
 WHITESPACE = b" \t\n\v\f\r"

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from inkwell.llm.hilbert import curve_shards, hilbert_index, write_shards
+from inkwell.llm.hilbert import curve_shards, hilbert_index, string_cuts, write_shards
 from inkwell.llm.inner_products import top_products
 
 
@@ -74,6 +74,15 @@ def test_shards_are_even_gapless_and_prunable(spark, tmp_path):
     assert np.mean([s for s, _ in spans]) < 7 and np.mean([w for _, w in spans]) < 0.85 * 10 ** 6
 
 
+def test_strings_with_a_long_common_start_are_told_apart(spark, tmp_path):
+    rows = [(i, f"https://news.example/{i * 7 % 40:02}") for i in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string").repartition(5)
+    assert string_cuts(docs, "source", 8) == [(f"https://news.example/{i * 5 - 1:02}", i) for i in range(1, 9)]
+    write_shards(curve_shards(docs, ["source"], 10, ["doc_id"]), str(tmp_path / "out"))
+    held = [set(pq.read_table(f, partitioning=None)["source"].to_pylist()) for f in (tmp_path / "out").rglob("*.parquet")]
+    assert len(held) == 10 and max(map(len, held)) <= 5
+
+
 def test_shards_of_few_or_no_rows(spark):
     schema = "doc_id long, source string"
     assert curve_shards(spark.createDataFrame([], schema), ["source"], 4, ["doc_id"]).collect() == []
