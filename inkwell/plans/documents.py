@@ -181,12 +181,12 @@ def read_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 # search and dedup -------------------------------------------------------------
 def build_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """(Re)builds and writes the postings table."""
-    return rebuild(spark, data_dir, "postings", lambda: search.by_term(search.build_postings(_docs(spark, data_dir))))
+    return rebuild(spark, data_dir, "postings", ("article_docs",), lambda: search.by_term(search.build_postings(_docs(spark, data_dir))))
 
 
 def _postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The postings table, built once per application: searches read the index, not every text."""
-    return built_once(spark, data_dir, "postings", lambda: search.by_term(search.build_postings(_docs(spark, data_dir))))
+    """The postings table, built again only after the collection has changed: searches read the index, not every text."""
+    return built_once(spark, data_dir, "postings", ("article_docs",), lambda: search.by_term(search.build_postings(_docs(spark, data_dir))))
 
 
 def text_search(spark: SparkSession, data_dir: str) -> DataFrame:

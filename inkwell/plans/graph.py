@@ -8,24 +8,27 @@ from inkwell.operators import graph
 from inkwell.plans.warehouse import built_once, rebuild
 from inkwell.sources.tables import load_tables
 
+#: The tables that the graph is built from.
+SOURCES = ("articles", "categories", "sources", "authors", "tags", "article_tags")
+
 
 def _mg(spark: SparkSession, data_dir: str):
-    """The model and its graph, built and stored once per application and store.
+    """The model and its graph, built again only after the store has changed.
 
     Traversals then read one compact edge table instead of re-deriving every
     edge type from the store for each hop.
     """
     m = load_tables(spark, data_dir)
     g = graph.build_graph(m)
-    return m, graph.PropertyGraph(built_once(spark, data_dir, "graph_vertices", lambda: g.vertices),
-                                  built_once(spark, data_dir, "graph_edges", lambda: g.edges))
+    return m, graph.PropertyGraph(built_once(spark, data_dir, "graph_vertices", SOURCES, lambda: g.vertices),
+                                  built_once(spark, data_dir, "graph_edges", SOURCES, lambda: g.edges))
 
 
 def build_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """(Re)builds the graph and writes the vertices and edges tables; returns the edges."""
     g = graph.build_graph(load_tables(spark, data_dir))
-    rebuild(spark, data_dir, "graph_vertices", lambda: g.vertices)
-    return rebuild(spark, data_dir, "graph_edges", lambda: g.edges).select("src", "dst", "rel")
+    rebuild(spark, data_dir, "graph_vertices", SOURCES, lambda: g.vertices)
+    return rebuild(spark, data_dir, "graph_edges", SOURCES, lambda: g.edges).select("src", "dst", "rel")
 
 
 def filter_nodes(spark: SparkSession, data_dir: str) -> DataFrame:

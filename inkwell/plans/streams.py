@@ -21,8 +21,9 @@ from inkwell.operators.ranking import top_k
 from inkwell.plans.warehouse import store_tag
 from inkwell.session import shared_dir
 from inkwell.streaming import events as ev
+from inkwell.streaming import topics
 from inkwell.streaming.sinks import BatchFolderSink, KeyedCounterTable, KeyedLatestTable
-from inkwell.streaming.trailing import trailing_counts
+from inkwell.streaming.trailing import STREAM_OUTPUT, trailing_counts, trailing_counts_stream
 
 WATERMARK = "2 minutes"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -114,14 +115,13 @@ def validate_events(spark: SparkSession, data_dir: str) -> DataFrame:
 # enrichment ------------------------------------------------------------------------
 def enrich_stream(spark: SparkSession, source: str, out: str, files_per_batch: int | None = None) -> BatchFolderSink:
     """Enrich view messages into ``out/enriched`` and publish them keyed by article to ``out/topic``."""
-    views = ev.enrich(ev.topic_objects(_source(spark, source, files_per_batch), ev.VIEWS_TOPIC))
-    enriched = BatchFolderSink(spark, f"{out}/enriched", views.schema)
-    topic = BatchFolderSink(spark, f"{out}/topic")
+    views = ev.enrich(ev.topic_objects(_source(spark, source, files_per_batch), ev.VIEWS_TOPIC), with_message=True)
+    enriched = BatchFolderSink(spark, f"{out}/enriched", views.drop("message").schema)
+    topic = topics.TopicWriter(spark, f"{out}/topic")
 
     def handle(rows: DataFrame, batch_id: int) -> None:
-        enriched.write(rows, batch_id)
-        topic.write(rows.select(F.col("article_key").alias("key"),
-                                F.to_json(F.struct(*rows.columns)).alias("value")), batch_id)
+        enriched.write(rows.drop("message"), batch_id)
+        topic.write(topics.messages(rows, topics.ENRICHED_VIEWS, F.col("article_key"), F.col("message")), batch_id)
 
     run_stream(views, handle, f"{out}/checkpoint")
     return enriched
@@ -132,6 +132,28 @@ def enrich_view_events(spark: SparkSession, data_dir: str) -> DataFrame:
         .drop("batch")
 
 
+def publish_totals(writer: topics.TopicWriter) -> Callable[[DataFrame, int], None]:
+    """A handler that publishes each changed view total as a message keyed by its article."""
+    def handle(totals: DataFrame, batch_id: int) -> None:
+        value = F.to_json(F.struct(F.col("article_key").alias("articleId"), F.col("total_views").alias("totalViews"), "updatedAt"))
+        writer.write(topics.messages(totals, topics.ARTICLE_VIEWS, F.col("article_key"), value), batch_id)
+    return handle
+
+
+def publish_view_topics(spark: SparkSession, data_dir: str, files_per_batch: int | None = None,
+                        source: str | None = None) -> DataFrame:
+    """Publishes enriched views and running article totals; reports per key what the two topics hold."""
+    out, source = job_folder(spark, data_dir, "publish_view_topics"), source or ev.table_glob(data_dir)
+    enrich_stream(spark, source, f"{out}/views", files_per_batch)
+    totals = topics.TopicWriter(spark, f"{out}/totals/topic")
+    running_count_stream(spark, source, f"{out}/totals", ev.VIEWS_TOPIC, "total_views", files_per_batch, publish_totals(totals))
+    sent = topics.TopicWriter(spark, f"{out}/views/topic").read().groupBy("key").agg(F.count("*").alias("enriched_messages"))
+    last = totals.read().groupBy("key").agg(F.max_by("value", "batch").alias("last_message"))
+    return sent.join(last, "key", "full").select(
+        F.col("key").alias("article_key"), F.coalesce("enriched_messages", F.lit(0)).alias("enriched_messages"),
+        F.get_json_object("last_message", "$.totalViews").cast("bigint").alias("last_total"), "last_message")
+
+
 # running counts ------------------------------------------------------------------
 def running_count_stream(spark: SparkSession, source: str, out: str, topic: str, total: str,
                          files_per_batch: int | None = None,
@@ -323,18 +345,31 @@ def publish_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     return sink.read().drop("batch")
 
 
-
+# trailing counts as they close -----------------------------------------------------
 def trailing_stream(spark: SparkSession, source: str, out: str, files_per_batch: int | None = None,
                     watermark: str = WATERMARK) -> BatchFolderSink:
-    """The trailing counts as a stream: one result per message once the watermark passes it."""
-    from inkwell.streaming.trailing import STREAM_OUTPUT as STREAM_OUTPUT_SCHEMA
-    from inkwell.streaming.trailing import trailing_counts_stream
+    """The trailing counts as a stream: one result per message once the watermark passes it.
 
-    sink = BatchFolderSink(spark, f"{out}/trailing", STREAM_OUTPUT_SCHEMA)
+    Each result also goes to ``out/topic``, as a message keyed by its category.
+    """
+    sink = BatchFolderSink(spark, f"{out}/trailing", f"{STREAM_OUTPUT}, category_name string")
+    writer = topics.TopicWriter(spark, f"{out}/topic")
     raw = ev.stream_event_log(spark, source, files_per_batch)
     views = (ev.view_times(ev.topic_objects(raw, ev.VIEWS_TOPIC), keep_kafka_key=True)
              .withWatermark("event_time", watermark)
              .dropDuplicates([*ev.MESSAGE_KEY, "event_time"]).drop("topic"))
-    run_stream(trailing_counts_stream(views), lambda batch, batch_id: sink.write(batch, batch_id),
-               f"{out}/checkpoint")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        named = batch.withColumn("category_name", ev.category_label(F.col("category_id")))
+        sink.write(named, batch_id)
+        value = F.to_json(F.struct(*named.columns))
+        writer.write(topics.messages(named, topics.TRAILING_VIEWS, F.col("category_id"), value), batch_id)
+
+    run_stream(trailing_counts_stream(views), handle, f"{out}/checkpoint")
     return sink
+
+
+def trailing_category_views_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per view message that the watermark has passed, the views of its category in the trailing 60 s."""
+    sink = trailing_stream(spark, ev.table_glob(data_dir), job_folder(spark, data_dir, "trailing_category_views"))
+    return sink.read().select("kafka_partition", "kafka_offset", "category_id", "category_name", "event_time", "trailing_count")

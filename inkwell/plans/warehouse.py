@@ -14,7 +14,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from inkwell.session import new_run_dir, shared_dir
+from inkwell.session import new_run_dir, shared_dir, table_path
 from inkwell.sources.store import VersionedTable
 
 
@@ -41,26 +41,40 @@ def stage(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-# Derived tables built in this application: (application id, store, name) -> version.
-_BUILT: dict[tuple[str, str, str], int] = {}
+# Derived tables built in this application: (application id, store, name) -> state of the source tables, version.
+_BUILT: dict[tuple[str, str, str], tuple[str, int]] = {}
 
 
-def built_once(spark: SparkSession, data_dir: str, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-    """A derived table (graph edges, search postings) built once per Spark application and store.
+def tables_state(spark: SparkSession, data_dir: str, sources: tuple[str, ...]) -> str:
+    """A digest of the files of the given tables, their sizes and times: it changes whenever a table does."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    found = []
+    for name in sources:
+        path = hadoop.Path(table_path(data_dir, name))
+        files = path.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(path, True)
+        while files.hasNext():
+            file = files.next()
+            found.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+    return hashlib.sha1(repr(sorted(found)).encode()).hexdigest()
+
+
+def built_once(spark: SparkSession, data_dir: str, name: str, sources: tuple[str, ...],
+               build: Callable[[], DataFrame]) -> DataFrame:
+    """A derived table (graph edges, search postings), built again only after one of its ``sources`` has changed.
 
     Later jobs of the same application read the stored version instead of
-    deriving it again; a new application builds it afresh, so a changed
-    store never meets a stale index.
+    deriving it again; a new application builds it afresh.
     """
-    key = (spark.sparkContext.applicationId, store_tag(data_dir), name)
-    target = table(spark, data_dir, name)
-    if key not in _BUILT:
-        _BUILT[key] = target.write(build())
-    return target.read_version(_BUILT[key])
+    key, state = (spark.sparkContext.applicationId, store_tag(data_dir), name), tables_state(spark, data_dir, sources)
+    if _BUILT.get(key, ("", 0))[0] != state:
+        return rebuild(spark, data_dir, name, sources, build)
+    return table(spark, data_dir, name).read_version(_BUILT[key][1])
 
 
-def rebuild(spark: SparkSession, data_dir: str, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+def rebuild(spark: SparkSession, data_dir: str, name: str, sources: tuple[str, ...],
+            build: Callable[[], DataFrame]) -> DataFrame:
     """Build the derived table now and make it the one later jobs of this application read."""
-    key = (spark.sparkContext.applicationId, store_tag(data_dir), name)
-    _BUILT[key] = table(spark, data_dir, name).write(build())
-    return table(spark, data_dir, name).read_version(_BUILT[key])
+    key, state = (spark.sparkContext.applicationId, store_tag(data_dir), name), tables_state(spark, data_dir, sources)
+    target = table(spark, data_dir, name)
+    _BUILT[key] = state, target.write(build())
+    return target.read_version(_BUILT[key][1])

@@ -219,8 +219,8 @@ def topic_objects(messages: DataFrame, topic: str) -> DataFrame:
     return with_parsed(messages.where(F.col("topic") == topic)).where(is_object("$"))
 
 
-def enrich(view_objects: DataFrame) -> DataFrame:
-    """Category label, engagement score and output key of each view message."""
+def enrich(view_objects: DataFrame, with_message: bool = False) -> DataFrame:
+    """Category label, engagement score and output key of each view message; on request also the ``message`` to publish."""
     views = F.coalesce(F.try_variant_get(F.col("_v"), "$.payload.viewsCount", "bigint"), F.lit(0))
     likes = F.coalesce(F.try_variant_get(F.col("_v"), "$.payload.likesCount", "bigint"), F.lit(0))
     ratio = F.least(likes.cast("decimal(20,0)") / F.greatest(views, F.lit(1)).cast("decimal(20,0)"), F.lit(1))
@@ -229,7 +229,16 @@ def enrich(view_objects: DataFrame) -> DataFrame:
         "kafka_offset", "kafka_partition", article_key().alias("article_key"),
         category_label(int_at("$.payload.categoryId", "int")).alias("category_label"),
         score.alias("engagement_score"), F.lit(True).alias("enriched"),
-        F.current_timestamp().alias("processed_at"))
+        F.current_timestamp().alias("processed_at"), *([enriched_message(score).alias("message")] if with_message else []))
+
+
+def enriched_message(score: Column) -> Column:
+    """The original JSON object of a view message with its enrichment added, as text."""
+    added = {"enriched": F.lit(True), "categoryLabel": category_label(int_at("$.payload.categoryId", "int")),
+             "engagementScore": score, "processedAt": F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'")}
+    original = F.map_filter(F.try_variant_get(F.col("_v"), "$", "map<string,variant>"), lambda name, _: ~name.isin(*added))
+    return F.to_json(F.map_concat(original, F.create_map(*[
+        x for name, value in added.items() for x in (F.lit(name), value.cast("variant"))])))
 
 
 def view_times(view_objects: DataFrame, keep_kafka_key: bool = False) -> DataFrame:
