@@ -302,6 +302,15 @@ def link_author_articles(docs: DataFrame) -> DataFrame:
             .agg(F.array_sort(F.collect_list("id")).alias("news_ids")))
 
 
+def profiles_with_news(docs: DataFrame, linked: DataFrame) -> DataFrame:
+    """The authors' profiles with ``newsIds``: the ids linked to any email that documents give for their name (null if none)."""
+    emails = docs.select(d.author_name().alias("_name"), F.col("author.email").alias("author_email")).distinct()
+    news = emails.join(linked, "author_email").select("_name", F.explode("news_ids").alias("news_id")).groupBy("_name").agg(
+        F.array_sort(F.collect_set("news_id")).alias("newsIds"))
+    profiles = author_profiles(docs)
+    return profiles.join(news, profiles["author_name"].eqNullSafe(news["_name"]), "left").drop("_name")
+
+
 def link_comment_ids(docs: DataFrame, comments: DataFrame) -> DataFrame:
     """Each document's comment ids rebuilt from the comments collection by exact title."""
     by_title = (comments.where(F.col("article_title").isNotNull())

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from inkwell.functions import docs as d
 from inkwell.functions.periods import as_instant
 from inkwell.functions.text import title_key
+from inkwell.operators.document_edits import Edit, add, append, apply_edit, put
 from inkwell.sources.ingest import canonical_fields, parsed, string_at, validation_reason
 
 DEFAULT_AS_OF = "2025-01-01"
@@ -24,25 +25,13 @@ def _struct_of(docs: DataFrame, name: str) -> Column:
     return d.ensure_struct(name, docs.schema[name].dataType)
 
 
-def _append(arr: Column, value: str) -> Column:
-    return F.array_append(F.coalesce(arr, F.array().cast("array<string>")), F.lit(value))
-
-
 # --------------------------------------------------------------------------
 def update_where(docs: DataFrame, as_of=DEFAULT_AS_OF, category: str = "technology",
                  views_inc: int = 10, comments_inc: int = 1, reading_level: str = "advanced") -> DataFrame:
     """``$set``/``$inc`` on active documents of ``category``, stamping ``updatedAt``."""
-    hit = F.coalesce((F.col("category") == category) & d.active(), F.lit(False))
-    metrics = _struct_of(docs, "metrics")
-    metadata = _struct_of(docs, "metadata")
-    new_metrics = (metrics.withField("views", F.coalesce(metrics["views"], F.lit(0)) + views_inc)
-                   .withField("comments_count", F.coalesce(metrics["comments_count"], F.lit(0)) + comments_inc))
-    new_metadata = metadata.withField("readingLevel", F.lit(reading_level))
-    return docs.withColumns({
-        "metrics": F.when(hit, new_metrics).otherwise(F.col("metrics")),
-        "metadata": F.when(hit, new_metadata).otherwise(F.col("metadata")),
-        "updatedAt": F.when(hit, F.lit(as_instant(as_of))).otherwise(F.col("updatedAt")),
-    })
+    return apply_edit(docs, Edit((F.col("category") == category) & d.active(), {
+        "metrics.views": add(views_inc), "metrics.comments_count": add(comments_inc),
+        "metadata.readingLevel": put(reading_level), "updatedAt": put(as_instant(as_of))}))
 
 
 def update_where_report(edited: DataFrame) -> DataFrame:
@@ -57,17 +46,8 @@ def append_to_array(docs: DataFrame, category: str = "sports", tag: str = "victo
                     image: str = "https://media.example/g/victory.jpg",
                     topic: str = "victory-celebration") -> DataFrame:
     """``$push`` a tag and an image, ``$addToSet`` a topic, on breaking documents of ``category``."""
-    hit = F.coalesce((F.col("category") == category) & F.col("metadata.isBreaking"), F.lit(False))
-    metadata = _struct_of(docs, "metadata")
-    media = _struct_of(docs, "media")
-    topics = F.coalesce(metadata["topics"], F.array().cast("array<string>"))
-    new_topics = F.when(F.array_contains(topics, topic), topics).otherwise(F.array_append(topics, F.lit(topic)))
-    new_metadata = metadata.withField("tags", _append(metadata["tags"], tag)).withField("topics", new_topics)
-    new_media = media.withField("gallery", _append(media["gallery"], image))
-    return docs.withColumns({
-        "metadata": F.when(hit, new_metadata).otherwise(F.col("metadata")),
-        "media": F.when(hit, new_media).otherwise(F.col("media")),
-    })
+    return apply_edit(docs, Edit((F.col("category") == category) & F.col("metadata.isBreaking"), {
+        "metadata.tags": append(tag), "metadata.topics": append(topic, unless_there=True), "media.gallery": append(image)}))
 
 
 def append_to_array_report(edited: DataFrame) -> DataFrame:
@@ -79,10 +59,8 @@ def append_to_array_report(edited: DataFrame) -> DataFrame:
 def update_array_elements(docs: DataFrame, comment_id: int = 600000101, likes: int = 25,
                           approved: bool = True) -> DataFrame:
     """``arrayFilters``: edit the embedded comments with ``comment_id`` in place."""
-    edited = F.transform("comments", lambda c: F.when(
-        c["comment_id"] == comment_id,
-        c.withField("likes", F.lit(likes)).withField("is_approved", F.lit(approved))).otherwise(c))
-    return docs.withColumn("comments", edited)
+    return apply_edit(docs, Edit(F.lit(True), {"comments[].likes": put(likes), "comments[].is_approved": put(approved)},
+                                 elements=lambda c: c["comment_id"] == comment_id))
 
 
 def update_array_elements_report(edited: DataFrame, comment_id: int = 600000101) -> DataFrame:
@@ -91,9 +69,10 @@ def update_array_elements_report(edited: DataFrame, comment_id: int = 600000101)
 
 
 # --------------------------------------------------------------------------
-def delete_where(docs: DataFrame, min_views: int = 100) -> DataFrame:
-    """Delete inactive, archived or unpopular documents; an unknown condition keeps the row."""
-    gone = ~F.col("metadata.isActive") | F.col("status.is_archived") | (d.views() < min_views)
+def delete_where(docs: DataFrame, gone: Column | None = None, min_views: int = 100) -> DataFrame:
+    """Delete the documents that meet a condition (by default inactive, archived or unpopular ones); an unknown one keeps the row."""
+    if gone is None:
+        gone = ~F.col("metadata.isActive") | F.col("status.is_archived") | (d.views() < min_views)
     return docs.where(~F.coalesce(gone, F.lit(False)))
 
 

@@ -112,8 +112,15 @@ def category_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def link_author_articles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Writes ``newsIds`` onto the authors statistics collection (keyed by email)."""
-    return _replace(spark, data_dir, "authors_news_ids", documents.link_author_articles(_docs(spark, data_dir)))
+    """Writes ``newsIds`` onto the authors statistics collection.
+
+    An author's statistics are by name; they get the ids of all documents under
+    the author's emails.
+    """
+    docs = _docs(spark, data_dir)
+    linked = stage(spark, documents.link_author_articles(docs), "link_author_articles")
+    _replace(spark, data_dir, "authors_stats", documents.profiles_with_news(docs, linked))
+    return linked
 
 
 def _write_docs_version(spark: SparkSession, data_dir: str, edit: str, edited: DataFrame) -> DataFrame:

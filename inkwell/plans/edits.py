@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkwell.functions import docs as d
-from inkwell.operators import documents, edits, marts
+from inkwell.operators import document_edits, documents, edits, marts
 from inkwell.plans.warehouse import stage, table
 from inkwell.sources import ingest
 from inkwell.sources.store import key_match
 from inkwell.sources.tables import load_documents, read_table
+from inkwell.streaming.sinks import BatchFolderSink
 
 
 def _docs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,25 +74,33 @@ def apply_doc_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     starts from the version that the log names, so nothing applies twice. A
     run without new changes writes nothing and returns the same report.
     Changes that took effect or not are counted by operation.
+
+    Landed changes are kept. Documents that new ones name are worked out again
+    from all their changes, so a change that lands late still takes its place.
     """
+    landed = BatchFolderSink(spark, table(spark, data_dir, "doc_changes_landed").root)
     changes = read_table(spark, data_dir, "doc_changes")
     collection = table(spark, data_dir, "article_docs_changes")
     log = table(spark, data_dir, "doc_changes_log")
     done = log.read()
     last = None if done is None else done.first()
-    if last is None:
-        docs = _docs(spark, data_dir)
-    else:
-        docs = collection.read_version(last["collection"])
+    stored = docs = _docs(spark, data_dir)
+    run = 0
+    if last is not None:
+        docs, run = collection.read_version(last["collection"]), last["run"] + 1
         changes = changes.join(done, "change_id", "left_anti")
     if last is None or not changes.isEmpty():
-        flagged = stage(spark, edits.applied_changes(changes, docs), "flagged_changes")
-        resolved = stage(spark, edits.resolve_changes(changes, docs, flagged), "resolved_changes")
-        version = collection.write(edits.collection_after_changes(changes, docs, resolved))
+        landed.write(changes, run)
+        known = landed.read().where(F.col("batch") <= run).drop("batch")
+        touched = changes.select("doc_id").distinct()
+        known, stored = known.join(touched, "doc_id", "left_semi"), stored.join(touched, stored["id"] == touched["doc_id"], "left_semi")
+        flagged = stage(spark, edits.applied_changes(known, stored), "flagged_changes")
+        resolved = stage(spark, edits.resolve_changes(known, stored, flagged), "resolved_changes")
+        version = collection.write(edits.collection_after_changes(known, docs, resolved))
         outcomes = flagged.select("change_id", "doc_id", "op", "applied")
         if last is not None:
-            outcomes = done.select(*outcomes.columns).unionByName(outcomes)
-        done = log.write_and_read(outcomes.withColumn("collection", F.lit(version)))
+            outcomes = done.join(resolved, "doc_id", "left_anti").select(*outcomes.columns).unionByName(outcomes)
+        done = log.write_and_read(outcomes.withColumns({"collection": F.lit(version), "run": F.lit(run)}))
         table(spark, data_dir, "doc_changes_counts").write(edits.outcome_counts(done))
         docs = collection.read_version(version)
     return edits.changed_documents(done, docs)
@@ -159,6 +168,17 @@ def delete_where(spark: SparkSession, data_dir: str) -> DataFrame:
     return edits.delete_where_report(kept)
 
 
+def edit_documents(spark: SparkSession, data_dir: str, script: list[document_edits.Edit] | None = None) -> DataFrame:
+    """Applies a script of edits (by default the editors' regular one); writes the edited collection and the matches of each edit."""
+    script = document_edits.tidy_up_script() if script is None else script
+    edited = stage(spark, document_edits.edit_documents(_docs(spark, data_dir), script), "edit_documents")
+    table(spark, data_dir, "edit_documents_counts").write(document_edits.matched_counts(edited, len(script)))
+    written = _new_version(spark, data_dir, "edit_documents", edited.drop("matched"))
+    refused = F.filter("comments", lambda c: F.coalesce(~c["is_approved"], F.lit(False)))
+    return written.select("id", F.col("status.is_archived").alias("is_archived"), d.views().alias("views"), d.likes().alias("likes"),
+                          F.col("metadata.topics").alias("topics"), F.coalesce(F.size(refused), F.lit(0)).alias("refused_comments"))
+
+
 def replace_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the collection with documents replaced by new submissions of their title; reports every document."""
     docs = _docs(spark, data_dir)

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from inkwell.operators import quality, timings
 from inkwell.plans.warehouse import stage, table
-from inkwell.session import new_run_dir, table_path
+from inkwell.session import table_path
 from inkwell.sources import partitions, tag_colors
 from inkwell.sources.tables import load_tables, read_table
 
@@ -23,8 +23,11 @@ def load_news_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_month_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Writes loaded articles into one partition per publish month; reports each stored month."""
-    path = new_run_dir(spark, "articles_by_month")
+    """Writes loaded articles into one partition per publish month; reports each stored month.
+
+    A store has one such folder: months that are in the input are replaced, all others stay.
+    """
+    path = table(spark, data_dir, "articles_by_month").root
     partitions.write_month_partitions(load_tables(spark, data_dir).articles, path)
     return partitions.month_summary(partitions.read_month_partitions(spark, path))
 

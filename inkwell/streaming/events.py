@@ -89,8 +89,8 @@ def is_object(path: str = "$") -> Column:
 
 
 def is_int(path: str) -> Column:
-    k = _kind(path)
-    return F.coalesce(k.isin(*_INT_KINDS) | (k.startswith("DECIMAL") & k.endswith(",0)")), F.lit(False))
+    """Written as a JSON integer. Only integers too long for 64 bits are kept as decimals; a short decimal was a number like 12.0."""
+    return F.coalesce(_kind(path).rlike(f"^({'|'.join(_INT_KINDS)}|DECIMAL\\((19|[23][0-9]),0\\))$"), F.lit(False))
 
 
 def is_string(path: str) -> Column:

@@ -284,11 +284,13 @@ def test_second_run_of_the_change_feed_changes_nothing(spark, store):
     assert sum(r.applied for r in counts) == sum(r.applied for r in first.collect())
 
 
-def test_later_changes_apply_to_what_earlier_ones_left(spark, mid_dir, tmp_path):
+@pytest.mark.parametrize("late_half", ["higher", "lower"])
+def test_changes_take_their_place_in_whatever_order_they_land(spark, mid_dir, tmp_path, late_half):
     docs, changes = (pq.read_table(f"{mid_dir}/{t}.parquet") for t in ("article_docs", "doc_changes"))
     middle = sorted(changes["seq"].to_pylist())[len(changes) // 2]
     pq.write_table(docs, tmp_path / "article_docs.parquet")
-    pq.write_table(changes.filter(pc.field("seq") <= middle), tmp_path / "doc_changes.parquet")
+    first = pc.field("seq") <= middle if late_half == "higher" else pc.field("seq") > middle
+    pq.write_table(changes.filter(first), tmp_path / "doc_changes.parquet")
     jobs.apply_doc_changes(spark, str(tmp_path))
     pq.write_table(changes, tmp_path / "doc_changes.parquet")
     spark.catalog.clearCache()
