@@ -60,3 +60,49 @@ def reader_sessions(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
     return visits.join(read, ["user_id", "session_start"]).select(
         "user_id", "session_start", "session_end", "views", "reactions", "articles",
         F.col("entry.article_id").alias("entry_article_id"))
+
+
+def next_articles(events: DataFrame, k: int = 5, gap_minutes: int = 30) -> DataFrame:
+    """Per article, the ``k`` others that most readers open right after it, within ``gap_minutes``.
+
+    A reader's next view in time lies in the same slice of ``gap_minutes`` or in
+    the one after it. Each view goes to its own slice and, as what may follow, to
+    the one before, so a very active reader is spread over many slices.
+    """
+    gap = gap_minutes * 60_000_000
+    views = events.where((F.col("event_type") == READER_EVENTS[0]) & F.col("user_id").isNotNull() & (F.col("article_id") != 0)).select(
+        "user_id", "article_id", F.unix_micros("event_time").alias("t"), "topic", "kafka_partition", "kafka_offset",
+        F.explode(F.array(F.lit(0), F.lit(1))).alias("before"))
+    sliced = views.withColumn("slice", F.floor(F.col("t") / gap) - F.col("before"))
+    follows = Window.partitionBy("user_id", "slice").orderBy("t", "topic", "kafka_partition", "kafka_offset")
+    moves = sliced.select("user_id", "article_id", "t", "before", F.lead("article_id").over(follows).alias("next_article_id"),
+                          F.lead("t").over(follows).alias("next_t")).where(
+        (F.col("before") == 0) & (F.col("next_t") - F.col("t") <= gap) & (F.col("next_article_id") != F.col("article_id")))
+    # Counted by reader first: a pair that one reader goes over again and again is one row for each task.
+    pairs = moves.groupBy("article_id", "next_article_id", "user_id").agg(F.count("*").alias("n")).groupBy(
+        "article_id", "next_article_id").agg(F.count("*").alias("readers"), F.sum("n").alias("moves"))
+    place = F.row_number().over(Window.partitionBy("article_id").orderBy(F.desc("readers"), "next_article_id"))
+    return pairs.withColumn("rank", place).where(F.col("rank") <= k).select("article_id", "rank", "next_article_id", "readers", "moves")
+
+
+def reader_retention(events: DataFrame) -> DataFrame:
+    """Of the readers who first came in a week, how many are active in that and each later week.
+
+    Weeks begin on Monday, UTC. Weeks in which nobody came back have a row too,
+    up to the latest week of any event.
+    """
+    week = F.date_trunc("week", "event_time").cast("date")
+    seen = events.where(F.col("event_type").isin(*READER_EVENTS) & F.col("user_id").isNotNull())
+    readers = seen.groupBy("user_id").agg(F.collect_set(week).alias("weeks"))
+    active = readers.select(F.array_min("weeks").alias("cohort_week"), F.explode("weeks").alias("week")).groupBy(
+        "cohort_week", "week").agg(F.count("*").alias("readers"))
+    sizes = active.where(F.col("week") == F.col("cohort_week")).select("cohort_week", F.col("readers").alias("cohort_size"))
+    # There is a row for each week only.
+    latest = F.max("cohort_last").over(Window.partitionBy(F.lit(0)))
+    spans = active.groupBy("cohort_week").agg(F.max("week").alias("cohort_last")).withColumn("latest", latest)
+    grid = spans.join(sizes, "cohort_week").select(
+        "cohort_week", "cohort_size", F.explode(F.sequence("cohort_week", "latest", F.expr("interval 7 days"))).alias("week"))
+    found = F.coalesce("readers", F.lit(0))
+    return grid.join(active, ["cohort_week", "week"], "left").select(
+        "cohort_week", F.floor(F.date_diff("week", "cohort_week") / 7).cast("int").alias("weeks_later"), "cohort_size",
+        found.alias("readers"), (100 * found / F.col("cohort_size")).alias("retention"))

@@ -20,3 +20,13 @@ def author_daily_audience(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reader_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return audience.reader_sessions(_events(spark, data_dir))
+
+
+def next_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What readers open next, for read-next lists."""
+    return audience.next_articles(_events(spark, data_dir))
+
+
+def reader_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many readers come back, by the week in which they first came."""
+    return audience.reader_retention(_events(spark, data_dir))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from inkwell.operators import graph
+from inkwell.operators import graph, patterns
 from inkwell.plans.warehouse import built_once, rebuild
 from inkwell.sources.tables import load_tables
 
@@ -35,6 +35,11 @@ def filter_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.filter_nodes(load_tables(spark, data_dir))
 
 
+def match_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Much-read articles about AI in reliable sources; ``patterns.match_pattern`` takes any other chain."""
+    return patterns.well_read_articles(*_mg(spark, data_dir))
+
+
 def neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.neighbors(*_mg(spark, data_dir))
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkwell.operators.ranking import top_k
-from inkwell.plans.warehouse import store_tag
+from inkwell.plans.warehouse import store_tag, table
 from inkwell.session import shared_dir
 from inkwell.streaming import events as ev
 from inkwell.streaming import topics
@@ -301,6 +301,33 @@ def counter_stream(spark: SparkSession, source: str, out: str, files_per_batch:
     return table, boards
 
 
+TOTALS = {"views": "ArticleViewed", "likes": "ArticleLiked", "shares": "ArticleShared", "publications": "ArticlePublished",
+          "deletions": "ArticleDeleted"}
+
+
+def article_totals_stream(spark: SparkSession, source: str, out: str, files_per_batch: int | None = None) -> BatchFolderSink:
+    """Each micro-batch's event counts by article, and the time of the last event; ``merge_totals`` puts them together."""
+    counts = [F.count_if(F.col("event_type") == kind).alias(name) for name, kind in TOTALS.items()]
+    sink = BatchFolderSink(spark, f"{out}/totals", f"article_id bigint, {', '.join(f'{n} bigint' for n in TOTALS)}, last_event timestamp")
+
+    def handle(classified: DataFrame, batch_id: int) -> None:
+        events = ev.decode(classified).where(F.col("article_id") != 0)
+        sink.write(events.groupBy("article_id").agg(*counts, F.max("event_time").alias("last_event")), batch_id)
+
+    run_stream(ev.classify(_source(spark, source, files_per_batch)), handle, f"{out}/checkpoint")
+    return sink
+
+
+def merge_totals(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("article_id").agg(*[F.sum(n).alias(n) for n in TOTALS], F.max("last_event").alias("last_event"))
+
+
+def event_article_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Brings the event totals of all articles up to date with what has landed since the last run, and writes them."""
+    parts = article_totals_stream(spark, ev.table_glob(data_dir), job_folder(spark, data_dir, "event_article_totals"))
+    return table(spark, data_dir, "event_article_totals").write_and_read(merge_totals(parts.read()))
+
+
 def leaderboard(counts: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` articles with the most views, ties to the lower id."""
     viewed = counts.where(F.col("view_count") > 0).select("article_id", "view_count")
