@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from inkwell.functions.numeric import HALF_UP, exact_mean
 from inkwell.functions.text import full_name
 from inkwell.operators.ranking import top_k
+from inkwell.session import shared_dir
 from inkwell.sources.tables import NewsModel
 
 # Node id prefix of each label.
@@ -243,19 +244,28 @@ def variable_paths(g: PropertyGraph, src_label: str = "Author", dst_label: str =
 
     A bounded loop of equi-joins: the frontier of partial paths (with the
     edges used so far) is extended by one hop per round, so a path never
-    reuses an edge.
+    reuses an edge. Only nodes from which a ``dst_label`` node is still within
+    reach are stepped on, and each hop is checkpointed for the next one.
     """
+    shared_dir(g.edges.sparkSession)
     e = g.edges.select("src", "dst", F.concat_ws("|", "src", "rel", "dst").alias("eid"))
     src_prefix, dst_prefix = PREFIX[src_label] + ":", PREFIX[dst_label] + ":"
-    frontier = e.where(F.col("src").startswith(src_prefix)).select(
+    ends = e.where(F.col("dst").startswith(dst_prefix)).select("dst").distinct()
+    reach = [ends]  # by the number of hops that are left
+    for _ in range(1, max_hops):
+        before = e.join(reach[-1], "dst", "left_semi").select(F.col("src").alias("dst"))
+        reach.append(ends.union(before).distinct().checkpoint())
+    frontier = e.where(F.col("src").startswith(src_prefix)).join(reach[max_hops - 1], "dst", "left_semi").select(
         F.col("src").alias("start"), F.col("dst").alias("end"), F.array("src", "dst").alias("path"),
         F.array("eid").alias("used"), F.lit(1).alias("steps"))
     found = []
-    for _ in range(2, max_hops + 1):
-        frontier = (frontier.join(e, frontier["end"] == e["src"])
+    for hop in range(2, max_hops + 1):
+        steps = e.join(reach[max_hops - hop], "dst", "left_semi")
+        frontier = (frontier.join(steps, F.col("end") == F.col("src"))
                     .where(~F.array_contains("used", F.col("eid")))
                     .select("start", F.col("dst").alias("end"), F.array_append("path", F.col("dst")).alias("path"),
-                            F.array_append("used", F.col("eid")).alias("used"), (F.col("steps") + 1).alias("steps")))
+                            F.array_append("used", F.col("eid")).alias("used"), (F.col("steps") + 1).alias("steps"))
+                    .checkpoint())
         found.append(frontier.where(F.col("end").startswith(dst_prefix) & (F.col("steps") >= min_hops)))
     out = found[0]
     for part in found[1:]:

@@ -184,8 +184,8 @@ ORDER BY a.views_count DESC, a.id LIMIT 10"""
 def article_discussion(m: NewsModel, since="2023-01-01", as_of=DEFAULT_AS_OF, k: int = 10) -> DataFrame:
     """Top ``k`` commented articles by views with dimensions, tags and comment stats.
 
-    Comments are counted per article on their own (partial aggregation by
-    ``news_id``) and joined after, so tags never multiply the comment count.
+    Only ids tell which articles have comments; the comments themselves are read
+    for the ``k`` winners.
     """
     from inkwell.functions.periods import as_instant
 
@@ -195,16 +195,14 @@ def article_discussion(m: NewsModel, since="2023-01-01", as_of=DEFAULT_AS_OF, k:
     named = with_dimension(named, m.sources, "source_id", {"name": "source"})
     named = named.join(_authors(m, {"author": full_name(F.col("first_name"), F.col("last_name"))}),
                        "author_id")
-    stats = (m.comments.groupBy(F.col("news_id").alias("id"))
-             .agg(F.count("*").alias("comments_count"),
-                  F.avg(F.length("content")).alias("avg_comment_length")))
-    discussed = named.join(stats, "id")
-    winners = top_k(discussed.select("id", "title", "publish_date", "views_count", "likes_count",
-                                     "category", "source", "author", "comments_count",
-                                     "avg_comment_length"),
+    discussed = named.join(m.comments.select(F.col("news_id").alias("id")).distinct(), "id", "left_semi")
+    winners = top_k(discussed.select("id", "title", "publish_date", "views_count", "likes_count", "category", "source", "author"),
                     [F.col("views_count").desc(), F.col("id").asc()], k)
+    # k ids
+    stats = (m.comments.join(F.broadcast(winners.select(F.col("id").alias("news_id"))), "news_id").groupBy(F.col("news_id").alias("id"))
+             .agg(F.count("*").alias("comments_count"), F.avg(F.length("content")).alias("avg_comment_length")))
     tags = _tag_names(m, winners, distinct=True)
-    return winners.join(tags, "id", "left").select(
+    return winners.join(stats, "id").join(tags, "id", "left").select(
         "rank", "id", "title", "publish_date", "views_count", "likes_count", "category", "source",
         "author", "tags", "comments_count", "avg_comment_length")
 

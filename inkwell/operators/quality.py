@@ -1,14 +1,15 @@
 """Key, not-null and foreign-key rules of the relational store as a violations report.
 
 Each rule yields its violating rows (tagged with the rule and the row as
-JSON), so the same pass feeds the quarantine table and the counts. Foreign
-keys are anti-joins: Spark broadcasts the small referenced tables after
-checking their size and shuffles the rest, with adaptive skew splitting.
+JSON), so the same pass feeds the quarantine table and the counts. All rules
+that concern single rows of a table are checked in one scan of it. Spark
+broadcasts the small referenced tables after checking their size and shuffles
+the rest, with adaptive skew splitting.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from inkwell.sources.tables import NewsModel
@@ -36,9 +37,17 @@ def _repeated(df: DataFrame, keys: list[str], beyond_first: bool) -> DataFrame:
     return dup.drop("_n")
 
 
-def _dangling(df: DataFrame, col: str, target: DataFrame) -> DataFrame:
-    ids = target.select(F.col("id").alias(col)).distinct()
-    return df.where(F.col(col).isNotNull()).join(ids, col, "left_anti")
+def _broken(df: DataFrame, keys: dict[str, tuple[DataFrame, str]], rules: dict[str, Column] | None = None) -> DataFrame:
+    """``(rule, row)`` for every rule that a row breaks by itself, from one scan of ``df``.
+
+    ``keys`` names the table that each foreign key refers to and the rule, ``rules`` other conditions that are violations.
+    """
+    found, broken = df, [F.when(condition, F.lit(rule)) for rule, condition in (rules or {}).items()]
+    for col, (target, rule) in keys.items():
+        ids = target.select(F.col("id").alias(f"_{col}")).distinct()
+        found = found.join(ids, found[col] == ids[f"_{col}"], "left")
+        broken.append(F.when(F.col(col).isNotNull() & F.col(f"_{col}").isNull(), F.lit(rule)))
+    return found.select(F.explode(F.array_compact(F.array(*broken))).alias("rule"), F.to_json(F.struct(*df.columns)).alias("row"))
 
 
 def violations(m: NewsModel, raw_articles: DataFrame) -> DataFrame:
@@ -46,17 +55,13 @@ def violations(m: NewsModel, raw_articles: DataFrame) -> DataFrame:
     a = raw_articles
     parts = [
         _tag(_repeated(a, ["id"], beyond_first=False), RULES[0]),
-        _tag(a.where(F.col("title").isNull()), RULES[1]),
-        _tag(_dangling(a, "category_id", m.categories), RULES[2]),
-        _tag(_dangling(a, "source_id", m.sources), RULES[3]),
-        _tag(_dangling(a, "author_id", m.authors), RULES[4]),
+        _broken(a, {"category_id": (m.categories, RULES[2]), "source_id": (m.sources, RULES[3]), "author_id": (m.authors, RULES[4])},
+                {RULES[1]: F.col("title").isNull(),
+                 RULES[10]: (F.col("views_count") < 0) | (F.col("likes_count") < 0) | (F.col("shares_count") < 0)}),
         _tag(_repeated(m.authors.where(F.col("email").isNotNull()), ["email"], beyond_first=False), RULES[5]),
-        _tag(_dangling(m.comments, "news_id", a), RULES[6]),
-        _tag(_dangling(m.article_tags, "news_id", a), RULES[7]),
-        _tag(_dangling(m.article_tags, "tag_id", m.tags), RULES[8]),
+        _broken(m.comments, {"news_id": (a, RULES[6])}),
+        _broken(m.article_tags, {"news_id": (a, RULES[7]), "tag_id": (m.tags, RULES[8])}),
         _tag(_repeated(m.article_tags, ["news_id", "tag_id"], beyond_first=True), RULES[9]),
-        _tag(a.where((F.col("views_count") < 0) | (F.col("likes_count") < 0) | (F.col("shares_count") < 0)),
-             RULES[10]),
     ]
     out = parts[0]
     for p in parts[1:]:

@@ -102,14 +102,15 @@ def search_page(docs: DataFrame, q: str = "rair kistgrio", category: str | None
     if source is not None:
         pool = pool.where(F.col("source.name") == source)
     matches = _scores(postings, q).join(
-        pool.select("id", "title", F.substring("content", 1, 200).alias("snippet"), d.views().alias("views")),
-        "id")
+        pool.select("id", "title", d.views().alias("views")), "id")
     total = matches.select(F.count("*")).scalar()
     order = [F.col("views").desc_nulls_last(), F.col("id").asc()]
     first = (page - 1) * limit
     window = matches.orderBy(*order).offset(first).limit(limit) if first else matches.orderBy(*order).limit(limit)
     numbered = window.withColumn("position", (F.row_number().over(Window.orderBy(*order)) + first).cast("int"))
-    return numbered.select("position", "id", "title", "snippet", "views", "score",
+    # Snippets are cut for the rows of the page only.
+    contents = docs.join(F.broadcast(numbered.select("id")), "id", "left_semi").select("id", F.substring("content", 1, 200).alias("snippet"))
+    return numbered.join(contents, "id").select("position", "id", "title", "snippet", "views", "score",
                            total.alias("total"),
                            F.ceil(total / F.lit(limit)).cast("bigint").alias("pages"))
 

@@ -109,7 +109,7 @@ def views_vs_previous(m: NewsModel) -> DataFrame:
     authors = m.authors.select(F.col("id").alias("author_id"), "first_name", "last_name")
     arts = (m.articles.join(authors, "author_id")
             .select("id", "author_id", "first_name", "last_name", "title", "publish_date", "views_count")
-            .withColumn("_slice", F.date_trunc("month", "publish_date")))
+            .withColumn("_slice", F.date_trunc("day", "publish_date")))
     in_slice = Window.partitionBy("author_id", "_slice").orderBy("publish_date", "id")
     local = arts.withColumns({"_prev": F.lag("views_count").over(in_slice),
                               "_pos": F.row_number().over(in_slice)})
