@@ -176,6 +176,11 @@ _EXISTENCE_OPS = ("insert", "upsert", "delete")
 _BASE_OPS = ("insert", "upsert", "replace")
 
 
+def seq_slice() -> Column:
+    """The range of ``seq`` that a change falls in; a much edited document is worked on one range at a time."""
+    return F.floor(F.col("seq") / _SLICE)
+
+
 def _state_after(op: Column) -> Column:
     """Existence after an op that sets it: insert/upsert -> present, delete -> absent."""
     return F.when(op == "delete", F.lit(False)).when(op.isin("insert", "upsert"), F.lit(True))
@@ -192,11 +197,11 @@ def applied_changes(changes: DataFrame, docs: DataFrame) -> DataFrame:
     """
     # Rows equal in change_id are exact copies: a full-row distinct is a plain hash aggregate.
     ch = (changes.distinct()
-          .withColumns({"_slice": F.floor(F.col("seq") / _SLICE), "_set": _state_after(F.col("op"))}))
-    in_slice = Window.partitionBy("doc_id", "_slice").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+          .withColumns({"_slice": seq_slice(), "_set": _state_after(F.col("op"))}))
+    in_slice = Window.partitionBy("doc_id", "_slice").orderBy("seq", "change_id").rowsBetween(Window.unboundedPreceding, -1)
     local = ch.withColumn("_local", F.last("_set", ignorenulls=True).over(in_slice))
     slice_state = (ch.where(F.col("_set").isNotNull()).groupBy("doc_id", "_slice")
-                   .agg(F.max_by("_set", "seq").alias("_end")))
+                   .agg(F.max_by("_set", F.struct("seq", "change_id")).alias("_end")))
     slices = ch.select("doc_id", "_slice").distinct().join(slice_state, ["doc_id", "_slice"], "left")
     earlier = Window.partitionBy("doc_id").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carry = slices.select("doc_id", "_slice", F.last("_end", ignorenulls=True).over(earlier).alias("_carry"))
@@ -210,7 +215,7 @@ def applied_changes(changes: DataFrame, docs: DataFrame) -> DataFrame:
     return flagged.withColumn("applied", applied).drop("_slice", "_set", "_local", "_carry", "_stored")
 
 
-def _leaves(schema) -> list[tuple[str, str, object]]:
+def leaf_fields(schema) -> list[tuple[str, str, object]]:
     """Leaf fields of the document (top level and one struct level), as (name, JSON path, type)."""
     from pyspark.sql import types as T
 
@@ -225,7 +230,7 @@ def _leaves(schema) -> list[tuple[str, str, object]]:
     return out
 
 
-def _col_name(leaf: str) -> str:
+def leaf_column(leaf: str) -> str:
     return "_f_" + leaf.replace(".", "__")
 
 
@@ -248,7 +253,7 @@ def _set_leaves(updates: DataFrame, schema) -> DataFrame:
               .select("doc_id", "seq", "_k", F.explode(F.try_variant_get(F.col("_val"), "$", "map<string,variant>"))
                       .alias("_k2", "val"))
               .select("doc_id", "seq", F.concat_ws(".", "_k", "_k2").alias("leaf"), "val"))
-    known = [leaf for leaf, _, _ in _leaves(schema)]
+    known = [leaf for leaf, _, _ in leaf_fields(schema)]
     return flat.unionByName(nested).where(F.col("leaf").isin(*known))
 
 
@@ -262,7 +267,7 @@ def resolve_changes(changes: DataFrame, docs: DataFrame, flagged: DataFrame | No
     last setting. Everything is per-document aggregation. ``flagged`` is the
     output of ``applied_changes`` when the caller has it already.
     """
-    leaves = _leaves(docs.schema)
+    leaves = leaf_fields(docs.schema)
     flagged = applied_changes(changes, docs) if flagged is None else flagged
     flagged = flagged.withColumn("_v", F.try_parse_json("document"))
     eff = flagged.where("applied")
@@ -275,7 +280,7 @@ def resolve_changes(changes: DataFrame, docs: DataFrame, flagged: DataFrame | No
         F.max_by(F.col("document"), base_seq).alias("_base_doc"),
         F.max_by(_state_after(F.col("op")), sets_existence).alias("_end"))
     stored = docs.select(F.col("id").alias("doc_id"), F.lit(True).alias("_stored"),
-                         *[F.col(leaf).alias(f"_s{_col_name(leaf)}") for leaf, _, _ in leaves])
+                         *[F.col(leaf).alias(f"_s{leaf_column(leaf)}") for leaf, _, _ in leaves])
     state = per_doc.join(stored, "doc_id", "left")
     base_v = F.try_parse_json("_base_doc")
     later = (eff.join(per_doc.select("doc_id", "_base_seq"), "doc_id")
@@ -283,36 +288,36 @@ def resolve_changes(changes: DataFrame, docs: DataFrame, flagged: DataFrame | No
     setters = (_set_leaves(later, docs.schema).groupBy("doc_id", "leaf")
                .agg(F.max_by(F.struct("seq", "val"), "seq").alias("_last"))
                .withColumn("leaf", F.regexp_replace("leaf", r"\.", "__"))
-               .groupBy("doc_id").pivot("leaf", [_col_name(leaf)[3:] for leaf, _, _ in leaves])
+               .groupBy("doc_id").pivot("leaf", [leaf_column(leaf)[3:] for leaf, _, _ in leaves])
                .agg(F.first("_last")))
     setters = setters.select("doc_id", *[
         c for leaf, _, dtype in leaves for c in (
-            F.col(_col_name(leaf)[3:])["seq"].alias(f"_useq{_col_name(leaf)}"),
-            F.try_variant_get(F.col(_col_name(leaf)[3:])["val"], "$", dtype.simpleString())
-            .alias(f"_u{_col_name(leaf)}"))])
+            F.col(leaf_column(leaf)[3:])["seq"].alias(f"_useq{leaf_column(leaf)}"),
+            F.try_variant_get(F.col(leaf_column(leaf)[3:])["val"], "$", dtype.simpleString())
+            .alias(f"_u{leaf_column(leaf)}"))])
     state = state.join(setters, "doc_id", "left")
     values = {}
     for leaf, path, dtype in leaves:
-        c = _col_name(leaf)
+        c = leaf_column(leaf)
         base = F.when(F.col("_base_seq").isNotNull(), F.try_variant_get(base_v, path, dtype.simpleString())) \
                 .otherwise(F.col(f"_s{c}"))
         values[c] = F.when(F.col(f"_useq{c}").isNotNull(), F.col(f"_u{c}")).otherwise(base)
     state = state.withColumns(values)
     incs = eff.where(F.col("op") == "increment").select("doc_id", "seq", "views_inc", "likes_inc")
     marks = state.select(
-        "doc_id", F.coalesce(f"_useq{_col_name('metrics.views')}", "_base_seq", F.lit(-1)).alias("_mv"),
-        F.coalesce(f"_useq{_col_name('metrics.likes')}", "_base_seq", F.lit(-1)).alias("_ml"))
+        "doc_id", F.coalesce(f"_useq{leaf_column('metrics.views')}", "_base_seq", F.lit(-1)).alias("_mv"),
+        F.coalesce(f"_useq{leaf_column('metrics.likes')}", "_base_seq", F.lit(-1)).alias("_ml"))
     inc_sums = (incs.join(marks, "doc_id").groupBy("doc_id")
                 .agg(F.sum(F.when(F.col("seq") > F.col("_mv"), F.coalesce("views_inc", F.lit(0)))).alias("_dv"),
                      F.sum(F.when(F.col("seq") > F.col("_ml"), F.coalesce("likes_inc", F.lit(0)))).alias("_dl")))
-    cv, cl = _col_name("metrics.views"), _col_name("metrics.likes")
+    cv, cl = leaf_column("metrics.views"), leaf_column("metrics.likes")
     state = state.join(inc_sums, "doc_id", "left").withColumns({
         cv: F.when(F.col("_dv").isNotNull(), F.coalesce(cv, F.lit(0)) + F.col("_dv")).otherwise(F.col(cv)),
         cl: F.when(F.col("_dl").isNotNull(), F.coalesce(cl, F.lit(0)) + F.col("_dl")).otherwise(F.col(cl)),
     })
     exists = F.coalesce("_end", "_stored", F.lit(False))
     return state.select("doc_id", exists.alias("exists"), F.coalesce("applied", F.lit(0)).cast("bigint")
-                        .alias("applied"), *[_col_name(leaf) for leaf, _, _ in leaves])
+                        .alias("applied"), *[leaf_column(leaf) for leaf, _, _ in leaves])
 
 
 def assemble_documents(resolved: DataFrame, schema) -> DataFrame:
@@ -324,10 +329,10 @@ def assemble_documents(resolved: DataFrame, schema) -> DataFrame:
         if f.name == "id":
             cols.append(F.col("doc_id").alias("id"))
         elif isinstance(f.dataType, T.StructType):
-            cols.append(F.struct(*[F.col(_col_name(f"{f.name}.{c.name}")).cast(c.dataType).alias(c.name)
+            cols.append(F.struct(*[F.col(leaf_column(f"{f.name}.{c.name}")).cast(c.dataType).alias(c.name)
                                    for c in f.dataType.fields]).alias(f.name))
         else:
-            cols.append(F.col(_col_name(f.name)).cast(f.dataType).alias(f.name))
+            cols.append(F.col(leaf_column(f.name)).cast(f.dataType).alias(f.name))
     return resolved.where("exists").select(*cols)
 
 

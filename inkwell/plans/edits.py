@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkwell.functions import docs as d
-from inkwell.operators import document_edits, documents, edits, marts
-from inkwell.plans.warehouse import stage, table
+from inkwell.operators import document_edits, documents, edits, history, marts
+from inkwell.plans.warehouse import built_once, rebuild, stage, table
 from inkwell.sources import ingest
 from inkwell.sources.store import key_match
 from inkwell.sources.tables import load_documents, read_table
@@ -106,6 +106,31 @@ def apply_doc_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return edits.changed_documents(done, docs)
 
 
+_HISTORY = "article_docs_history", ("article_docs", "doc_changes")
+
+
+def _history(spark: SparkSession, data_dir: str) -> DataFrame:
+    docs = _docs(spark, data_dir)
+    flagged = stage(spark, edits.applied_changes(read_table(spark, data_dir, "doc_changes"), docs), "history_changes")
+    return history.document_history(docs, flagged)
+
+
+def document_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes every version of every document, whole, with the time it was valid; reports their main fields."""
+    return history.history_report(rebuild(spark, data_dir, *_HISTORY, lambda: _history(spark, data_dir)))
+
+
+def documents_as_of(spark: SparkSession, data_dir: str, moment=None) -> DataFrame:
+    """The whole collection as it stood at ``moment``, by default when the last day of changes began.
+
+    Reads the written history, which is built again only after the collection or the feed has changed.
+    """
+    versions = built_once(spark, data_dir, *_HISTORY, lambda: _history(spark, data_dir))
+    if moment is None:
+        moment = versions.agg(F.date_trunc("day", F.max("valid_from")).alias("day")).first()["day"]
+    return history.documents_as_of(versions, moment)
+
+
 def refresh_author_scores_on_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recomputes ``author_scores`` for the authors the change feed touches, old and new.
 
