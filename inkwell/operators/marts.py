@@ -72,16 +72,52 @@ AUTHOR_DAILY_KEYS = ["author_email", "author_name", "date"]
 
 
 # --------------------------------------------------------------------------
+AUTHOR_SCORE_KEYS = ["author_email", "author_name"]
+
+
+def author_keys() -> dict[str, Column]:
+    """The columns of ``AUTHOR_SCORE_KEYS`` in a document."""
+    return {"author_email": F.col("author.email"), "author_name": d.author_name()}
+
+
+def _scored_since(docs: DataFrame, since) -> DataFrame:
+    return docs.where(d.active() & (d.publish_date() >= F.lit(as_instant(since))))
+
+
+def author_totals(docs: DataFrame, since=DEFAULT_SINCE) -> DataFrame:
+    """Per author: articles, views, likes, shares and comments that count for the score."""
+    return (_scored_since(docs, since).groupBy(*[c.alias(k) for k, c in author_keys().items()])
+            .agg(F.count("*").alias("articles"), d.total(d.views()).alias("total_views"),
+                 d.total(d.likes()).alias("total_likes"), d.total(d.shares()).alias("total_shares"),
+                 d.total(F.col("metrics.comments_count")).alias("total_comments")))
+
+
+def author_tag_uses(docs: DataFrame, since=DEFAULT_SINCE) -> DataFrame:
+    """Per author and tag: how often the documents that count for the score carry it."""
+    tagged = _scored_since(docs, since).select(*[c.alias(k) for k, c in author_keys().items()], F.explode("metadata.tags").alias("tag"))
+    return tagged.where(F.col("tag").isNotNull()).groupBy(*AUTHOR_SCORE_KEYS, "tag").agg(F.count("*").alias("uses"))
+
+
+def updated_totals(totals: DataFrame, removed: DataFrame, added: DataFrame, keys: list[str]) -> DataFrame:
+    """``totals`` per ``keys`` after some rows left and others came, each given as totals of the same columns."""
+    counts = [c for c in totals.columns if c not in keys]
+    gone = removed.select(*keys, *[(-F.col(c)).alias(c) for c in counts])
+    return totals.unionByName(gone).unionByName(added).groupBy(*keys).agg(*[F.sum(c).alias(c) for c in counts])
+
+
+def scores_of_totals(totals: DataFrame, tag_uses: DataFrame) -> DataFrame:
+    """``author_scores`` from (updated) author totals and tag uses; authors without articles have no row."""
+    tags = tag_uses.where(F.col("uses") > 0).groupBy(*AUTHOR_SCORE_KEYS).agg(F.count("*").alias("distinct_tags"))
+    return _with_scores(_attach(totals.where(F.col("articles") > 0), tags, AUTHOR_SCORE_KEYS, {"distinct_tags": 0}))
+
+
 def author_scores(docs: DataFrame, since=DEFAULT_SINCE) -> DataFrame:
     """Per author since ``since``: totals, engagement and virality, and a weighted score."""
-    recent = docs.where(d.active() & (d.publish_date() >= F.lit(as_instant(since))))
-    keys = {"author_email": F.col("author.email"), "author_name": d.author_name()}
-    stats = (recent.groupBy(*[c.alias(k) for k, c in keys.items()])
-             .agg(F.count("*").alias("articles"), d.total(d.views()).alias("total_views"),
-                  d.total(d.likes()).alias("total_likes"), d.total(d.shares()).alias("total_shares"),
-                  d.total(F.col("metrics.comments_count")).alias("total_comments")))
-    tags = _distinct_tags(recent, keys)
-    stats = _attach(stats, tags, list(keys), {"distinct_tags": 0})
+    tags = _distinct_tags(_scored_since(docs, since), author_keys())
+    return _with_scores(_attach(author_totals(docs, since), tags, AUTHOR_SCORE_KEYS, {"distinct_tags": 0}))
+
+
+def _with_scores(stats: DataFrame) -> DataFrame:
     eng = F.coalesce(percent(F.col("total_likes"), F.col("total_views"), 3, HALF_EVEN), F.lit(0.0))
     vir = F.coalesce(percent(F.col("total_shares"), F.col("total_views"), 3, HALF_EVEN), F.lit(0.0))
     scored = stats.withColumns({"engagement_rate": eng, "virality_rate": vir})
@@ -93,9 +129,6 @@ def author_scores(docs: DataFrame, since=DEFAULT_SINCE) -> DataFrame:
                          F.bround(score, 2).cast("double").alias("score"))
 
 
-AUTHOR_SCORE_KEYS = ["author_email", "author_name"]
-
-
 # --------------------------------------------------------------------------
 def author_category_daily_mart(docs: DataFrame, since=DEFAULT_SINCE) -> DataFrame:
     """Per day, author and category: engagement profile of active, viewed documents."""

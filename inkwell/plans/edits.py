@@ -7,6 +7,8 @@ feed alone goes on from what its last run wrote.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -132,29 +134,29 @@ def documents_as_of(spark: SparkSession, data_dir: str, moment=None) -> DataFram
 
 
 def refresh_author_scores_on_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recomputes ``author_scores`` for the authors the change feed touches, old and new.
+    """Brings ``author_scores`` up to date for the authors the change feed touches, old and new.
 
-    Touched authors come from each changed document before and after the
-    feed; their rows are recomputed over the collection after the feed. The
-    mart keeps untouched rows, replaces touched ones and drops touched
-    authors left without active documents.
+    Totals per author and tag uses are kept for the stored collection. What
+    the changed documents counted before is taken off and what they count now
+    is added, so the authors' other documents aren't read again. The mart
+    keeps untouched rows, replaces touched ones and drops touched authors
+    left without active documents.
     """
     docs = _docs(spark, data_dir)
-    changes = read_table(spark, data_dir, "doc_changes")
-    resolved = stage(spark, edits.resolve_changes(changes, docs), "refresh_resolved")
-    after = edits.collection_after_changes(changes, docs, resolved)
-    changed_ids = resolved.select(F.col("doc_id").alias("id"))
-    author_cols = [F.col("author.email").alias("author_email"), d.author_name().alias("author_name")]
-    before_authors = docs.join(changed_ids, "id", "left_semi").select(*author_cols)
-    after_authors = after.join(changed_ids, "id", "left_semi").select(*author_cols)
-    touched = before_authors.unionByName(after_authors).distinct()
+    resolved = stage(spark, edits.resolve_changes(read_table(spark, data_dir, "doc_changes"), docs), "refresh_resolved")
+    before = stage(spark, docs.join(resolved.select(F.col("doc_id").alias("id")), "id", "left_semi"), "refresh_before")
+    after = edits.assemble_documents(resolved, docs.schema)
     keys = marts.AUTHOR_SCORE_KEYS
-    # Only documents of touched authors are needed to recompute their rows.
-    after_keys = after.withColumns({"_email": F.col("author.email"), "_name": d.author_name()})
-    t = touched.withColumnsRenamed({"author_email": "_email", "author_name": "_name"})
-    relevant = after_keys.join(t, after_keys["_email"].eqNullSafe(t["_email"])
-                               & after_keys["_name"].eqNullSafe(t["_name"]), "left_semi")
-    result = stage(spark, marts.author_scores(relevant.drop("_email", "_name")), "refresh_scores")
+    authors = [c.alias(k) for k, c in marts.author_keys().items()]
+    touched = before.select(*authors).unionByName(after.select(*authors)).distinct()
+
+    def updated(name: str, totals_of: Callable[[DataFrame], DataFrame], by: list[str]) -> DataFrame:
+        stored = built_once(spark, data_dir, name, ("article_docs",), lambda: totals_of(docs))
+        of_touched = stored.join(touched, key_match(stored, touched, keys), "left_semi")
+        return marts.updated_totals(of_touched, totals_of(before), totals_of(after), by)
+
+    result = stage(spark, marts.scores_of_totals(updated("author_totals", marts.author_totals, keys),
+                                                 updated("author_tag_uses", marts.author_tag_uses, [*keys, "tag"])), "refresh_scores")
     mart = table(spark, data_dir, "author_scores")
     current = mart.read()
     if current is not None:
