@@ -175,12 +175,41 @@ JOIN authors a1 ON a1.id = x.author_id JOIN authors a2 ON a2.id = y.author_id JO
 ORDER BY 1, 3, 5 LIMIT 10"""
 
 
-def _set_pairs(candidates: DataFrame) -> DataFrame:
-    """``(s1, s2, common_tags)`` for candidate tag sets sharing at least one tag (a set with itself included)."""
-    set_tags = candidates.select("tagset", F.explode("tagset").alias("tag_id"))
-    return (set_tags.alias("x").join(set_tags.alias("y"), "tag_id")
-            .select(F.col("x.tagset").alias("s1"), F.col("y.tagset").alias("s2"))
-            .groupBy("s1", "s2").agg(F.count("*").alias("common_tags")))
+def tag_sets(author_tags: DataFrame, k: int) -> DataFrame:
+    """Distinct tag sets, rarest tag first, each with its ``k`` smallest authors and their number."""
+    uses = author_tags.groupBy("tag_id").agg(F.count("*").alias("_n"))
+    of_author = (author_tags.join(uses, "tag_id").groupBy("author_id")
+                 .agg(F.array_sort(F.collect_set(F.struct("_n", "tag_id"))).alias("_tags"))
+                 .select("author_id", F.col("_tags.tag_id").alias("tagset")))
+    numbered = of_author.withColumn("_r", F.row_number().over(Window.partitionBy("tagset").orderBy("author_id")))
+    return (numbered.where(F.col("_r") <= k).groupBy("tagset").agg(F.collect_list("author_id").alias("authors"))
+            .withColumn("size", F.size("tagset")))
+
+
+def set_heads(sets: DataFrame, at_least: int) -> DataFrame:
+    """The tags under which a set meets every other one that shares ``at_least`` tags with it.
+
+    All sets list their tags in one order. If two sets shared no tag among
+    the first ``size - at_least + 1`` of both, one of them would have fewer
+    than ``at_least`` tags left to share. Common tags come last in the order,
+    so few sets meet under them.
+    """
+    head = F.slice("tagset", F.lit(1), F.col("size") - at_least + 1)
+    return sets.where(F.col("size") >= at_least).withColumn("head", head).withColumn("tag_id", F.explode("head"))
+
+
+def _author_pairs(sets: DataFrame, at_least: int) -> DataFrame:
+    """Ordered pairs of different authors that share at least ``at_least`` tags."""
+    heads = set_heads(sets, at_least)
+    met = heads.alias("x").join(heads.alias("y"), "tag_id")
+    # Sets that meet under several tags are compared under the first one only.
+    first = F.element_at(F.array_intersect("x.head", "y.head"), 1) == F.col("tag_id")
+    pairs = met.where(first).select(F.size(F.array_intersect("x.tagset", "y.tagset")).alias("common_tags"),
+                                    F.col("x.authors").alias("_of_x"), F.col("y.authors").alias("_of_y"))
+    return (pairs.where(F.col("common_tags") >= at_least)
+            .select("common_tags", "_of_y", F.explode("_of_x").alias("author1_id"))
+            .select("common_tags", "author1_id", F.explode("_of_y").alias("author2_id"))
+            .where(F.col("author1_id") != F.col("author2_id")))
 
 
 def common_neighbors(m: NewsModel, g: PropertyGraph, k: int = 10) -> DataFrame:
@@ -188,38 +217,27 @@ def common_neighbors(m: NewsModel, g: PropertyGraph, k: int = 10) -> DataFrame:
 
     Authors are reduced to their tag sets: within a set only the k + 1
     smallest author ids can reach the top k under the (count, ids) order.
-    Pairs of sets are then formed with exact threshold pruning: two sets
-    share at least L tags only if both have at least L, so L runs down the
-    distinct set sizes (at most one per tag) and only sets of size >= L are
-    paired; once k author pairs reach L, the top k all lie among them. In
-    typical data only the largest sets are ever paired.
+    Sets are then joined for a lower bound of shared tags, which falls until
+    k author pairs reach it; the top k all lie among those.
     """
-    at = _author_tags(g)
-    sets = at.groupBy("author_id").agg(F.array_sort(F.collect_set("tag_id")).alias("tagset"))
-    smallest = (sets.withColumn("_r", F.row_number().over(Window.partitionBy("tagset").orderBy("author_id")))
-                .where(F.col("_r") <= k + 1).drop("_r"))
-    distinct_sets = sets.select("tagset").distinct().withColumn("_size", F.size("tagset"))
-    # One row per distinct set size: bounded by the number of tags.
-    sizes = sorted({r["_size"] for r in distinct_sets.select("_size").distinct().collect()}, reverse=True)
-    a1 = smallest.select(F.col("tagset").alias("s1"), F.col("author_id").alias("author1_id"))
-    a2 = smallest.select(F.col("tagset").alias("s2"), F.col("author_id").alias("author2_id"))
-
-    def author_pairs(candidates: DataFrame) -> DataFrame:
-        return (_set_pairs(candidates).join(a1, "s1").join(a2, "s2")
-                .where(F.col("author1_id") != F.col("author2_id"))
-                .select("author1_id", "author2_id", "common_tags"))
-
-    pairs = None
-    for level in sizes:
-        pairs = author_pairs(distinct_sets.where(F.col("_size") >= level))
-        if pairs.where(F.col("common_tags") >= level).limit(k).count() >= k:
+    shared_dir(g.edges.sparkSession)
+    sets = tag_sets(_author_tags(g), k + 1).checkpoint()
+    order = [F.col("common_tags").desc(), F.col("author1_id").asc(), F.col("author2_id").asc()]
+    # One row per set size: bounded by the number of tags.
+    sizes = sets.groupBy("size").agg(F.sum(F.size("authors")).alias("authors")).orderBy(F.desc("size")).collect()
+    bound, authors = 1, 0
+    for row in sizes:
+        authors += row["authors"]
+        if authors * (authors - 1) >= k:  # before that, k pairs can't share so many tags
+            bound = row["size"]
             break
-    if pairs is None:
-        pairs = author_pairs(distinct_sets.limit(0))
+    best = _author_pairs(sets, bound).orderBy(*order).limit(k).checkpoint()
+    while bound > 1 and best.count() < k:
+        bound -= max(1, bound // 20)
+        best = _author_pairs(sets, bound).orderBy(*order).limit(k).checkpoint()
     names = m.authors.select(F.col("id").alias("_aid"), full_name(F.col("first_name"), F.col("last_name"))
                              .alias("_name"))
-    best = top_k(pairs, [F.col("common_tags").desc(), F.col("author1_id").asc(), F.col("author2_id").asc()], k)
-    out = (best.join(names.withColumnsRenamed({"_aid": "author1_id", "_name": "author1"}), "author1_id")
+    out = (top_k(best, order, k).join(names.withColumnsRenamed({"_aid": "author1_id", "_name": "author1"}), "author1_id")
            .join(names.withColumnsRenamed({"_aid": "author2_id", "_name": "author2"}), "author2_id"))
     return out.select("rank", "author1_id", "author1", "author2_id", "author2",
                       F.col("common_tags").cast("bigint"))

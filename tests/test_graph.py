@@ -97,3 +97,12 @@ def test_nodes_carry_their_properties(spark, small_dir):
     m = load_tables(spark, small_dir)
     found = graph.build_graph(m).vertices.where("label = 'Source'").selectExpr("key", "get_json_object(properties, '$.country') AS c")
     assert {tuple(r) for r in found.collect()} == {tuple(r) for r in m.sources.select("id", "country").collect()}
+
+
+def test_sets_do_not_meet_under_a_tag_that_all_share(spark):
+    """Made-up authors who all use tag 0, each with two tags of a small group besides."""
+    rows = [(author, tag) for author in range(200) for tag in (0, 1 + author % 50, 51 + author % 40)]
+    sets = graph.tag_sets(spark.createDataFrame(rows, "author_id long, tag_id long"), 11)
+    assert {r.tagset[-1] for r in sets.collect()} == {0}
+    assert graph.set_heads(sets, 1).where("tag_id = 0").count() == sets.count()
+    assert graph.set_heads(sets, 2).where("tag_id = 0").isEmpty()
