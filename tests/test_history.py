@@ -11,6 +11,7 @@ import pytest
 
 from inkwell.operators import edits, history
 from inkwell.plans import edits as jobs
+from inkwell.sources.tables import load_documents, read_table
 
 START = datetime(2024, 5, 1, tzinfo=timezone.utc)
 DOCS = "id string, title string, metrics struct<views: bigint, likes: bigint>"
@@ -127,3 +128,11 @@ def test_an_empty_feed_leaves_the_stored_versions(spark):
     feed = spark.createDataFrame([], CHANGES)
     found = history.document_history(stored, edits.applied_changes(feed, stored)).collect()
     assert [(r.doc_id, r.version, r.valid_from, r.valid_to) for r in found] == [("a", 0, None, None)]
+
+
+def test_the_latest_collection_holds_whole_documents(spark, small_dir):
+    docs, changes = load_documents(spark, small_dir), read_table(spark, small_dir, "doc_changes")
+    want = edits.collection_after_changes(changes, docs)
+    got = jobs.documents_as_of(spark, small_dir, "2100-01-01")
+    assert got.columns == docs.columns
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
