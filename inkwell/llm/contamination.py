@@ -1,8 +1,8 @@
 """Find benchmark items in a corpus, copied or paraphrased, by latent semantic retrieval.
 
 1. Common words: those that make up over ``COMMON`` of the corpus. They are
-   counted over distinct runs of words, so a passage that many documents repeat
-   counts once and can't make its own words common. All others are telling.
+   counted over all distinct runs of words, so a passage that many documents
+   repeat counts once and can't make its own words common. All others are telling.
 2. Latent space: a randomised singular value decomposition of the TF-IDF
    weights of the passages' telling words. Its products with the passage matrix
    are summed in tasks.
@@ -40,8 +40,10 @@ from inkwell.llm.textbytes import Rolling, Words, map_text, mix
 PER_PASS = 256
 SCAN_PASSES = 4
 COMMON = 1 / 400
-#: Bytes of text whose runs of words are enough to tell common words; of a larger corpus, such a share is counted.
-SAMPLE_BYTES = 1 << 21
+#: Bytes of text whose runs of words one task compares at a time; a larger corpus has more such groups.
+GROUP_BYTES = 1 << 24
+#: Common words are known by so many leading bits of their hash.
+WORD_BITS = 21
 
 PASSAGE_WORDS = 64  # one bit each
 #: Passages of up to so many words share windows of 5/2 that length, a new one every half length: any text
@@ -66,32 +68,58 @@ def _words(column: pa.Array) -> tuple[Words, np.ndarray]:
     return words, words.hashes()
 
 
+def _codes(said: np.ndarray) -> np.ndarray:
+    return said >> np.uint64(64 - WORD_BITS)
+
+
 def find_common_words(docs: DataFrame, text_col: str = "text") -> np.ndarray:
-    """Hashes of the words that begin and end over ``COMMON`` of the distinct three-word runs of all texts.
+    """Codes of the words that begin and end over ``COMMON`` of the distinct three-word runs of all texts.
 
     Each word of a repeated passage has the same neighbours on one side at least,
-    so the smaller of its two counts doesn't grow with the copies.
+    so the smaller of its two counts doesn't grow with the copies. Every run is
+    counted: it travels as 8 bytes, codes of its outer words and bits of the
+    middle one, to the group that holds all its copies.
     """
     size = docs.agg(F.sum(F.octet_length(F.col(text_col).cast("string")))).first()[0] or 0
-    limit = np.uint64(min(1, SAMPLE_BYTES / max(1, size)) * (2 ** 64 - 2 ** 12))
+    groups = np.uint64(min(1 << 16, 1 + size // GROUP_BYTES))
+    closing, middle = np.uint64(64 - 2 * WORD_BITS), np.uint64(2 * WORD_BITS)
 
     def runs(batch: pa.RecordBatch) -> pa.RecordBatch:
-        said = _words(batch.column(0))[1]
-        run = mix(mix(mix(said[:-2]) + said[1:-1]) + said[2:])
-        at = np.flatnonzero(run <= limit)
-        return pa.RecordBatch.from_pydict({"run": pa.array(run[at].view(np.int64)),
-                                           "opens": pa.array(said[at].view(np.int64)),
-                                           "closes": pa.array(said[at + 2].view(np.int64))})
+        words, said = _words(batch.column(0))
+        of = words.document()
+        at = np.flatnonzero(of[:-2] == of[2:])
+        opens, between, closes = said[at], said[at + 1], said[at + 2]
+        run = _codes(opens) << np.uint64(64 - WORD_BITS) | _codes(closes) << closing | between >> middle
+        group = (mix(mix(mix(opens) + between) + closes) % groups).astype(np.uint16)
+        order = np.argsort(group, kind="stable")
+        found, start = np.unique(group[order], return_index=True)
+        parts = np.split(run[order], start[1:]) if len(found) else []
+        return pa.RecordBatch.from_pydict({"part": pa.array(found, pa.int32()),
+                                           "runs": pa.array([p.tobytes() for p in parts], pa.binary())})
+
+    def count(group: pa.Table) -> pa.Table:
+        run = np.sort(np.frombuffer(b"".join(group.column("runs").to_pylist()), np.uint64))
+        run = run[np.append(True, run[1:] != run[:-1])]
+        opens, closes = (np.bincount(codes.astype(np.int64), minlength=1 << WORD_BITS)
+                         for codes in (_codes(run), _codes(run << np.uint64(WORD_BITS))))
+        # Runs are dealt by their hash, so a common word has about its share in each large group.
+        least = COMMON / 2 * len(run) if len(run) > 100_000 else 1
+        word = np.flatnonzero(np.maximum(opens, closes) >= least)
+        return pa.table({"word": np.append(word, -1), "opens": np.append(opens[word], len(run)),
+                         "closes": np.append(closes[word], len(run))})
 
     texts = docs.select(F.col(text_col).cast("string").alias("text"))
-    sample = texts.mapInArrow(map_text("text", runs), "run long, opens long, closes long").dropDuplicates(["run"])
-    rows = sample.select("opens", "closes").toArrow()  # bounded by SAMPLE_BYTES
-    least = max(3, COMMON * len(rows))
-    often = []
-    for name in ("opens", "closes"):
-        word, n = np.unique(rows.column(name).to_numpy(), return_counts=True)
-        often.append(word[n > least])
-    return np.intersect1d(*often).view(np.uint64)
+    counts = texts.mapInArrow(map_text("text", runs), "part int, runs binary").repartition(int(groups), "part").groupBy("part").applyInArrow(
+        count, "word long, opens long, closes long").groupBy("word").agg(
+        F.least(F.sum("opens"), F.sum("closes")).alias("n"))
+    # The first row is the number of all runs. No more than 1 / COMMON words can begin over COMMON of them.
+    top = counts.orderBy(F.desc("n"), "word").limit(1 + int(1 / COMMON)).collect()
+    return np.array([r.word for r in top[1:] if r.n > max(3, COMMON * top[0].n)], np.uint64)
+
+
+def is_common(said: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """Which of the hashed words are common."""
+    return np.isin(_codes(said), common)
 
 
 def cut_passages(benchmark: DataFrame, id_col: str, text_col: str, answer_col: str | None) -> DataFrame:
@@ -194,7 +222,7 @@ class Pass:
 
     def __post_init__(self) -> None:
         self.sizes = np.array([len(w) for w in self.words])
-        self.told = [w[~np.isin(w, self.common)] for w in self.words]
+        self.told = [w[~is_common(w, self.common)] for w in self.words]
         self.least = np.array([self._least_told(*x) for x in zip(self.words, self.told, self.answers, strict=True)])
         self.needed = np.array([np.sort(self.weight[np.searchsorted(self.telling, told)] ** 2)[:n].sum() if n else np.inf
                                 for told, n in zip(self.told, self.least, strict=True)])
@@ -298,7 +326,7 @@ class Pass:
         share = common_words(item, around) / len(item)
         copied = share >= COPY_SHARE
         if copied or answered:
-            cosine = np.isin(told, text).sum() / np.sqrt(len(told) * (~np.isin(text, self.common)).sum())
+            cosine = np.isin(told, text).sum() / np.sqrt(len(told) * (~is_common(text, self.common)).sum())
             found[key] = max(found.get(key, (0.0, 0.0, True)), (share, min(1.0, float(cosine)), not copied))
 
 
@@ -308,12 +336,12 @@ def _prepare(passages: DataFrame, common: np.ndarray) -> Pass | None:
         return None
     texts = rows.column("passage").combine_chunks()
     words, said = _words(texts)
-    telling = np.setdiff1d(said, common)
+    telling = np.unique(said[~is_common(said, common)])
     often = (_counts(texts, telling) > 0).sum(axis=0)
     weight = 1 + np.log(len(rows) / np.maximum(1, often))
     axes = latent_axes(passages, telling, weight, len(rows))
     cut = lambda w, s: [s[a:b] for a, b in zip(w.first[:-1], w.first[1:], strict=True)]
-    answers = [a[~np.isin(a, common)] for a in cut(*_words(rows.column("answer").combine_chunks()))]
+    answers = [a[~is_common(a, common)] for a in cut(*_words(rows.column("answer").combine_chunks()))]
     return Pass(rows.column("item").to_pylist(), cut(words, said), answers, common, telling, weight, axes,
                 _counts(texts, telling) * weight @ axes)
 

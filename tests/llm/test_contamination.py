@@ -1,10 +1,12 @@
 """Benchmark items planted in made-up texts are found; other texts aren't."""
 
 import random
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
-from inkwell.llm.contamination import common_words, find_contamination
+from inkwell.llm.contamination import _codes, _words, common_words, find_common_words, find_contamination
 
 
 def test_common_subsequence_matches_the_table_method():
@@ -106,3 +108,19 @@ def test_short_items_and_items_of_common_words_are_found_as_copies(spark):
     words = [" ".join(d).lower() for d in docs]
     want = {(d, i) for d, text in enumerate(words) for i in range(4) if f" {sayings[i]} " in f" {text} "}
     assert len(want) > 100 and pairs(spark, docs, sayings) == want
+
+
+def test_common_words_are_counted_over_all_texts(spark):
+    """Made-up words just above and just below the share that makes a word common are told apart exactly."""
+    rng = random.Random(6)
+    near = [f"near{a}{b}" for a in "abcdefgh" for b in "abcdefgh"]
+    rare = ["".join(rng.choices("klmnopqrst", k=7)) for _ in range(20_000)]
+    docs = [[rng.choice(near) if rng.random() < len(near) / 400 else rng.choice(rare) for _ in range(1500)] for _ in range(400)]
+    docs += [docs[0]] * 300  # copies count once
+    runs = {run for words in docs for run in zip(words, words[1:], words[2:], strict=False)}
+    opens, closes = Counter(r[0] for r in runs), Counter(r[2] for r in runs)
+    want = {w for w in near if min(opens[w], closes[w]) > len(runs) / 400}
+    assert 10 < len(want) < 54
+    frame = spark.createDataFrame([(" ".join(w),) for w in docs], "text string").repartition(6)
+    codes = {w: int(_codes(_words(pa.array([w]))[1])[0]) for w in near}
+    assert set(find_common_words(frame).tolist()) == {codes[w] for w in want}
