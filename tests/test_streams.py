@@ -311,3 +311,18 @@ def test_latest_table_keeps_the_last_batch_per_key(spark, tmp_path):
     table.upsert(rows.where("article_id = 1").withColumn("view_count", rows.view_count + 10), 1)
     table.upsert(rows.where("article_id = 1").withColumn("view_count", rows.view_count + 10), 1)
     assert {r.article_id: r.view_count for r in table.read().collect()} == {1: 13, 2: 5}
+
+
+def test_large_micro_batches_are_dealt_over_more_partitions(spark, small_dir, tmp_path, monkeypatch):
+    source = ev.table_glob(small_dir)
+    cores = spark.sparkContext.defaultParallelism
+    assert jobs.state_partitions(spark, source) == jobs.state_partitions(spark, str(tmp_path / "none")) == cores
+    landed = pq.read_table(f"{small_dir}/event_log.parquet")
+    for part in range(3):
+        pq.write_table(landed, tmp_path / f"{part}.parquet")
+    size = (tmp_path / "0.parquet").stat().st_size
+    monkeypatch.setattr(jobs, "PARTITION_BYTES", -(-size // 8))
+    assert [jobs.state_partitions(spark, str(tmp_path), n) for n in (1, 2, None)] == [8, 16, 24]
+    decoded, dead = jobs.decode_stream(spark, str(tmp_path), str(tmp_path / "out"), files_per_batch=2)
+    assert len(list((tmp_path / "out/checkpoint/state/0").glob("[0-9]*"))) == 16
+    assert decoded.read().count() + dead.read().count() == len(_messages(small_dir))
