@@ -1,10 +1,13 @@
-"""Toxicity scores from a small convolutional text classifier, trained and applied with numpy.
+"""Toxicity scores from a small convolutional text classifier, trained and applied with numpy in Spark tasks.
 
 A word's embedding is the sum of three rows of a hashed table: for the word and
 for its first letters, so inflected and compound forms share what is learned.
 Filters of several widths slide over the embedded words; each filter's largest
 response in the text (max pooling) feeds a logistic output. The score doesn't
 use the language; languages only have their own decision thresholds.
+
+The model learns from all labelled texts. These are dealt over tasks; each goes
+on from the same model with its own part, and the results are averaged.
 """
 
 from __future__ import annotations
@@ -14,11 +17,11 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from inkwell.llm.samples import labelled_texts
 from inkwell.llm.textbytes import Words, slices
 
 ROWS = 1 << 15
@@ -26,9 +29,12 @@ DIMENSIONS = 8
 FILTERS = 8
 WIDTHS = (1, 2, 3)
 PREFIXES = (None, 4, 6)
-SAMPLE_PER_CLASS = 2000
+#: Labelled texts that one task learns from before the tasks' models are averaged, and how often that is done.
+TASK_TEXTS = 8192
+ROUNDS = 3
 
 _SLICE = 1 << 18
+_PIECES = 16
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 #: All ASCII characters but letters and digits separate words.
@@ -72,6 +78,19 @@ class TextCnn:
         filters = FILTERS * len(WIDTHS)
         return cls(table, banks, np.zeros(filters, np.float32), rng.normal(0, 0.3, filters).astype(np.float32))
 
+    def vector(self) -> np.ndarray:
+        """Everything that is learnt, in a row."""
+        parts = [self.table, *self.banks, self.bias, self.out, np.array([self.offset])]
+        return np.concatenate([p.ravel() for p in parts]).astype(np.float32)
+
+    @classmethod
+    def of_vector(cls, vector: np.ndarray) -> TextCnn:
+        filters = FILTERS * len(WIDTHS)
+        sizes = [(ROWS + 1) * DIMENSIONS, *[w * DIMENSIONS * FILTERS for w in WIDTHS], filters, filters]
+        table, *banks, bias, out, offset = np.split(vector.astype(np.float32), np.cumsum(sizes))
+        banks = [b.reshape(w, DIMENSIONS, FILTERS) for w, b in zip(WIDTHS, banks, strict=True)]
+        return cls(table.reshape(-1, DIMENSIONS), banks, bias, out, float(offset[0]))
+
     def responses(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Embedded words, and the response of every filter at every word."""
         embedded = self.table[rows].sum(axis=1)
@@ -97,32 +116,32 @@ class TextCnn:
         return 1 / (1 + np.exp(-np.clip(self.logits(*_tokens(texts)).astype(np.float64), -30, 30)))
 
 
-def _fit(model: TextCnn, texts: pa.Array, labels: np.ndarray, epochs: int, seed: int = 11) -> None:
-    """Minimise the logistic loss, both classes weighing the same, with AdaGrad in batches of 32 texts."""
+def _fit(model: TextCnn, past: TextCnn, texts: pa.RecordBatch, share: float, epochs: int, seed: int) -> None:
+    """Minimise the logistic loss, both classes weighing the same, with AdaGrad in batches of 32 texts.
+
+    ``past`` holds the sums of squared slopes so far, ``share`` is that of toxic texts.
+    """
     rng = np.random.default_rng(seed)
-    weight = np.where(labels == 1, 0.5 / max(labels.mean(), 1e-6), 0.5 / max(1 - labels.mean(), 1e-6))
-    history = {k: np.full_like(v, 1e-6) for k, v in (("table", model.table), ("bias", model.bias), ("out", model.out))}
-    bank_history = [np.full_like(b, 1e-6) for b in model.banks]
-    offset_history = 1e-6
     shifts = [(i, s) for i, w in enumerate(WIDTHS) for s in range(w)]
 
-    def step(value: np.ndarray, past: np.ndarray, slope: np.ndarray, rate: float) -> None:
-        past += slope * slope
-        value -= rate * slope / np.sqrt(past)
+    def step(value: np.ndarray, squares: np.ndarray, slope: np.ndarray, rate: float) -> None:
+        squares += slope * slope
+        value -= rate * slope / np.sqrt(squares)
 
     for _ in range(epochs):
         order = rng.permutation(len(texts))
-        for i in range(0, len(order), 32):
-            chosen = order[i:i + 32]
-            rows, starts = _tokens(texts.take(pa.array(chosen)))
+        batches = (texts.take(pa.array(order[i:i + 32])) for i in range(0, len(order), 32))
+        for batch in (part for whole in batches for part in slices(whole, "text", _SLICE)):
+            labels = batch.column("label").to_numpy()
+            rows, starts = _tokens(batch.column("text"))
             embedded, reply = model.responses(rows)
             ends = np.append(starts[1:], len(rows))
             # The last places are padding, so the shifted filters stay inside the text.
             peak = np.stack([a + reply[a:b - max(WIDTHS) + 1].argmax(axis=0) for a, b in zip(starts, ends, strict=True)])
             pooled = np.take_along_axis(reply, peak, axis=0) + model.bias
             hidden = np.maximum(pooled, 0)
-            error = 1 / (1 + np.exp(-np.clip(hidden @ model.out + model.offset, -30, 30))) - labels[chosen]
-            error = (error * weight[chosen] / len(chosen)).astype(np.float32)
+            error = 1 / (1 + np.exp(-np.clip(hidden @ model.out + model.offset, -30, 30))) - labels
+            error = (error * np.where(labels == 1, 0.5 / share, 0.5 / (1 - share)) / 32).astype(np.float32)
             back = error[:, None] * model.out * (pooled > 0)
             slopes = np.zeros_like(model.table)
             touched = []
@@ -136,16 +155,15 @@ def _fit(model: TextCnn, texts: pa.Array, labels: np.ndarray, epochs: int, seed:
                 for column in at.T:
                     np.add.at(slopes, column, flow)
                 touched.append(at.ravel())
-                step(model.banks[bank][shift], bank_history[bank][shift], slope, 0.03)
+                step(model.banks[bank][shift], past.banks[bank][shift], slope, 0.03)
             used = np.unique(np.concatenate(touched))
             used = used[used < ROWS]
-            past = history["table"][used] + slopes[used] ** 2
-            history["table"][used] = past
-            model.table[used] -= 0.1 * slopes[used] / np.sqrt(past)
-            step(model.bias, history["bias"], back.sum(axis=0), 0.03)
-            step(model.out, history["out"], hidden.T @ error, 0.03)
-            offset_history += float(error.sum()) ** 2
-            model.offset -= 0.03 * float(error.sum()) / offset_history ** 0.5
+            past.table[used] += slopes[used] ** 2
+            model.table[used] -= 0.1 * slopes[used] / np.sqrt(past.table[used])
+            step(model.bias, past.bias, back.sum(axis=0), 0.03)
+            step(model.out, past.out, hidden.T @ error, 0.03)
+            past.offset += float(error.sum()) ** 2
+            model.offset -= 0.03 * float(error.sum()) / past.offset ** 0.5
 
 
 def best_threshold(scores: np.ndarray, labels: np.ndarray, weights: np.ndarray, default: float = 0.5) -> float:
@@ -162,33 +180,86 @@ def best_threshold(scores: np.ndarray, labels: np.ndarray, weights: np.ndarray,
     return default if below < default <= s[at] else float((s[at] + below) / 2)
 
 
+def _learn_together(texts: DataFrame, model: TextCnn, past: TextCnn, tasks: int, share: float, epochs: int,
+                    seed: int) -> tuple[TextCnn, TextCnn]:
+    """Let every partition of ``texts`` go on from ``model``, and average what they have learnt.
+
+    Each number is averaged by how much each task's texts had to say about it
+    (the growth of its squared slopes), so a word counts where it occurs.
+    """
+    start, before = model.vector(), past.vector()
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches, pa.schema([("text", pa.string()), ("label", pa.int32())])).combine_chunks()
+        if not len(rows):
+            return
+        mine, squares = TextCnn.of_vector(start), TextCnn.of_vector(before)
+        _fit(mine, squares, rows.to_batches()[0], share, epochs, seed)
+        said = squares.vector() - before
+        moved = (mine.vector() - start) * said
+        yield pa.RecordBatch.from_pydict({
+            "piece": pa.array(range(_PIECES), pa.int32()), "task": pa.array([TaskContext.get().partitionId()] * _PIECES, pa.int32()),
+            **{name: pa.array([p.tobytes() for p in np.array_split(v, _PIECES)], pa.binary())
+               for name, v in (("moved", moved), ("said", said))}})
+
+    def add(parts: pa.Table) -> pa.Table:
+        parts = parts.sort_by("task")  # the same sum in every run
+        sums = {name: sum(np.frombuffer(p, np.float32).astype(np.float64) for p in parts.column(name).to_pylist())
+                for name in ("moved", "said")}
+        return pa.table({"piece": parts.column("piece").slice(0, 1), **{n: pa.array([v.tobytes()], pa.binary()) for n, v in sums.items()}})
+
+    learnt = texts.select("text", "label").mapInArrow(learn, "piece int, task int, moved binary, said binary")
+    rows = sorted(learnt.groupBy("piece").applyInArrow(add, "piece int, moved binary, said binary").collect())
+    moved, said = (np.concatenate([np.frombuffer(r[i]) for r in rows]) for i in (1, 2))
+    step = np.divide(moved, said, out=np.zeros_like(moved), where=said > 0)
+    return TextCnn.of_vector(start + step), TextCnn.of_vector(before + said / tasks)
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", id_col: str = "doc_id",
-                 text_col: str = "text", lang_col: str = "lang", per_class: int = SAMPLE_PER_CLASS,
-                 texts_seen: int = 24_000) -> TextCnn:
-    """Fit the classifier on about ``per_class`` labelled texts of each class, and thresholds by language.
+                 text_col: str = "text", lang_col: str = "lang", texts_seen: int = 24_000) -> TextCnn:
+    """Fit the classifier on all labelled texts, and thresholds by language.
 
-    Training goes over the sample until it has seen ``texts_seen`` texts. A
-    fifth of the sample sets the thresholds. Where only one class is known,
-    every score is the share of toxic labels (one half without any labels).
+    A fifth of the texts sets the thresholds, the model learns from the others.
+    Few texts are gone over until it has seen ``texts_seen``. Where only one
+    class is known, every score is the share of toxic labels (one half without
+    any labels).
     """
-    sample, sizes = labelled_texts(docs, labels, label, per_class, id_col, text_col, (lang_col,))
+    known = labels.where(F.col(label).isNotNull()).groupBy(F.col(id_col).alias("id")).agg(F.max(label).cast("int").alias("label"))
+    sizes = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
+    tasks = -(-sum(sizes.values()) // TASK_TEXTS)
     model = TextCnn.fresh()
-    if len(sample) == 0 or len(sizes) < 2:
-        model.out[:] = 0
-        model.prior = sizes.get(1, 0) / sum(sizes.values()) if sizes else 0.5
-        model.offset = float(np.log((model.prior + 1e-6) / (1 - model.prior + 1e-6)))
-        return model
-    texts = sample.column("text").combine_chunks()
-    y = sample.column("label").to_numpy().astype(np.float64)
-    held = np.arange(len(y)) % 5 == 4
-    _fit(model, texts.filter(pa.array(~held)), y[~held], max(1, min(40, texts_seen // len(y))))
-    scores = np.concatenate([model.scores(texts.slice(i, 256)) for i in range(0, len(texts), 256)])
-    weights = np.array([sizes[int(v)] for v in y]) / np.where(y == 1, max(1, (y == 1).sum()), max(1, (y == 0).sum()))
-    langs = np.array(sample.column(lang_col).to_pylist(), dtype=object)
-    for lang in {x for x in langs if x is not None}:
-        rows = held & (langs == lang)
-        if min((y[rows] == 1).sum(), (y[rows] == 0).sum()) >= 10:
-            model.thresholds[lang] = best_threshold(scores[rows], y[rows], weights[rows])
+    if len(sizes) < 2:
+        return _constant(model, sizes)
+    texts = docs.where(F.col(text_col).isNotNull()).select(
+        F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).join(known, "id").withColumn(
+        "place", F.xxhash64("id", "text")).repartition(tasks, "id").sortWithinPartitions("place").persist(StorageLevel.DISK_ONLY)
+    try:
+        held = F.pmod("place", F.lit(5)) == 4
+        learnt = {r["label"]: r["count"] for r in texts.where(~held).groupBy("label").count().collect()}
+        if len(learnt) < 2:
+            return _constant(model, sizes)
+        n = sum(learnt.values())
+        past = TextCnn.of_vector(np.full(len(model.vector()), 1e-6))
+        rounds, epochs = (ROUNDS, 1) if tasks > 1 else (1, max(1, min(40, texts_seen // n)))
+        for number in range(rounds):
+            model, past = _learn_together(texts.where(~held), model, past, tasks, learnt.get(1, 0) / n, epochs, 11 + number)
+        # Every held text is counted; scores are told apart by four digits, which bounds the table.
+        counts = score_toxicity(texts.where(held), model, lang_col="lang").where(F.col("lang").isNotNull()).groupBy(
+            "lang", F.round("toxicity", 4).alias("score"), "label").count().toPandas()
+    finally:
+        texts.unpersist()
+    for lang, rows in counts.groupby("lang"):
+        y, n = rows["label"].to_numpy(), rows["count"].to_numpy()
+        if min(n[y == 1].sum(), n[y == 0].sum()) >= 10:
+            model.thresholds[lang] = best_threshold(rows["score"].to_numpy(), y, n)
+    return model
+
+
+def _constant(model: TextCnn, sizes: dict[int, int]) -> TextCnn:
+    """A model that gives every text the share of toxic labels."""
+    model.out[:] = 0
+    model.prior = sizes.get(1, 0) / sum(sizes.values()) if sizes else 0.5
+    model.offset = float(np.log((model.prior + 1e-6) / (1 - model.prior + 1e-6)))
     return model
 
 

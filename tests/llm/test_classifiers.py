@@ -5,7 +5,9 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from inkwell.llm import toxicity
 from inkwell.llm.language import fit_language, identify_language, ngram_counts
 from inkwell.llm.quality import describe, fit_quality, non_negative_fit, score_quality
 from inkwell.llm.samples import crc_fold, labelled_texts
@@ -53,6 +55,23 @@ def test_toxicity_on_unseen_texts(corpus):
     assert len(everything) == len(rows) and all(0 <= r.toxicity <= 1 and r.toxic is not None for r in everything)
 
 
+def test_toxicity_is_learnt_from_every_labelled_text(spark, monkeypatch):
+    """Toxic texts are all long here (with a made-up insult), and the texts are dealt over several tasks."""
+    monkeypatch.setattr(toxicity, "TASK_TEXTS", 60)
+    rng = random.Random(4)
+    rows = [(i, (text + " ") * (60 if i % 3 == 0 else 1) + "snarg " * (i % 3 == 0), "aa", int(i % 3 == 0))
+            for i, text in enumerate(texts(rng, 240, "aeioubdg"))]
+    assert min(len(r[1]) for r in rows if r[3]) > 5000 and np.median([len(r[1]) for r in rows if r[3]]) > 20_000
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int")
+    calls, fit = [], toxicity._learn_together
+    monkeypatch.setattr(toxicity, "_learn_together", lambda texts, *more: calls.append(texts.count()) or fit(texts, *more))
+    model = fit_toxicity(docs.drop("toxic"), docs)
+    held = docs.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(5)) == 4).count()
+    assert calls == [240 - held] * toxicity.ROUNDS
+    again = fit_toxicity(docs.drop("toxic").repartition(5), docs)
+    assert model.vector() == pytest.approx(again.vector(), abs=1e-6)
+
+
 def test_quality_on_unseen_texts(corpus):
     docs, labels, rows = corpus
     model = fit_quality(docs, labels.where(crc_fold("doc_id", 3) != 0))
