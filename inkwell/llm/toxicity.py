@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,8 @@ PREFIXES = (None, 4, 6)
 #: Labelled texts that one task learns from before the tasks' models are averaged, and how often that is done.
 TASK_TEXTS = 8192
 ROUNDS = 3
+#: Labelled ids that one scan of the texts looks for. They are broadcast, so that only labelled texts are shuffled.
+SCAN_IDS = 1 << 21
 
 _SLICE = 1 << 18
 _PIECES = 16
@@ -206,7 +209,8 @@ def _learn_together(texts: DataFrame, model: TextCnn, past: TextCnn, tasks: int,
         parts = parts.sort_by("task")  # the same sum in every run
         sums = {name: sum(np.frombuffer(p, np.float32).astype(np.float64) for p in parts.column(name).to_pylist())
                 for name in ("moved", "said")}
-        return pa.table({"piece": parts.column("piece").slice(0, 1), **{n: pa.array([v.tobytes()], pa.binary()) for n, v in sums.items()}})
+        return pa.table({"piece": parts.column("piece").slice(0, 1),
+                         **{n: pa.array([v.tobytes()], pa.binary()) for n, v in sums.items()}})
 
     learnt = texts.select("text", "label").mapInArrow(learn, "piece int, task int, moved binary, said binary")
     rows = sorted(learnt.groupBy("piece").applyInArrow(add, "piece int, moved binary, said binary").collect())
@@ -226,12 +230,14 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", id_co
     """
     known = labels.where(F.col(label).isNotNull()).groupBy(F.col(id_col).alias("id")).agg(F.max(label).cast("int").alias("label"))
     sizes = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
-    tasks = -(-sum(sizes.values()) // TASK_TEXTS)
+    tasks, scans = (-(-sum(sizes.values()) // n) for n in (TASK_TEXTS, SCAN_IDS))
     model = TextCnn.fresh()
     if len(sizes) < 2:
         return _constant(model, sizes)
-    texts = docs.where(F.col(text_col).isNotNull()).select(
-        F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).join(known, "id").withColumn(
+    whole = docs.where(F.col(text_col).isNotNull()).select(
+        F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
+    parts = [known.where(F.pmod(F.xxhash64("id"), F.lit(scans)) == i) for i in range(scans)]
+    texts = reduce(DataFrame.union, [whole.join(F.broadcast(part), "id") for part in parts]).withColumn(
         "place", F.xxhash64("id", "text")).repartition(tasks, "id").sortWithinPartitions("place").persist(StorageLevel.DISK_ONLY)
     try:
         held = F.pmod("place", F.lit(5)) == 4

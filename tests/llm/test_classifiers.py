@@ -58,6 +58,7 @@ def test_toxicity_on_unseen_texts(corpus):
 def test_toxicity_is_learnt_from_every_labelled_text(spark, monkeypatch):
     """Toxic texts are all long here (with a made-up insult), and the texts are dealt over several tasks."""
     monkeypatch.setattr(toxicity, "TASK_TEXTS", 60)
+    monkeypatch.setattr(toxicity, "SCAN_IDS", 100)
     rng = random.Random(4)
     rows = [(i, (text + " ") * (60 if i % 3 == 0 else 1) + "snarg " * (i % 3 == 0), "aa", int(i % 3 == 0))
             for i, text in enumerate(texts(rng, 240, "aeioubdg"))]
