@@ -7,6 +7,7 @@ import json
 import tempfile
 from collections import Counter, defaultdict
 from decimal import ROUND_HALF_EVEN, Decimal
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -326,3 +327,24 @@ def test_large_micro_batches_are_dealt_over_more_partitions(spark, small_dir, tm
     decoded, dead = jobs.decode_stream(spark, str(tmp_path), str(tmp_path / "out"), files_per_batch=2)
     assert len(list((tmp_path / "out/checkpoint/state/0").glob("[0-9]*"))) == 16
     assert decoded.read().count() + dead.read().count() == len(_messages(small_dir))
+
+
+def test_messages_much_alike_are_dealt_over_more_partitions(spark, tmp_path):
+    """Two million copies of one made-up message land in a small file, but are as many rows to read."""
+    count = 2_000_000
+    same = {"topic": ev.VIEWS_TOPIC, "kafka_partition": 0, "msg_key": "reader", "msg_value": '{"eventType":"ArticleViewed"}'}
+    spark.range(count).select(F.col("id").alias("kafka_offset"), *[F.lit(v).alias(k) for k, v in same.items()],
+                              F.timestamp_seconds(F.lit(0)).alias("kafka_ts")).coalesce(1).write.parquet(str(tmp_path / "landed"))
+    assert jobs.state_partitions(spark, str(tmp_path / "landed")) == -(-count // (1 << 17))
+
+
+@pytest.mark.parametrize("query, job", [
+    ("article_event_counters", "article_counters"),
+])
+def test_partitions_of_a_query_grow_with_its_messages(spark, small_dir, tmp_path, monkeypatch, query, job):
+    landed = pq.read_table(f"{small_dir}/event_log.parquet")
+    pq.write_table(landed, tmp_path / "event_log.parquet")
+    monkeypatch.setattr(jobs, "PARTITION_ROWS", -(-len(landed) // 9), raising=False)
+    assert getattr(jobs, query)(spark, str(tmp_path)).count() > 0
+    states = f"{jobs.job_folder(spark, str(tmp_path), job)}/checkpoint/state/0".removeprefix("file:")
+    assert len(list(Path(states).glob("[0-9]*"))) == 9
