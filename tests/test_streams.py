@@ -342,6 +342,7 @@ def test_messages_much_alike_are_dealt_over_more_partitions(spark, tmp_path):
     ("article_event_counters", "article_counters"),
     ("dead_letter_events", "decode_events"),
     ("event_article_totals", "event_article_totals"),
+    ("view_leaderboard", "article_counters"),
 ])
 def test_partitions_of_a_query_grow_with_its_messages(spark, small_dir, tmp_path, monkeypatch, query, job):
     landed = pq.read_table(f"{small_dir}/event_log.parquet")
